@@ -58,3 +58,33 @@ def late_arrivals(
         .filter(F.col("lag_seconds") > F.lit(float(delay_seconds)))
         .select("hub", "message_id", "partition", "sequence_number", "enqueuedTime", "lag_seconds")
     )
+
+
+def arrival_positions(messages: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Add ``position``: the 0-based arrival order of each message within its hub partition.
+
+    Messages are ordered by sequence number (copies sharing one by message id and time). As in
+    :func:`late_arrivals`, the count of all earlier blocks comes from a small per-block table,
+    and only the order inside a block is a window over messages.
+    """
+    keyed = messages.withColumn("_block", F.floor(F.col("sequence_number") / F.lit(block)))
+    earlier_blocks = Window.partitionBy("partition").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = (
+        keyed.groupBy("partition", "_block")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            "partition", "_block",
+            F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0)).alias("_offset"),
+        )
+    )
+    in_block = Window.partitionBy("partition", "_block").orderBy(
+        "sequence_number", "enqueuedTime", "message_id"
+    )
+    ranked = keyed.withColumn("_rank", F.row_number().over(in_block) - 1)
+    return (
+        lookup_join(ranked, offsets, ["partition", "_block"], "inner")
+        .withColumn("position", (F.col("_offset") + F.col("_rank")).cast("bigint"))
+        .drop("_block", "_offset", "_rank")
+    )

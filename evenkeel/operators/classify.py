@@ -422,7 +422,7 @@ def caption_columns(label: Column, score: Column, key: Column) -> dict[str, Colu
         F.lit("a ")
     )
     percent = (score.cast("double") * F.lit(100.0)).cast("int")
-    pick = F.pmod(F.xxhash64(key), F.lit(len(CAPTION_TEMPLATES)))
+    pick = F.pmod(key, F.lit(len(CAPTION_TEMPLATES)))
     phrase = F.concat(article, noun)
     caption = None
     for i, t in enumerate(CAPTION_TEMPLATES):

@@ -1,0 +1,16 @@
+"""SQL statements of what some jobs compute, kept beside the jobs as ``<job>.sql``.
+
+Each statement runs in DuckDB over the input tables registered as views under their own names,
+and states the job's result independently of Spark; the tests compare the two.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name to SQL text, for every ``.sql`` file beside the jobs."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
