@@ -82,3 +82,23 @@ def evaluate_once(df: DataFrame, keep: Sequence[str], fields: Sequence[Column])
     generated code past the JVM's method size limit.
     """
     return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
+def is_number_type(type_name: Column) -> Column:
+    """True when a variant type name (from :func:`member_type`) is a JSON number."""
+    return F.coalesce(
+        type_name.isin(*_NUMBER_TYPES) | type_name.startswith("DECIMAL("), F.lit(False)
+    )
+
+
+def with_member_types(
+    df: DataFrame, variant: str, text: str, members: dict[str, str]
+) -> DataFrame:
+    """Add ``_obj`` (the text is one JSON object) and ``_t_<name>`` (the variant type name of
+    each member path), each computed once per row so later expressions only compare names."""
+    v = F.col(variant)
+    return df.select(
+        "*",
+        is_object(v, F.col(text)).alias("_obj"),
+        *[member_type(v, path).alias(f"_t_{name}") for name, path in members.items()],
+    )

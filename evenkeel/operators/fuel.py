@@ -51,20 +51,29 @@ def parse_enriched(messages: DataFrame) -> DataFrame:
         F.date_trunc("second", F.col("enqueuedTime")).alias("enqueuedTime"),
         J.body_text(F.col("body")).alias("_text"),
     ).withColumn("_v", J.parse(F.col("_text")))
+    strings = {"id": "$.id", "latitude": "$.latitude", "longitude": "$.longitude",
+               "weatherCondition": "$.weatherCondition"}
+    numbers = {"tirePressure": "$.tirePressure",
+               "fuelEfficiencyPercentage": "$.fuelEfficiencyPercentage"}
+    typed = J.with_member_types(parsed, "_v", "_text", {**strings, **numbers})
     v = F.col("_v")
-    obj = J.is_object(v, F.col("_text"))
-
-    def when_obj(c: Column) -> Column:
-        return F.when(obj, c)
-
-    return J.evaluate_once(parsed, ["message_id", "enqueuedTime"], [
-        when_obj(_int_from_text(J.string_member(v, "$.id"))).alias("id"),
-        when_obj(_float_from_text(J.string_member(v, "$.latitude"))).alias("latitude"),
-        when_obj(_float_from_text(J.string_member(v, "$.longitude"))).alias("longitude"),
-        when_obj(J.number_member(v, "$.tirePressure")).cast("float").alias("tirePressure"),
-        when_obj(J.number_member(v, "$.fuelEfficiencyPercentage")).cast("float")
-        .alias("fuelEfficiencyPercentage"),
-        when_obj(J.string_member(v, "$.weatherCondition")).alias("weatherCondition"),
+    obj = F.col("_obj")
+
+    def string(m: str) -> Column:
+        return F.when(obj & (F.col(f"_t_{m}") == "STRING"), F.variant_get(v, strings[m], "string"))
+
+    def number(m: str) -> Column:
+        return F.when(
+            obj & J.is_number_type(F.col(f"_t_{m}")), F.try_variant_get(v, numbers[m], "float")
+        )
+
+    return J.evaluate_once(typed, ["message_id", "enqueuedTime"], [
+        _int_from_text(string("id")).alias("id"),
+        _float_from_text(string("latitude")).alias("latitude"),
+        _float_from_text(string("longitude")).alias("longitude"),
+        number("tirePressure").cast("float").alias("tirePressure"),
+        number("fuelEfficiencyPercentage").cast("float").alias("fuelEfficiencyPercentage"),
+        string("weatherCondition").alias("weatherCondition"),
     ])
 
 

@@ -47,37 +47,54 @@ def decode_telemetry(messages: DataFrame, *, missing: str = "zero") -> DataFrame
     parsed = messages.select(*HUB_COLUMNS, J.body_text(F.col("body")).alias("_text")).withColumn(
         "_v", J.parse(F.col("_text"))
     )
+    members = {m: f"$.{m}" for m in (*STRING_MEMBERS, *NUMBER_MEMBERS)}
+    typed = J.with_member_types(parsed, "_v", "_text", members)
     v = F.col("_v")
-    is_obj = J.is_object(v, F.col("_text"))
-    strings_ok = [J.is_string_or_missing(v, f"$.{m}") for m in STRING_MEMBERS]
-    numbers = {m: F.try_variant_get(v, f"$.{m}", "float") for m in NUMBER_MEMBERS}
-    numbers_ok = []
+
+    def t(m: str) -> Column:
+        return F.col(f"_t_{m}")
+
+    numbers = {
+        m: F.when(J.is_number_type(t(m)), F.try_variant_get(v, f"$.{m}", "float"))
+        for m in NUMBER_MEMBERS
+    }
+    strings = {
+        m: F.when(t(m) == "STRING", F.variant_get(v, f"$.{m}", "string")) for m in STRING_MEMBERS
+    }
+    valued = typed.select(
+        *HUB_COLUMNS, "_obj", *[f"_t_{m}" for m in members],
+        *[c.alias(f"_x_{m}") for m, c in {**strings, **numbers}.items()],
+    )
+
+    def absent(m: str) -> Column:
+        return t(m).isNull() | (t(m) == "VOID")
+
+    def x(m: str) -> Column:
+        return F.col(f"_x_{m}")
+
+    types_ok = F.lit(True)
+    for m in STRING_MEMBERS:
+        types_ok = types_ok & (absent(m) | (t(m) == "STRING"))
     for m in NUMBER_MEMBERS:
-        t = J.member_type(v, f"$.{m}")
-        numbers_ok.append(
-            t.isNull() | (t == "VOID")
-            | (J.is_number(v, f"$.{m}") & ~F.isnan(numbers[m]) & (F.abs(numbers[m]) < float("inf")))
-        )
-    types_ok = strings_ok[0]
-    for c in strings_ok[1:] + numbers_ok:
-        types_ok = types_ok & c
-    error = (
-        F.when(~is_obj, F.lit("invalid_json"))
-        .when(~types_ok, F.lit("wrong_type"))
+        finite = x(m).isNotNull() & ~F.isnan(x(m)) & (F.abs(x(m)) < float("inf"))
+        types_ok = types_ok & (absent(m) | finite)
+    checked = valued.withColumn(
+        "error",
+        F.when(~F.col("_obj"), F.lit("invalid_json")).when(~types_ok, F.lit("wrong_type")),
     )
+    ok = F.col("error").isNull()
 
     def field(m: str, default: Column) -> Column:
-        raw = F.variant_get(v, f"$.{m}", "string") if m in STRING_MEMBERS else numbers[m]
-        value = F.coalesce(raw, default) if missing == "zero" else raw
-        return F.when(error.isNull(), value)
+        value = F.coalesce(x(m), default) if missing == "zero" else x(m)
+        return F.when(ok, value)
 
     return J.evaluate_once(
-        parsed,
+        checked,
         HUB_COLUMNS,
         [
             *[field(m, F.lit("")).alias(m) for m in STRING_MEMBERS],
             *[field(m, F.lit(0.0).cast("float")).cast("float").alias(m) for m in NUMBER_MEMBERS],
-            error.alias("error"),
+            F.col("error"),
         ],
     )
 
