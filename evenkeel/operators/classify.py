@@ -199,6 +199,39 @@ def stand_in_scores_batched(content: Column) -> Column:
     return F.pandas_udf(_byte_scores, "array<float>")(content)
 
 
+def _byte_top_k(k: int):
+    classes = np.arange(CLASSES)
+
+    def top(contents: pd.Series) -> pd.Series:
+        out = []
+        for content in contents:
+            if content is None or len(content) == 0:
+                out.append(None)
+                continue
+            b = np.frombuffer(content, dtype=np.uint8)
+            n = len(b)
+            scores = (b[(classes + 17) % n].astype(np.int64) * int(b[16 % n]) / 65025.0).astype(
+                np.float32
+            )
+            # best first: score descending, then class id descending
+            order = np.lexsort((classes, scores))[::-1][:k]
+            out.append([
+                {"rank": r + 1, "class_id": int(c), "score": float(scores[c])}
+                for r, c in enumerate(order)
+            ])
+        return pd.Series(out)
+
+    return top
+
+
+def stand_in_top_k_batched(content: Column, k: int = TOP_K) -> Column:
+    """The top-k ``(rank, class_id, score)`` of the stand-in scores, computed next to the bytes
+    in one Arrow-batched step: only k entries per object come back to the JVM."""
+    return F.pandas_udf(
+        _byte_top_k(k), "array<struct<rank:int,class_id:int,score:float>>"
+    )(content)
+
+
 def object_predictions(objects: DataFrame, k: int = TOP_K) -> DataFrame:
     """``location, size_bytes, top`` of each stored object with stand-in scores.
 
@@ -208,8 +241,8 @@ def object_predictions(objects: DataFrame, k: int = TOP_K) -> DataFrame:
     return objects.select(
         "location",
         F.octet_length("content").cast("bigint").alias("size_bytes"),
-        stand_in_scores_batched(F.col("content")).alias("_scores"),
-    ).select("location", "size_bytes", top_k(F.col("_scores"), k).alias("top"))
+        stand_in_top_k_batched(F.col("content"), k).alias("top"),
+    )
 
 
 def scored_object_predictions(scored: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -81,8 +81,8 @@ def cars_without_driver(spark: SparkSession, tables: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     return _late_arrivals(
         {
-            "fleet": read_table(spark, tables, "fleet_messages"),
-            "enriched": read_table(spark, tables, "enriched_messages"),
+            "fleet": read_table(spark, tables, "fleet_messages", spread_rows=False),
+            "enriched": read_table(spark, tables, "enriched_messages", spread_rows=False),
         }
     )
 

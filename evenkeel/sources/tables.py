@@ -14,10 +14,35 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+#: Tables whose rows carry text or bytes decoded per row (the CPU-heavy inputs).
+DECODED_TABLES = frozenset(
+    {"fleet_messages", "enriched_messages", "sns_posts", "cloud_events", "stored_objects"}
+)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer input splits than slots.
+
+    A large table already has many splits and is left alone (no shuffle); a small one - a
+    single file with one row group is read by one task - is redistributed round-robin so that
+    the per-row decoding that follows uses every core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_table(
+    spark: SparkSession, folder: str, name: str, *, spread_rows: bool | None = None
+) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema.
 
     Parquet keeps column statistics, so filters on these columns reach the scan and only the
-    selected columns are read.
+    selected columns are read. Tables decoded row by row are spread over all task slots when
+    they arrive in fewer splits than that (see :func:`spread`); ``spread_rows`` overrides this.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    if spread_rows is None:
+        spread_rows = name in DECODED_TABLES
+    return spread(df) if spread_rows else df

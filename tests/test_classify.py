@@ -141,3 +141,12 @@ def test_outcomes_one_per_event(spark):
     partial = labels.filter(F.col("class_id") != 1000)
     preds2 = C.event_predictions(events(spark, rows[1:2]), C.label_object_predictions(C.object_predictions(objects), partial))
     assert C.event_outcomes(preds2).first()["outcome"] == "inference_failed"
+
+
+def test_batched_top_k_equals_spark_top_k(spark):
+    rng = np.random.default_rng(3)
+    blobs = [bytes(rng.integers(0, 256, n, dtype=np.uint8)) for n in (1, 3, 20, 600)] + [bytes(30)]
+    df = spark.createDataFrame([(f"o{i}", b) for i, b in enumerate(blobs)], "location STRING, content BINARY")
+    spark_top = df.select("location", C.top_k(C.stand_in_scores(F.col("content"))).alias("t")).collect()
+    numpy_top = df.select("location", C.stand_in_top_k_batched(F.col("content")).alias("t")).collect()
+    assert sorted(spark_top) == sorted(numpy_top)
