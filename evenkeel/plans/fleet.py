@@ -78,6 +78,19 @@ def cars_without_driver(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def enrich_via_lookup(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted readings with weather from a lookup service (here the stand-in grid service),
+    each distinct position called once; failed calls and bad replies fail only their rows."""
+    from evenkeel.operators.lookup import enrich_via_lookup as lookup, grid_weather_service
+
+    return lookup(
+        telemetry.accepted(_decoded(spark, tables)),
+        ["latitude", "longitude"],
+        grid_weather_service,
+        {"temperature": "bigint", "weatherCondition": "string"},
+    )
+
+
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     return _late_arrivals(
         {

@@ -163,3 +163,26 @@ def test_enriched_messages_round_trip(spark):
     back = values.select(F.from_json("value", schema).alias("m")).select("m.*")
     assert sorted(back.collect()) == sorted(enriched.select(*back.columns).collect())
     assert '"driver_id"' not in values.filter(F.col("message_id") == 1).first()["value"]
+
+
+def test_lookup_service_failures_stay_on_their_rows(spark):
+    from evenkeel.operators.lookup import enrich_via_lookup, grid_weather_service
+
+    bodies = [
+        '{"id":"a","latitude":"45.10","longitude":"7.00"}',
+        '{"id":"b","latitude":"45.10","longitude":"7.00"}',
+        '{"id":"c","latitude":"","longitude":"7.00"}',
+        '{"id":"d","latitude":"45.100","longitude":"7.000"}',
+    ]
+    readings = T.accepted(T.decode_telemetry(messages(spark, bodies)))
+    out = {r["id"]: r for r in enrich_via_lookup(
+        readings, ["latitude", "longitude"], grid_weather_service,
+        {"temperature": "bigint", "weatherCondition": "string"}).collect()}
+    service = grid_weather_service()
+    import json as _json
+    expected = _json.loads(service({"latitude": "45.10", "longitude": "7.00"}))
+    assert (out["a"]["temperature"], out["a"]["weatherCondition"]) == (expected["temperature"], expected["weatherCondition"])
+    assert out["a"]["lookup_error"] is None and out["b"]["temperature"] == out["a"]["temperature"]
+    assert out["c"]["lookup_error"].startswith("lookup_failed") and out["c"]["temperature"] is None
+    assert out["d"]["lookup_error"] == "bad_reply" and out["d"]["weatherCondition"] is None
+    assert len(out) == 4
