@@ -9,6 +9,8 @@ rows replicated once per salt.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,15 +31,20 @@ def checked_rows(df: DataFrame) -> int:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once, write it as a table in the session's shared checkpoint folder
+    (``spark.checkpoint.dir``) and read it back, cutting its lineage.
 
-    Uses the session's reliable checkpoint folder (``spark.checkpoint.dir``), which survives the
-    loss of executors. Without one the DataFrame is returned as it is and recomputed on use.
+    One job computes and writes; the written table survives the loss of executors and its row
+    count comes from file footers. Without a checkpoint folder the DataFrame is returned as it
+    is and recomputed on use.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        return df
+    path = os.path.join(root, "evenkeel-tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def lookup_join(

@@ -25,9 +25,11 @@ PER_PARTITION_CAP = 400
 HUB_COLUMNS = ("message_id", "partition", "sequence_number", "enqueuedTime", "body")
 
 
-def capture_slices(messages: DataFrame, per_partition: int = PER_PARTITION_CAP) -> DataFrame:
+def capture_slices(messages: DataFrame, per_partition: int | None = PER_PARTITION_CAP) -> DataFrame:
     """Add ``slice``: messages ``[k * cap, (k + 1) * cap)`` of each partition, in arrival order,
-    form slice ``k``."""
+    form slice ``k``. Without a cap every message is in slice 0."""
+    if per_partition is None:
+        return messages.withColumn("slice", F.lit(0).cast("bigint"))
     return arrival_positions(messages).withColumn(
         "slice", F.floor(F.col("position") / F.lit(per_partition))
     ).drop("position")
@@ -37,13 +39,13 @@ def write_hub_capture(
     messages: DataFrame,
     folder: str,
     *,
-    per_partition: int = PER_PARTITION_CAP,
+    per_partition: int | None = PER_PARTITION_CAP,
     slices: tuple[int, int | None] | None = None,
     mode: str = "append",
 ) -> None:
     """Write a hub table as a capture folder, one Parquet file per slice.
 
-    ``slices=(first, stop)`` writes only slices ``first <= k < stop`` (``stop`` None for all
+    ``per_partition=None`` writes the whole table as one slice (no cap). ``slices=(first, stop)`` writes only slices ``first <= k < stop`` (``stop`` None for all
     remaining), so a table can land in several steps.
     """
     sliced = capture_slices(messages.select(*HUB_COLUMNS), per_partition)

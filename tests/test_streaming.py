@@ -54,7 +54,7 @@ def test_fuel_stream_equals_batch_for_closed_windows(spark, tmp_path, small_tabl
 
     messages = read_table(spark, small_tables, "enriched_messages")
     landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
-    write_hub_capture(messages, landing, per_partition=1 << 40)
+    write_hub_capture(messages, landing, per_partition=None)
     run_to_end(fuel.run_fleet_fuel_stream(read_hub_capture_stream(spark, landing, files_per_trigger=None),
                                           out, ckpt, trigger=ONCE))
     schema = ("message_id BIGINT, window_start TIMESTAMP, enqueuedTime TIMESTAMP, id INT, latitude FLOAT, "
