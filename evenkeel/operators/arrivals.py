@@ -88,3 +88,31 @@ def arrival_positions(messages: DataFrame, block: int = BLOCK) -> DataFrame:
         .withColumn("position", (F.col("_offset") + F.col("_rank")).cast("bigint"))
         .drop("_block", "_offset", "_rank")
     )
+
+
+def hub_redeliveries(hubs: Mapping[str, DataFrame]) -> DataFrame:
+    """Messages delivered more than once, per hub and message id.
+
+    ``deliveries`` counts the rows; ``positions`` the distinct (partition, sequence number)
+    pairs, so exact copies add deliveries but not positions while producer retries add both.
+    The count of distinct positions is planned as an aggregation on the full key first, so a
+    message delivered very often is spread over its positions.
+    """
+    frames = [
+        df.select(F.lit(name).alias("hub"), "message_id", "partition", "sequence_number",
+                  "enqueuedTime")
+        for name, df in hubs.items()
+    ]
+    messages = frames[0]
+    for f in frames[1:]:
+        messages = messages.unionByName(f)
+    return (
+        messages.groupBy("hub", "message_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.countDistinct("partition", "sequence_number").alias("positions"),
+            F.min("enqueuedTime").alias("first_enqueued"),
+            F.max("enqueuedTime").alias("last_enqueued"),
+        )
+        .filter(F.col("deliveries") > 1)
+    )

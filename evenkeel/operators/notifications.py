@@ -159,3 +159,24 @@ def bucket_object_totals(events: DataFrame) -> DataFrame:
             F.countDistinct("object_key").alias("keys"),
         )
     )
+
+
+def notification_redeliveries(posts: DataFrame) -> DataFrame:
+    """Posts delivered again with an identical body: one row per repeated body with its
+    envelope's ``MessageId`` (NULL for a body that is not an envelope), the number of
+    deliveries and the first and last post ids and arrival times."""
+    decoded = decode_sns(posts, keep_body=True).select("post_id", "body", "MessageId")
+    timed = decoded.join(posts.select("post_id", "received_at"), "post_id")
+    return (
+        timed.groupBy("body")
+        .agg(
+            F.first("MessageId").alias("MessageId"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("post_id").alias("first_post_id"),
+            F.max("post_id").alias("last_post_id"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+        .filter(F.col("deliveries") > 1)
+        .drop("body")
+    )

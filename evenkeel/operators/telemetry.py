@@ -239,3 +239,18 @@ def cars_without_driver(readings: DataFrame, drivers: DataFrame) -> DataFrame:
     return lookup_join(
         per_car, lookup, per_car["id"] == lookup["_d_car"], "left_anti", lookup_keys=["_d_car"]
     ).select("id", "readings")
+
+
+def weather_alarm_rates(handled: DataFrame) -> DataFrame:
+    """Per UTC hour and weather condition of the enriched readings: readings, low pressure
+    alarms among them, and their share."""
+    enriched = handled.filter(F.col("outcome") == "enriched") if "outcome" in handled.columns \
+        else handled
+    return (
+        enriched.groupBy(F.date_trunc("hour", "enqueuedTime").alias("hour_start"), "weatherCondition")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count(F.when(is_low_pressure(), True)).alias("alarms"),
+        )
+        .withColumn("alarm_rate", F.col("alarms") / F.col("readings"))
+    )

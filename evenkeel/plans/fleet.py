@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators import fuel, telemetry
+from evenkeel.operators.arrivals import hub_redeliveries as _hub_redeliveries
 from evenkeel.operators.arrivals import late_arrivals as _late_arrivals
 from evenkeel.plans.workspace import run_folder
 from evenkeel.sinks.messages import publish_json, write_table
@@ -100,6 +101,19 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def hub_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
+    return _hub_redeliveries(
+        {
+            "fleet": read_table(spark, tables, "fleet_messages", spread_rows=False),
+            "enriched": read_table(spark, tables, "enriched_messages", spread_rows=False),
+        }
+    )
+
+
+def weather_alarm_rates(spark: SparkSession, tables: str) -> DataFrame:
+    return telemetry.weather_alarm_rates(enrich_weather(spark, tables))
+
+
 # --- analytics job steps --------------------------------------------------------------------
 
 

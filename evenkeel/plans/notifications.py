@@ -42,6 +42,10 @@ def bucket_object_totals(spark: SparkSession, tables: str) -> DataFrame:
     return N.bucket_object_totals(s3_object_events(spark, tables))
 
 
+def notification_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
+    return N.notification_redeliveries(read_table(spark, tables, "sns_posts"))
+
+
 @dataclass(frozen=True)
 class NotificationOutputs:
     """Folders the notification handler writes."""
