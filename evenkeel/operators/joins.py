@@ -1,10 +1,15 @@
 """Lookup joins that stay fast when one key is hot.
 
 A fact table (readings, events) is joined to a lookup table (weather cells, drivers, labels,
-aggregates). The lookup side is broadcast only after its row count has been checked against a
-bound; beyond the bound the join shuffles, with the fact side spread over ``salt_buckets`` salts
-so that a key holding a large share of the rows is split across that many tasks, and the lookup
-rows replicated once per salt.
+aggregates). Three plans, chosen by the lookup's checked row count:
+
+* up to ``BROADCAST_MAX_ROWS``: the lookup is broadcast and the facts are not moved at all, so
+  a hot key costs nothing extra;
+* up to ``SALT_MAX_ROWS``: the join shuffles, with the facts spread over ``salt_buckets`` salts
+  so that a key holding a large share of the rows is split across that many tasks, and the
+  lookup rows replicated once per salt;
+* beyond: a plain shuffle join, where replicating the lookup would cost more than it saves;
+  adaptive execution splits skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -17,7 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Largest lookup table (in rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
+
+#: Largest lookup table (in rows) replicated once per salt in a salted join.
+SALT_MAX_ROWS = 20_000_000
 
 #: Salts used for a shuffled lookup join; one hot key is split over this many tasks.
 SALT_BUCKETS = 32
@@ -72,6 +80,8 @@ def lookup_join(
     rows = checked_rows(lookup) if lookup_rows is None else lookup_rows
     if rows <= broadcast_max_rows:
         return facts.join(F.broadcast(lookup), on, how)
+    if salt_buckets <= 1 or rows > SALT_MAX_ROWS:
+        return facts.join(lookup, on, how)
 
     salt_cols = list(salt_on) if salt_on is not None else facts.columns
     salted_facts = facts.withColumn(

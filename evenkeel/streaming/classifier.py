@@ -33,7 +33,8 @@ def referenced_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
         .filter(F.col("location").isNotNull())
         .distinct()
     )
-    return lookup_join(objects, locations, ["location"], "left_semi")
+    # locations are unique in the object table, so no key is hot on this side: never salted
+    return lookup_join(objects, locations, ["location"], "left_semi", salt_buckets=1)
 
 
 def run_caption_stream(

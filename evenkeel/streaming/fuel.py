@@ -45,17 +45,30 @@ def stream_fuel_stats(readings: DataFrame, window: str = fuel.WINDOW) -> DataFra
     )
 
 
+#: Salts of the stream-stream join: the readings of one (window, weather) group - all readings
+#: of the current window under the dominant condition - are spread over this many state tasks.
+JOIN_SALTS = 8
+
+
 def stream_fuel_comparison(
-    readings: DataFrame, window: str = fuel.WINDOW, direction: str = "above"
+    readings: DataFrame, window: str = fuel.WINDOW, direction: str = "above",
+    salts: int = JOIN_SALTS,
 ) -> DataFrame:
     """Readings strictly above (or below) the mean of their window and weather, emitted once
-    the window closes. ``readings`` must carry a watermark on ``enqueuedTime``."""
+    the window closes. ``readings`` must carry a watermark on ``enqueuedTime``.
+
+    The join key is (window, weather, salt): each reading gets a salt from its message id, and
+    each group mean is replicated once per salt, so one hot group is held by ``salts`` tasks.
+    """
     if direction not in ("above", "below"):
         raise ValueError("direction must be 'above' or 'below'")
     means = (
         stream_fuel_stats(readings, window)
         .filter(F.col("weatherCondition").isNotNull() & F.col("fuel_avg").isNotNull())
-        .select("w", F.col("weatherCondition").alias("_g_weather"), "fuel_avg")
+        .select(
+            "w", F.col("weatherCondition").alias("_g_weather"), "fuel_avg",
+            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_g_salt"),
+        )
     )
     # A stream may carry one event-time column: the reading side keys on its window, and keeps
     # its arrival time as a plain copy.
@@ -66,9 +79,13 @@ def stream_fuel_comparison(
         *others,
         F.timestamp_micros(F.unix_micros("enqueuedTime")).alias("_arrived"),
         F.window("enqueuedTime", window).alias("w"),
+        F.pmod(F.xxhash64("message_id"), F.lit(salts)).cast("int").alias("_salt"),
     )
     joined = facts.join(
-        means, (facts["w"] == means["w"]) & (facts["weatherCondition"] == means["_g_weather"])
+        means,
+        (facts["w"] == means["w"])
+        & (facts["weatherCondition"] == means["_g_weather"])
+        & (facts["_salt"] == means["_g_salt"]),
     )
     e = F.col("fuelEfficiencyPercentage").cast("double")
     kept = joined.filter(e > F.col("fuel_avg") if direction == "above" else e < F.col("fuel_avg"))
