@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from evenkeel.plans import classifier, fleet, notifications
-from evenkeel.plans.reference import reference_sql
+from evenkeel.plans.statements import result_sql
 from evenkeel.testing import compare, duckdb_tables
 
-SQL = reference_sql()
+SQL = result_sql()
 JOBS = {
     name: getattr(module, name)
     for name in SQL
