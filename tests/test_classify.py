@@ -21,6 +21,7 @@ def events(spark, rows):
 
 
 def test_normalize_and_resolve(spark):
+    # made up for the test, including a truncated body and a padded URL
     rows = [
         (None, json.dumps({"eventType": "aws.s3.object.created",
                            "data": {"bucket": {"name": "b"}, "object": {"key": "dir/a b.jpg"}}})),
@@ -119,6 +120,7 @@ def test_captions(spark):
 
 
 def test_outcomes_one_per_event(spark):
+    # made up for the test: one event per outcome, the last one truncated
     rows = [
         (None, json.dumps({"eventType": "aws.s3.object.created", "data": {"bucket": {"name": "b"}, "object": {"key": "k1"}}})),
         (None, json.dumps({"eventType": "aws.s3.object.created", "data": {"bucket": {"name": "b"}, "object": {"key": "zero"}}})),

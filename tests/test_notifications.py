@@ -28,6 +28,7 @@ def posts(spark, bodies):
                                  "post_id BIGINT, received_at TIMESTAMP, body STRING")
 
 
+# made up for the test, including a truncated envelope and a non-JSON message
 BODIES = [
     envelope(json.dumps({"Records": [record("b1", "a+b.jpg", 10), record("b1", "c.jpg", 5)]})),
     "\n  " + envelope(json.dumps({"Records": [record("b2", "x", None, "ObjectRemoved:Delete")]})) + "\n",

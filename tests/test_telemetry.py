@@ -28,6 +28,7 @@ def decoded(spark, bodies):
 
 
 def test_rejects_bodies_that_are_not_objects_or_mistyped(spark):
+    # made up for the test: broken and mistyped bodies
     bodies = [
         '{"id":',                      # truncated
         "",                            # empty
@@ -64,6 +65,7 @@ def test_strings_are_kept_exactly_and_extra_members_ignored(spark):
 
 
 def test_invalid_utf8_is_replaced_not_rejected(spark):
+    # made up for the test: a body with an invalid UTF-8 byte
     r = decoded(spark, [b'{"id":"a\xffb","tirePressure":1}'])[0]
     assert r["error"] is None and r["id"] == "a�b"
 
