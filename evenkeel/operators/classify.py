@@ -26,7 +26,7 @@ from evenkeel.operators.cloudevents import (
     object_location,
     with_object_urls,
 )
-from evenkeel.operators.joins import lookup_join, materialize
+from evenkeel.operators.joins import BROADCAST_MAX_ROWS, lookup_join, materialize
 
 #: Number of classes the model scores (class ids 0 to 1000).
 CLASSES = 1001
@@ -353,6 +353,7 @@ def event_predictions(
     *,
     threshold: float = THRESHOLD,
     object_rows: int | None = None,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Every storage event with its URL, object, labelled top-k and best confident prediction.
 
@@ -375,6 +376,7 @@ def event_predictions(
     joined = lookup_join(
         resolved, objects, resolved["location"] == objects["_o_location"], "left",
         lookup_rows=object_rows, lookup_keys=["_o_location"], salt_on=["message_id"],
+        broadcast_max_rows=broadcast_max_rows,
     )
     best = F.get(F.filter(F.col("top"), _confident(threshold)), 0)
     return joined.select(
@@ -385,8 +387,32 @@ def event_predictions(
     )
 
 
-def fetch_objects(predictions: DataFrame) -> DataFrame:
-    """Resolved URLs with the stored object they name: ``size_bytes`` or ``fetch_failed``."""
+def fetch_objects(urls: DataFrame, objects: DataFrame, *, object_rows: int | None = None) -> DataFrame:
+    """Attach to each resolved URL (``message_id, url``) the stored object its location names.
+
+    Only the location and the content length leave the object scan; ``size_bytes`` is NULL and
+    ``error`` is ``fetch_failed`` when no object has that location. Content itself is scored
+    where it is read (:func:`object_predictions`), never shipped with the events.
+    """
+    located = urls.select("message_id", "url", object_location().alias("location"))
+    sizes = objects.select(
+        F.col("location").alias("_o_location"),
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        F.lit(True).alias("_o_hit"),
+    )
+    joined = lookup_join(
+        located, sizes, located["location"] == sizes["_o_location"], "left",
+        lookup_rows=object_rows, lookup_keys=["_o_location"], salt_on=["message_id"],
+    )
+    return joined.select(
+        "message_id", "url", "location", "size_bytes",
+        F.when(F.col("_o_hit").isNull(), F.lit("fetch_failed")).alias("error"),
+    )
+
+
+def fetched_objects(predictions: DataFrame) -> DataFrame:
+    """The fetch view of event predictions: URL, location and ``size_bytes`` or
+    ``fetch_failed``, for every well-formed creation event."""
     return predictions.filter(
         F.col("error").isNull() & F.col("supported")
     ).select(

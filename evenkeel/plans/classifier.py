@@ -49,8 +49,8 @@ def predictions(
     )
     events = read_table(spark, tables, "cloud_events") if events is None else events
     return classify.event_predictions(
-        events, labelled, threshold=threshold,
-        object_rows=object_rows if object_rows <= OBJECT_BROADCAST_MAX_ROWS else 1 << 62,
+        events, labelled, threshold=threshold, object_rows=object_rows,
+        broadcast_max_rows=OBJECT_BROADCAST_MAX_ROWS,
     )
 
 
@@ -64,24 +64,9 @@ def resolve_object_urls(spark: SparkSession, tables: str) -> DataFrame:
 
 def fetch_objects(spark: SparkSession, tables: str) -> DataFrame:
     """Resolved URLs joined to the object table by location; only sizes leave the scan."""
-    urls = resolve_object_urls(spark, tables).filter(F.col("error").isNull()).select(
-        "message_id", "url", cloudevents.object_location().alias("location")
-    )
-    objects = read_table(spark, tables, "stored_objects")
-    sizes = objects.select(
-        F.col("location").alias("_o_location"),
-        F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.lit(True).alias("_o_hit"),
-    )
-    rows = checked_rows(objects)
-    joined = lookup_join(
-        urls, sizes, urls["location"] == sizes["_o_location"], "left",
-        lookup_rows=rows, lookup_keys=["_o_location"], salt_on=["message_id"],
-    )
-    return joined.select(
-        "message_id", "url", "location", "size_bytes",
-        F.when(F.col("_o_hit").isNull(), F.lit("fetch_failed")).alias("error"),
-    )
+    urls = resolve_object_urls(spark, tables).filter(F.col("error").isNull())
+    objects = read_table(spark, tables, "stored_objects", spread_rows=False)
+    return classify.fetch_objects(urls, objects, object_rows=checked_rows(objects))
 
 
 def read_label_map(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,7 +90,8 @@ def classify_objects(spark: SparkSession, tables: str) -> DataFrame:
     """
     fetched = fetch_objects(spark, tables).filter(F.col("error").isNull()).select("location")
     objects = read_table(spark, tables, "stored_objects")
-    wanted = objects.join(fetched.distinct(), "location", "left_semi")
+    # locations are unique in the object table: a plain (never salted) semi-join
+    wanted = lookup_join(objects, fetched.distinct(), ["location"], "left_semi", salt_buckets=1)
     return classify.classify_objects(wanted, classify.byte_model)
 
 

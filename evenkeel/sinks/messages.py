@@ -31,3 +31,28 @@ def publish_json(
 def write_table(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
     """Write a result table as Parquet."""
     df.write.mode(mode).parquet(path)
+
+
+def write_json_stream(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    *,
+    files: int = 8,
+    trigger: Mapping[str, object] | None = None,
+):
+    """Append a stream's rows as JSON files under ``path``, at most ``files`` per micro-batch.
+
+    The file sink commits each micro-batch's files in its log, so replays and restarts on the
+    checkpoint never repeat rows. Returns the started query.
+    """
+    writer = (
+        df.coalesce(files)
+        .writeStream.outputMode("append")
+        .format("json")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

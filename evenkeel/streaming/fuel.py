@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.operators import fuel
 from evenkeel.operators.fuel import READING_OUT
+from evenkeel.sinks.messages import write_json_stream
 
 #: Lateness bound on arrival time.
 WATERMARK_DELAY = "1 minute"
@@ -127,15 +128,7 @@ def run_fleet_fuel_stream(
     """
     readings = with_event_time(fuel.parse_enriched(messages), delay)
     rows = above_mean_rows(stream_fuel_comparison(readings, window, "above"))
-    return (
-        rows.coalesce(OUTPUT_FILES)
-        .writeStream.outputMode("append")
-        .format("json")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    return write_json_stream(rows, output, checkpoint, files=OUTPUT_FILES, trigger=trigger)
 
 
 def run_stream_fuel_stats(

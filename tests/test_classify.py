@@ -152,3 +152,14 @@ def test_batched_top_k_equals_spark_top_k(spark):
     spark_top = df.select("location", C.top_k(C.stand_in_scores(F.col("content"))).alias("t")).collect()
     numpy_top = df.select("location", C.stand_in_top_k_batched(F.col("content")).alias("t")).collect()
     assert sorted(spark_top) == sorted(numpy_top)
+
+
+def test_text_files_become_numbered_lines(spark, tmp_path):
+    from evenkeel.sources.text import read_text_lines
+
+    path = tmp_path / "labels.txt"
+    path.write_text("n001\tOwl, night bird\n\nn002 kite\n")  # made up for the test
+    lines = read_text_lines(spark, str(path)).collect()
+    assert [(r["line_no"], r["line"]) for r in lines] == [(1, "n001\tOwl, night bird"), (2, ""), (3, "n002 kite")]
+    labels = {r["uid"]: r["label"] for r in C.read_label_map(read_text_lines(spark, str(path))).collect()}
+    assert labels == {"n001": "Owl, night bird", "n002": "kite"}
