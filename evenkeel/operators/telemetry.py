@@ -189,11 +189,18 @@ def weather_lookup_rejects(readings: DataFrame, weather: DataFrame) -> DataFrame
     )
 
 
-def with_driver(readings: DataFrame, drivers: DataFrame, *, id_col: str = "id") -> DataFrame:
-    """Add ``driver_id`` of the car whose ``car_id`` equals the reading's id text exactly."""
+def with_driver(
+    readings: DataFrame, drivers: DataFrame, *, id_col: str = "id", drivers_rows: int | None = None
+) -> DataFrame:
+    """Add ``driver_id`` of the car whose ``car_id`` equals the reading's id text exactly.
+
+    ``drivers_rows`` skips counting the driver table when the caller already did.
+    """
     lookup = drivers.select(F.col("car_id").alias("_d_car"), "driver_id")
     cond = readings[id_col] == lookup["_d_car"]
-    return lookup_join(readings, lookup, cond, "left", lookup_keys=["_d_car"]).drop("_d_car")
+    return lookup_join(
+        readings, lookup, cond, "left", lookup_keys=["_d_car"], lookup_rows=drivers_rows
+    ).drop("_d_car")
 
 
 def enrich_driver(enriched: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -178,6 +178,7 @@ def handle_messages(
     *,
     threshold: float = telemetry.PRESSURE_THRESHOLD,
     positions: int | None = None,
+    drivers_rows: int | None = None,
 ) -> DataFrame:
     """Decode, alarm and enrich every message: one row per message with ``outcome``
     (``rejected``, ``no_weather`` or ``enriched``), ``alarm``, ``error`` and the enriched fields.
@@ -187,7 +188,8 @@ def handle_messages(
     """
     decoded = telemetry.decode_telemetry(messages)
     with_lookups = telemetry.with_driver(
-        telemetry.with_weather(decoded, weather, positions=positions), drivers
+        telemetry.with_weather(decoded, weather, positions=positions), drivers,
+        drivers_rows=drivers_rows,
     )
     rejected = F.col("error").isNotNull()
     outcome = (
@@ -235,6 +237,7 @@ def run_sensor_handler(
     *,
     threshold: float = telemetry.PRESSURE_THRESHOLD,
     positions: int | None = None,
+    drivers_rows: int | None = None,
 ) -> DataFrame:
     """Run the sensor handler: check the weather table, handle every message once, write the
     per-message table, then the three outputs from it. Returns the per-message results.
@@ -244,7 +247,10 @@ def run_sensor_handler(
     """
     if positions is None:
         positions = telemetry.check_weather_cells(weather)
-    handled = handle_messages(messages, weather, drivers, threshold=threshold, positions=positions)
+    handled = handle_messages(
+        messages, weather, drivers, threshold=threshold, positions=positions,
+        drivers_rows=drivers_rows,
+    )
     write_table(handled, outputs.handled)
     written = messages.sparkSession.read.parquet(outputs.handled)
     write_sensor_outputs(written, outputs)
