@@ -26,9 +26,12 @@ RECORD_FIELDS = (
 )
 
 
-def decode_sns(posts: DataFrame, *, keep_body: bool = False) -> DataFrame:
+def decode_sns(
+    posts: DataFrame, *, keep_body: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Decode each post's envelope; ``error`` is ``invalid_envelope`` when the body is not a JSON
-    object, and every envelope field is then NULL. ``Message`` stays JSON text."""
+    object, and every envelope field is then NULL. ``Message`` stays JSON text. ``keep_body``
+    and ``keep`` carry the body and other post columns along."""
     parsed = posts.withColumn("_v", J.parse(F.col("body")))
     v = F.col("_v")
     ok = J.is_object(v, F.col("body"))
@@ -38,7 +41,7 @@ def decode_sns(posts: DataFrame, *, keep_body: bool = False) -> DataFrame:
     )
     return J.evaluate_once(
         parsed,
-        ["post_id", *(["body"] if keep_body else [])],
+        ["post_id", *(["body"] if keep_body else []), *keep],
         [*fields[:5], timestamp, fields[5], F.when(~ok, F.lit("invalid_envelope")).alias("error")],
     )
 
@@ -165,8 +168,7 @@ def notification_redeliveries(posts: DataFrame) -> DataFrame:
     """Posts delivered again with an identical body: one row per repeated body with its
     envelope's ``MessageId`` (NULL for a body that is not an envelope), the number of
     deliveries and the first and last post ids and arrival times."""
-    decoded = decode_sns(posts, keep_body=True).select("post_id", "body", "MessageId")
-    timed = decoded.join(posts.select("post_id", "received_at"), "post_id")
+    timed = decode_sns(posts, keep_body=True, keep=("received_at",))
     return (
         timed.groupBy("body")
         .agg(
