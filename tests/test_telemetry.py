@@ -188,3 +188,22 @@ def test_lookup_service_failures_stay_on_their_rows(spark):
     assert out["c"]["lookup_error"].startswith("lookup_failed") and out["c"]["temperature"] is None
     assert out["d"]["lookup_error"] == "bad_reply" and out["d"]["weatherCondition"] is None
     assert len(out) == 4
+
+
+def test_handler_alarms_even_when_weather_lookup_fails(spark, tmp_path):
+    from evenkeel.plans.fleet import SensorOutputs, run_sensor_handler
+
+    weather = weather_table(spark, [(1, "1.00", "2.00", 5, "rain")])
+    drivers = drivers_table(spark, [("a", "D", "N", T0)])
+    # made up for the test: one reading off the weather grid, one on it, one broken
+    bodies = ['{"id":"a","latitude":"9.99","longitude":"9.99","tirePressure":1.2}',
+              '{"id":"b","latitude":"1.00","longitude":"2.00","tirePressure":3.1}',
+              '{"id":']
+    outputs = SensorOutputs.under(str(tmp_path / "out"))
+    result = {r["message_id"]: (r["outcome"], r["alarm"], r["error"])
+              for r in run_sensor_handler(messages(spark, bodies), weather, drivers, outputs).collect()}
+    assert result == {0: ("no_weather", True, "no_weather"), 1: ("enriched", False, None),
+                      2: ("rejected", False, "invalid_json")}
+    assert [r["value"] for r in spark.read.text(outputs.alarms).collect()] == ['{"ID":"a","Type":"LowTirePressue"}']
+    assert [r["message_id"] for r in spark.read.parquet(outputs.rejects).collect()] == [0]
+    assert spark.read.text(outputs.enriched).count() == 1
