@@ -44,30 +44,6 @@ def member_type(variant: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, path, "variant"))
 
 
-def is_string_or_missing(variant: Column, path: str) -> Column:
-    t = member_type(variant, path)
-    return t.isNull() | t.isin("STRING", "VOID")
-
-
-def is_string(variant: Column, path: str) -> Column:
-    return F.coalesce(member_type(variant, path) == "STRING", F.lit(False))
-
-
-def is_number(variant: Column, path: str) -> Column:
-    t = member_type(variant, path)
-    return F.coalesce(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL("), F.lit(False))
-
-
-def string_member(variant: Column, path: str) -> Column:
-    """The member as text when it is a JSON string, else NULL."""
-    return F.when(is_string(variant, path), F.variant_get(variant, path, "string"))
-
-
-def number_member(variant: Column, path: str, type_: str = "float") -> Column:
-    """The member as ``type_`` when it is a JSON number, else NULL."""
-    return F.when(is_number(variant, path), F.try_variant_get(variant, path, type_))
-
-
 def text_member(variant: Column, path: str) -> Column:
     """The member as text: strings as they are, other scalars in their JSON spelling."""
     return F.try_variant_get(variant, path, "string")

@@ -410,20 +410,6 @@ def fetch_objects(urls: DataFrame, objects: DataFrame, *, object_rows: int | Non
     )
 
 
-def fetched_objects(predictions: DataFrame) -> DataFrame:
-    """The fetch view of event predictions: URL, location and ``size_bytes`` or
-    ``fetch_failed``, for every well-formed creation event."""
-    return predictions.filter(
-        F.col("error").isNull() & F.col("supported")
-    ).select(
-        "message_id",
-        "url",
-        "location",
-        F.when(F.col("fetched"), F.col("size_bytes")).alias("size_bytes"),
-        F.when(~F.col("fetched"), F.lit("fetch_failed")).alias("error"),
-    )
-
-
 def _fetched(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("error").isNull() & F.col("supported") & F.col("fetched"))
 

@@ -163,3 +163,13 @@ def test_text_files_become_numbered_lines(spark, tmp_path):
     assert [(r["line_no"], r["line"]) for r in lines] == [(1, "n001\tOwl, night bird"), (2, ""), (3, "n002 kite")]
     labels = {r["uid"]: r["label"] for r in C.read_label_map(read_text_lines(spark, str(path))).collect()}
     assert labels == {"n001": "Owl, night bird", "n002": "kite"}
+
+
+def test_model_scores_give_the_same_top_k(spark):
+    rng = np.random.default_rng(11)
+    blobs = [bytes(rng.integers(0, 256, n, dtype=np.uint8)) for n in (2, 40, 900)]
+    objects = spark.createDataFrame([(f"s3://b/{i}", b) for i, b in enumerate(blobs)],
+                                    "location STRING, content BINARY")
+    via_model = C.scored_object_predictions(C.classify_objects(objects, C.byte_model))
+    direct = C.object_predictions(objects)
+    assert sorted(via_model.collect()) == sorted(direct.collect())
