@@ -253,7 +253,7 @@ def scored_object_predictions(scored: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-_MODEL_CACHE: dict[int, Callable[[bytes], np.ndarray]] = {}
+_MODEL_CACHE: dict[tuple[str, str], Callable[[bytes], np.ndarray]] = {}
 
 
 def byte_model() -> Callable[[bytes], np.ndarray]:
@@ -271,8 +271,14 @@ def byte_model() -> Callable[[bytes], np.ndarray]:
     return score
 
 
+def _loader_key(loader: Callable) -> tuple[str, str]:
+    # loaders arrive in each task as new objects, so they are told apart by where they are
+    # defined, which is the same in every task
+    return getattr(loader, "__module__", ""), getattr(loader, "__qualname__", repr(loader))
+
+
 def _cached_model(load_model: Callable[[], Callable[[bytes], np.ndarray]]):
-    key = id(load_model)
+    key = _loader_key(load_model)
     if key not in _MODEL_CACHE:
         _MODEL_CACHE[key] = load_model()
     return _MODEL_CACHE[key]

@@ -23,7 +23,7 @@ from evenkeel.operators.joins import lookup_join
 
 Client = Callable[[Mapping[str, object]], str]
 
-_CLIENTS: dict[int, Client] = {}
+_CLIENTS: dict[tuple[str, str], Client] = {}
 
 _TYPE_CHECKS = {
     "string": lambda t: t == "STRING",
@@ -33,7 +33,8 @@ _TYPE_CHECKS = {
 
 
 def _client(make_client: Callable[[], Client]) -> Client:
-    key = id(make_client)
+    # a new object in each task; identified by where it is defined
+    key = (getattr(make_client, "__module__", ""), getattr(make_client, "__qualname__", ""))
     if key not in _CLIENTS:
         _CLIENTS[key] = make_client()
     return _CLIENTS[key]
