@@ -93,3 +93,25 @@ def object_location():
         url.startswith(S3_URL_PREFIX),
         F.concat(F.lit(S3_LOCATION_PREFIX), F.substring(url, len(S3_URL_PREFIX) + 1, 1 << 30)),
     ).otherwise(url)
+
+
+def cloud_event_resends(events: DataFrame) -> DataFrame:
+    """Storage events delivered more than once with the same type and body: one row per
+    repeated delivery content with its event type, the number of deliveries and the first and
+    last message ids."""
+    return (
+        events.groupBy("ce_type", "body")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("message_id").alias("first_message_id"),
+            F.max("message_id").alias("last_message_id"),
+        )
+        .filter(F.col("deliveries") > 1)
+        .join(
+            normalize_cloudevents(events).select(
+                F.col("message_id").alias("first_message_id"), "event_type"
+            ),
+            "first_message_id",
+        )
+        .select("first_message_id", "last_message_id", "event_type", "deliveries")
+    )

@@ -261,3 +261,18 @@ def weather_alarm_rates(handled: DataFrame) -> DataFrame:
         )
         .withColumn("alarm_rate", F.col("alarms") / F.col("readings"))
     )
+
+
+def driver_alarm_summary(alarms_with_drivers: DataFrame) -> DataFrame:
+    """Low pressure alarms per driver and UTC day: alarms, distinct cars and the lowest
+    pressure. ``alarms_with_drivers`` carries ``enqueuedTime`` next to the alarm columns; alarms
+    of cars without a driver are left out."""
+    return (
+        alarms_with_drivers.filter(F.col("driver_id").isNotNull())
+        .groupBy("driver_id", F.to_date("enqueuedTime").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("alarms"),
+            F.countDistinct("ID").alias("cars"),
+            F.min("tirePressure").alias("lowest_pressure"),
+        )
+    )

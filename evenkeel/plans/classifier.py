@@ -58,6 +58,10 @@ def normalize_cloudevents(spark: SparkSession, tables: str) -> DataFrame:
     return cloudevents.normalize_cloudevents(read_table(spark, tables, "cloud_events"))
 
 
+def cloud_event_resends(spark: SparkSession, tables: str) -> DataFrame:
+    return cloudevents.cloud_event_resends(read_table(spark, tables, "cloud_events"))
+
+
 def resolve_object_urls(spark: SparkSession, tables: str) -> DataFrame:
     return cloudevents.resolve_object_urls(normalize_cloudevents(spark, tables))
 

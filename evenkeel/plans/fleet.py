@@ -110,6 +110,16 @@ def hub_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def driver_alarm_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Low pressure alarms per driver and day, with the cars involved."""
+    alarms = telemetry.accepted(_decoded(spark, tables)).filter(telemetry.is_low_pressure()).select(
+        "message_id", F.col("id").alias("ID"), "tirePressure", "enqueuedTime"
+    )
+    return telemetry.driver_alarm_summary(
+        telemetry.with_driver(alarms, read_table(spark, tables, "car_drivers"), id_col="ID")
+    )
+
+
 def weather_alarm_rates(spark: SparkSession, tables: str) -> DataFrame:
     return telemetry.weather_alarm_rates(enrich_weather(spark, tables))
 
