@@ -120,22 +120,26 @@ def read_class_map(lines: DataFrame) -> DataFrame:
     )
 
 
-def compose_labels(class_map: DataFrame, label_map: DataFrame) -> DataFrame:
+def compose_labels(
+    class_map: DataFrame, label_map: DataFrame, *, path: str | None = None
+) -> DataFrame:
     """``class_id, uid, label``: each class's uid and that uid's label.
 
-    Fails before any scoring, naming the uids, when a class uid has no label. The result is
-    computed once (checkpointed) so the check and later use read the same rows.
+    Fails before any scoring, naming the uids, when a class uid has no label; nothing is
+    written then. Otherwise the table is written once - to ``path`` when given, else to the
+    shared checkpoint folder - and read back, so every later use reads the same rows.
     """
-    composed = materialize(
-        class_map.join(label_map, "uid", "left").select("class_id", "uid", "label")
-    )
+    composed = class_map.join(label_map, "uid", "left").select("class_id", "uid", "label")
     missing = (
         composed.filter(F.col("label").isNull()).select("uid").distinct().orderBy("uid").limit(20)
     )
     uids = [r["uid"] for r in missing.collect()]
     if uids:
         raise LabelError(f"class uids without a label: {uids}")
-    return composed
+    if path is None:
+        return materialize(composed)
+    composed.write.mode("overwrite").parquet(path)
+    return composed.sparkSession.read.parquet(path)
 
 
 # --- scores ---------------------------------------------------------------------------------

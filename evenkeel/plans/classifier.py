@@ -21,11 +21,12 @@ from evenkeel.sources.tables import read_table
 OBJECT_BROADCAST_MAX_ROWS = 200_000
 
 
-def labels(spark: SparkSession, tables: str) -> DataFrame:
-    """The validated class label table."""
+def labels(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """The validated class label table, written to ``path`` when given."""
     return classify.compose_labels(
         classify.read_class_map(read_table(spark, tables, "class_map_lines")),
         classify.read_label_map(read_table(spark, tables, "label_lines")),
+        path=path,
     )
 
 
@@ -146,9 +147,7 @@ def run_classifier(
     outcomes are written first and the captions read back from them, so nothing is scored twice.
     Returns the written outcomes.
     """
-    label_table = labels(spark, tables)
-    write_table(label_table, outputs.labels)
-    label_table = spark.read.parquet(outputs.labels)
+    label_table = labels(spark, tables, outputs.labels)
     preds = predictions(spark, tables, label_table=label_table, events=events, threshold=threshold)
     write_table(classify.event_outcomes(preds), outputs.outcomes)
     outcomes = spark.read.parquet(outputs.outcomes)
