@@ -29,12 +29,13 @@ def parse(text: Column) -> Column:
 def is_object(variant: Column, text: Column) -> Column:
     """True when ``text`` is a single JSON object.
 
-    The parser stops after the first value, so the text must also end with ``}`` (surrounding
-    white space allowed) to rule out trailing text.
+    A value that parsed and whose text (surrounding JSON white space removed) starts with ``{``
+    is an object; it must also end with ``}``, as the parser stops after the first value and
+    would let trailing text through. Testing the text avoids building the object's schema.
     """
-    return (
-        F.coalesce(F.schema_of_variant(variant).startswith("OBJECT<"), F.lit(False))
-        & F.coalesce(text.rlike(r"\}\s*$"), F.lit(False))
+    trimmed = F.btrim(text, F.lit(" \t\n\r"))
+    return F.coalesce(
+        variant.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False)
     )
 
 
