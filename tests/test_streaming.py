@@ -33,10 +33,13 @@ def land_batch(spark, folder, first_id, seconds, weather="clear"):
 def test_late_rows_are_dropped_and_open_windows_held(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     next_id = 0
+    spark_dropped = 0
     for batch in ([1, 2, 11, 12], [200], [201], [3], [400]):
         next_id = land_batch(spark, landing, next_id, batch)
         stream = read_hub_capture_stream(spark, landing)
-        run_to_end(fuel.run_stream_fuel_stats(stream, out, ckpt, trigger=ONCE))
+        query = run_to_end(fuel.run_stream_fuel_stats(stream, out, ckpt, trigger=ONCE))
+        spark_dropped += sum(op.get("numRowsDroppedByWatermark", 0)
+                             for p in query.recentProgress for op in p["stateOperators"])
     windows = sorted((r["window_start"] - T0).total_seconds() for r in spark.read.parquet(out).collect())
     assert windows == [0, 10, 200]  # the row at second 3 came too late; 400 is still open
     counts = {(r["window_start"] - T0).total_seconds(): r for r in spark.read.parquet(out).collect()}
@@ -47,6 +50,7 @@ def test_late_rows_are_dropped_and_open_windows_held(spark, tmp_path):
     dropped = spark.read.parquet(os.path.join(wm_out, "dropped")).collect()
     # the file order is the landing order, so exactly the row at second 3 is late
     assert [(r["enqueuedTime"] - T0).total_seconds() for r in dropped] == [3.0]
+    assert spark_dropped == len(dropped)  # the same rows Spark's own watermark dropped
 
 
 def test_fuel_stream_equals_batch_for_closed_windows(spark, tmp_path, small_tables):
