@@ -142,8 +142,16 @@ READING_OUT = (
 )
 
 
-def fuel_above_mean(readings: DataFrame, window: str = WINDOW) -> DataFrame:
-    """Readings whose efficiency is strictly above the mean of their own window and weather."""
+def fuel_above_mean(readings: DataFrame, window: str = WINDOW, scope: str = "window") -> DataFrame:
+    """Readings whose efficiency is strictly above the mean of their own window and weather.
+
+    ``scope="all_windows"`` compares each reading with every window of its weather instead
+    (see :func:`fuel_above_mean_all_windows`).
+    """
+    if scope == "all_windows":
+        return fuel_above_mean_all_windows(readings, window)
+    if scope != "window":
+        raise ValueError("scope must be 'window' or 'all_windows'")
     return _join_own_group(readings, window).filter(_efficiency() > F.col("fuel_avg")).select(
         *READING_OUT
     )

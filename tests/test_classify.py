@@ -173,3 +173,28 @@ def test_model_scores_give_the_same_top_k(spark):
     via_model = C.scored_object_predictions(C.classify_objects(objects, C.byte_model))
     direct = C.object_predictions(objects)
     assert sorted(via_model.collect()) == sorted(direct.collect())
+
+
+def test_fetch_with_a_caller_fetcher(spark):
+    from evenkeel.operators.fetch import fetch_with
+
+    # defined here so that it is shipped to the Python workers by value
+    def made_up_store():
+        # made up for the test: an in-memory object store that fails for one URL
+        store = {"https://blob.example.invalid/a.jpg": b"\x01\x02\x03",
+                 "https://blob.example.invalid/e.jpg": b""}
+
+        def fetch(url):
+            if url.endswith("broken.jpg"):
+                raise ConnectionError("reset")
+            return store[url]
+
+        return fetch
+
+    urls = spark.createDataFrame(
+        [(1, "https://blob.example.invalid/a.jpg"), (2, "https://blob.example.invalid/a.jpg"),
+         (3, "https://blob.example.invalid/broken.jpg"), (4, "https://blob.example.invalid/missing.jpg"),
+         (5, "https://blob.example.invalid/e.jpg")],
+        "message_id BIGINT, url STRING")
+    got = {r["message_id"]: (r["size_bytes"], (r["error"] or "").split(":")[0]) for r in fetch_with(urls, made_up_store).collect()}
+    assert got == {1: (3, ""), 2: (3, ""), 3: (None, "fetch_failed"), 4: (None, "fetch_failed"), 5: (0, "")}
