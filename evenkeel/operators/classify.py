@@ -236,6 +236,28 @@ def stand_in_top_k_batched(content: Column, k: int = TOP_K) -> Column:
     )(content)
 
 
+def event_locations(events: DataFrame) -> DataFrame:
+    """Distinct object locations named by storage events."""
+    return (
+        with_object_urls(normalize_cloudevents(events))
+        .select(object_location().alias("location"))
+        .filter(F.col("location").isNotNull())
+        .distinct()
+    )
+
+
+def referenced_objects(
+    events: DataFrame, objects: DataFrame, *, location_rows: int | None = None
+) -> DataFrame:
+    """Objects named by ``events``: a semi-join on location with the events' distinct
+    locations as the (size-checked) lookup side, so object bytes are filtered where they are
+    read. Locations are unique in the object table, so the join is never salted."""
+    locations = event_locations(events)
+    return lookup_join(
+        objects, locations, ["location"], "left_semi", lookup_rows=location_rows, salt_buckets=1
+    )
+
+
 def object_predictions(objects: DataFrame, k: int = TOP_K) -> DataFrame:
     """``location, size_bytes, top`` of each stored object with stand-in scores.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators import classify, cloudevents
-from evenkeel.operators.joins import checked_rows, lookup_join
+from evenkeel.operators.joins import BROADCAST_MAX_ROWS, checked_rows, lookup_join
 from evenkeel.plans.workspace import run_folder
 from evenkeel.sinks.messages import write_table
 from evenkeel.sources.tables import read_table
@@ -43,12 +43,17 @@ def predictions(
     :func:`classify.event_predictions`). Labels are validated before anything is scored."""
     label_table = labels(spark, tables) if label_table is None else label_table
     label_rows = checked_rows(label_table)
+    events = read_table(spark, tables, "cloud_events") if events is None else events
     objects = read_table(spark, tables, "stored_objects")
     object_rows = checked_rows(objects)
+    # Score only the objects some event names when their locations can be broadcast; else
+    # score every object where it lies rather than shuffle the bytes for a semi-join.
+    location_rows = checked_rows(classify.event_locations(events))
+    if location_rows <= BROADCAST_MAX_ROWS:
+        objects = classify.referenced_objects(events, objects, location_rows=location_rows)
     labelled = classify.label_object_predictions(
         classify.object_predictions(objects, k), label_table, label_rows=label_rows
     )
-    events = read_table(spark, tables, "cloud_events") if events is None else events
     return classify.event_predictions(
         events, labelled, threshold=threshold, object_rows=object_rows,
         broadcast_max_rows=OBJECT_BROADCAST_MAX_ROWS,

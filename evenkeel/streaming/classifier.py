@@ -16,27 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.operators import classify
-from evenkeel.operators.cloudevents import normalize_cloudevents, object_location, with_object_urls
-from evenkeel.operators.joins import checked_rows, lookup_join
+from evenkeel.operators.joins import checked_rows
 from evenkeel.sinks.messages import write_table
 from evenkeel.streaming.batches import batch_folder, start_batches
 
 TRIGGER = {"processingTime": "10 seconds"}
 
 
-def referenced_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
-    """Objects named by ``events``: a semi-join on location with the events' distinct
-    locations as the (size-checked) lookup side."""
-    locations = (
-        with_object_urls(normalize_cloudevents(events))
-        .select(object_location().alias("location"))
-        .filter(F.col("location").isNotNull())
-        .distinct()
-    )
-    # locations are unique in the object table, so no key is hot on this side: never salted
-    return lookup_join(objects, locations, ["location"], "left_semi", salt_buckets=1)
-
-
 def run_caption_stream(
     spark: SparkSession,
     events: DataFrame,
@@ -63,7 +49,7 @@ def run_caption_stream(
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            wanted = referenced_objects(batch, objects)
+            wanted = classify.referenced_objects(batch, objects)
             labelled = classify.label_object_predictions(
                 classify.object_predictions(wanted), labels, label_rows=label_rows
             )
