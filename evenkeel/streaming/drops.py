@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from evenkeel.operators import fuel
 from evenkeel.sinks.messages import write_table
