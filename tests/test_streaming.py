@@ -93,3 +93,33 @@ def test_sensor_stream_restart_equals_batch_handler(spark, tmp_path, small_table
     assert per_batch <= 100
     alarms = spark.read.text(os.path.join(out, "alarms")).count()
     assert alarms == expected.filter("alarm").count()
+
+
+def test_replayed_micro_batch_overwrites_its_output(spark, tmp_path, small_tables):
+    from evenkeel.sources.tables import read_table
+
+    messages = read_table(spark, small_tables, "fleet_messages")
+    weather = read_table(spark, small_tables, "weather_cells")
+    drivers = read_table(spark, small_tables, "car_drivers")
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    write_hub_capture(messages, landing, per_partition=None)
+
+    def run():
+        return run_to_end(fleet.run_fleet_sensor_stream(
+            read_hub_capture_stream(spark, landing), weather, drivers, out, ckpt, trigger=ONCE))
+
+    run()
+    first = sorted(spark.read.parquet(os.path.join(out, "handled")).collect())
+    # forget that the last micro-batch committed, as after a crash between its writes and its
+    # commit: the restart runs it again with the same input
+    commits = os.path.join(ckpt, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    replay = run()
+    assert sum(p["numInputRows"] for p in replay.recentProgress) == messages.count()  # it ran again
+    again = sorted(spark.read.parquet(os.path.join(out, "handled")).collect())
+    assert again == first and len(first) == messages.count()
+    alarms = spark.read.text(os.path.join(out, "alarms")).count()
+    assert alarms == sum(1 for r in first if r["alarm"])
