@@ -19,11 +19,13 @@ def late_arrivals(
     """Messages enqueued more than ``delay_seconds`` before an earlier arrival in their partition.
 
     ``ahead`` is the latest ``enqueuedTime`` among messages of the same hub and partition with a
-    smaller sequence number. A hub partition can hold a large share of all messages, so the
-    running maximum is not one window over the partition: sequence numbers are cut into blocks,
-    each block's maximum is taken (a small table, one row per block), the maximum of all earlier
-    blocks is a window over that small table, and only the part inside a block is a window over
-    messages, bounded by the block size.
+    smaller sequence number, so it depends on the sequence number only: copies sharing one are
+    collapsed first (map-side), and ``ahead`` is computed per distinct sequence number. A hub
+    partition can hold a large share of all messages, so the running maximum is not one window
+    over the partition: sequence numbers are cut into blocks, each block's maximum is taken (a
+    small table, one row per block), the maximum of all earlier blocks is a window over that
+    small table, and only the part inside a block is a window, bounded by the block size.
+    The result is joined back to every message, copies included.
     """
     frames = [
         df.select(
@@ -34,25 +36,32 @@ def late_arrivals(
     messages = frames[0]
     for f in frames[1:]:
         messages = messages.unionByName(f)
-    messages = messages.withColumn("_block", F.floor(F.col("sequence_number") / F.lit(block)))
 
+    position = ["hub", "partition", "sequence_number"]
+    per_seq = (
+        messages.groupBy(*position)
+        .agg(F.max("enqueuedTime").alias("_seq_max"))
+        .withColumn("_block", F.floor(F.col("sequence_number") / F.lit(block)))
+    )
     keys = ["hub", "partition", "_block"]
     earlier_blocks = Window.partitionBy("hub", "partition").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     block_max = (
-        messages.groupBy(*keys)
-        .agg(F.max("enqueuedTime").alias("_block_max"))
+        per_seq.groupBy(*keys)
+        .agg(F.max("_seq_max").alias("_block_max"))
         .select(*keys, F.max("_block_max").over(earlier_blocks).alias("_before_block"))
     )
-
     earlier_in_block = Window.partitionBy(*keys).orderBy("sequence_number").rangeBetween(
         Window.unboundedPreceding, -1
     )
-    within = messages.withColumn("_in_block", F.max("enqueuedTime").over(earlier_in_block))
-    joined = lookup_join(within, block_max, keys, "inner")
-    ahead = F.greatest(F.col("_in_block"), F.col("_before_block"))
-    lag = (F.unix_micros(ahead) - F.unix_micros(F.col("enqueuedTime"))) / F.lit(1_000_000.0)
+    within = per_seq.withColumn("_in_block", F.max("_seq_max").over(earlier_in_block))
+    ahead = lookup_join(within, block_max, keys, "inner").select(
+        *position, F.greatest(F.col("_in_block"), F.col("_before_block")).alias("_ahead")
+    ).filter(F.col("_ahead").isNotNull())
+    joined = lookup_join(messages, ahead, position, "inner",
+                         salt_on=["message_id", "enqueuedTime"])
+    lag = (F.unix_micros("_ahead") - F.unix_micros(F.col("enqueuedTime"))) / F.lit(1_000_000.0)
     return (
         joined.withColumn("lag_seconds", lag)
         .filter(F.col("lag_seconds") > F.lit(float(delay_seconds)))
