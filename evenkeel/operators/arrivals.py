@@ -72,30 +72,40 @@ def late_arrivals(
 def arrival_positions(messages: DataFrame, block: int = BLOCK) -> DataFrame:
     """Add ``position``: the 0-based arrival order of each message within its hub partition.
 
-    Messages are ordered by sequence number (copies sharing one by message id and time). As in
-    :func:`late_arrivals`, the count of all earlier blocks comes from a small per-block table,
-    and only the order inside a block is a window over messages.
+    Messages are ordered by sequence number (then time and message id). Exact copies are
+    collapsed into one row with a count first (map-side), so a message copied many times is
+    one row in the windows below; the copies are regenerated, with consecutive positions, at
+    the end. As in :func:`late_arrivals`, the count of all earlier blocks comes from a small
+    per-block table, and only the order inside a block is a window.
     """
-    keyed = messages.withColumn("_block", F.floor(F.col("sequence_number") / F.lit(block)))
+    columns = messages.columns
+    distinct = messages.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+        "_block", F.floor(F.col("sequence_number") / F.lit(block))
+    )
     earlier_blocks = Window.partitionBy("partition").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = (
-        keyed.groupBy("partition", "_block")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        distinct.groupBy("partition", "_block")
+        .agg(F.sum("_copies").alias("_n"))
         .select(
             "partition", "_block",
             F.coalesce(F.sum("_n").over(earlier_blocks), F.lit(0)).alias("_offset"),
         )
     )
-    in_block = Window.partitionBy("partition", "_block").orderBy(
+    earlier_in_block = Window.partitionBy("partition", "_block").orderBy(
         "sequence_number", "enqueuedTime", "message_id"
+    ).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = distinct.withColumn(
+        "_before", F.coalesce(F.sum("_copies").over(earlier_in_block), F.lit(0))
     )
-    ranked = keyed.withColumn("_rank", F.row_number().over(in_block) - 1)
-    return (
-        lookup_join(ranked, offsets, ["partition", "_block"], "inner")
-        .withColumn("position", (F.col("_offset") + F.col("_rank")).cast("bigint"))
-        .drop("_block", "_offset", "_rank")
+    located = lookup_join(ranked, offsets, ["partition", "_block"], "inner")
+    return located.select(
+        *columns,
+        F.posexplode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy", "_z"),
+        "_offset", "_before",
+    ).select(
+        *columns, (F.col("_offset") + F.col("_before") + F.col("_copy")).cast("bigint").alias("position")
     )
 
 

@@ -121,6 +121,9 @@ def test_late_arrivals_and_positions_against_brute_force(spark):
             expected.append((mid, round((max(earlier) - t).total_seconds(), 3)))
     assert got == sorted(expected)
     positions = arrival_positions(df, block=4).collect()
+    assert len(positions) == len(rows)  # copies are kept
     for p in (0, 1):
         mine = sorted(r["position"] for r in positions if r["partition"] == p)
         assert mine == list(range(len(mine)))
+        by_seq = sorted((r["sequence_number"], r["position"]) for r in positions if r["partition"] == p)
+        assert [s for s, _ in by_seq] == sorted(s for s, _ in by_seq)  # arrival order follows sequence
