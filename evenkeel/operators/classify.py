@@ -183,18 +183,22 @@ def top_k(scores: Column, k: int = TOP_K) -> Column:
     )
 
 
+_CLASS_IDS = np.arange(CLASSES)
+
+
+def _stand_in_vector(content: bytes) -> np.ndarray:
+    """The stand-in scores of one object (non-empty content) with NumPy."""
+    b = np.frombuffer(content, dtype=np.uint8)
+    n = len(b)
+    return (b[(_CLASS_IDS + 17) % n].astype(np.int64) * int(b[16 % n]) / 65025.0).astype(
+        np.float32
+    )
+
+
 def _byte_scores(contents: pd.Series) -> pd.Series:
-    classes = np.arange(CLASSES)
-    out = []
-    for content in contents:
-        if content is None or len(content) == 0:
-            out.append(None)
-            continue
-        b = np.frombuffer(content, dtype=np.uint8)
-        n = len(b)
-        m = int(b[16 % n])
-        out.append((b[(classes + 17) % n].astype(np.int64) * m / 65025.0).astype(np.float32))
-    return pd.Series(out)
+    return pd.Series(
+        [None if c is None or len(c) == 0 else _stand_in_vector(c) for c in contents]
+    )
 
 
 def stand_in_scores_batched(content: Column) -> Column:
@@ -204,21 +208,15 @@ def stand_in_scores_batched(content: Column) -> Column:
 
 
 def _byte_top_k(k: int):
-    classes = np.arange(CLASSES)
-
     def top(contents: pd.Series) -> pd.Series:
         out = []
         for content in contents:
             if content is None or len(content) == 0:
                 out.append(None)
                 continue
-            b = np.frombuffer(content, dtype=np.uint8)
-            n = len(b)
-            scores = (b[(classes + 17) % n].astype(np.int64) * int(b[16 % n]) / 65025.0).astype(
-                np.float32
-            )
+            scores = _stand_in_vector(content)
             # best first: score descending, then class id descending
-            order = np.lexsort((classes, scores))[::-1][:k]
+            order = np.lexsort((_CLASS_IDS, scores))[::-1][:k]
             out.append([
                 {"rank": r + 1, "class_id": int(c), "score": float(scores[c])}
                 for r, c in enumerate(order)
@@ -284,15 +282,11 @@ _MODEL_CACHE: dict[tuple[str, str], Callable[[bytes], np.ndarray]] = {}
 
 def byte_model() -> Callable[[bytes], np.ndarray]:
     """Model loader of the stand-in scores, with NumPy: same values as :func:`stand_in_scores`."""
-    classes = np.arange(CLASSES)
 
     def score(content: bytes) -> np.ndarray:
-        b = np.frombuffer(content, dtype=np.uint8)
-        n = len(b)
-        if n == 0:
+        if len(content) == 0:
             raise ValueError("empty content")
-        m = int(b[16 % n])
-        return (b[(classes + 17) % n].astype(np.int64) * m / 65025.0).astype(np.float32)
+        return _stand_in_vector(content)
 
     return score
 
