@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import lookup_join
+from evenkeel.operators.joins import lookup_join, materialize
 
 #: Messages per block of sequence numbers; the running maximum is computed block by block.
 BLOCK = 1 << 16
@@ -56,10 +56,13 @@ def late_arrivals(
         Window.unboundedPreceding, -1
     )
     within = per_seq.withColumn("_in_block", F.max("_seq_max").over(earlier_in_block))
-    ahead = lookup_join(within, block_max, keys, "inner").select(
-        *position, F.greatest(F.col("_in_block"), F.col("_before_block")).alias("_ahead")
-    ).filter(F.col("_ahead").isNotNull())
-    joined = lookup_join(messages, ahead, position, "inner",
+    # computed once and written to the shared folder: its size decides the join below
+    ahead = materialize(
+        lookup_join(within, block_max, keys, "inner").select(
+            *position, F.greatest(F.col("_in_block"), F.col("_before_block")).alias("_ahead")
+        ).filter(F.col("_ahead").isNotNull())
+    )
+    joined = lookup_join(messages, ahead, position, "inner", lookup_rows=ahead.count(),
                          salt_on=["message_id", "enqueuedTime"])
     lag = (F.unix_micros("_ahead") - F.unix_micros(F.col("enqueuedTime"))) / F.lit(1_000_000.0)
     return (
