@@ -129,15 +129,16 @@ def compose_labels(
     written then. Otherwise the table is written once - to ``path`` when given, else to the
     shared checkpoint folder - and read back, so every later use reads the same rows.
     """
-    composed = class_map.join(label_map, "uid", "left").select("class_id", "uid", "label")
-    missing = (
-        composed.filter(F.col("label").isNull()).select("uid").distinct().orderBy("uid").limit(20)
+    # computed once into the shared folder; the check and the final copy read that table
+    composed = materialize(
+        class_map.join(label_map, "uid", "left").select("class_id", "uid", "label")
     )
-    uids = [r["uid"] for r in missing.collect()]
+    missing = composed.filter(F.col("label").isNull()).select("uid").limit(20)
+    uids = sorted({r["uid"] for r in missing.collect()}, key=str)
     if uids:
         raise LabelError(f"class uids without a label: {uids}")
     if path is None:
-        return materialize(composed)
+        return composed
     composed.write.mode("overwrite").parquet(path)
     return composed.sparkSession.read.parquet(path)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators import classify, cloudevents
-from evenkeel.operators.joins import BROADCAST_MAX_ROWS, checked_rows, lookup_join
+from evenkeel.operators.joins import BROADCAST_MAX_ROWS, checked_rows, lookup_join, materialize
 from evenkeel.plans.workspace import run_folder
 from evenkeel.sinks.messages import write_table
 from evenkeel.sources.tables import read_table
@@ -48,9 +48,13 @@ def predictions(
     object_rows = checked_rows(objects)
     # Score only the objects some event names when their locations can be broadcast; else
     # score every object where it lies rather than shuffle the bytes for a semi-join.
-    location_rows = checked_rows(classify.event_locations(events))
+    locations = materialize(classify.event_locations(events))
+    location_rows = checked_rows(locations)
     if location_rows <= BROADCAST_MAX_ROWS:
-        objects = classify.referenced_objects(events, objects, location_rows=location_rows)
+        objects = lookup_join(
+            objects, locations, ["location"], "left_semi", lookup_rows=location_rows,
+            salt_buckets=1,
+        )
     labelled = classify.label_object_predictions(
         classify.object_predictions(objects, k), label_table, label_rows=label_rows
     )
