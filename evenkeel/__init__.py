@@ -4,12 +4,17 @@ Three event jobs, written as DataFrame functions that run the same way in batch
 allows, in Structured Streaming:
 
 * fleet telemetry: strict decoding of car readings, low tire pressure alarms, weather and driver
-  enrichment, and windowed fuel efficiency comparisons (``operators.telemetry``,
-  ``operators.fuel``);
+  enrichment (from tables, or from a caller's service), arrival-order checks on the hubs, and
+  windowed fuel efficiency comparisons (``operators.telemetry``, ``operators.lookup``,
+  ``operators.arrivals``, ``operators.fuel``);
 * object-store notifications: envelope decoding, subscription handshakes and object records
   (``operators.notifications``);
-* storage CloudEvents: URL resolution, object fetch, scoring, labelling and captions
-  (``operators.cloudevents``, ``operators.classify``).
+* storage CloudEvents: URL resolution, object fetch (from the object table or a caller's
+  fetcher), scoring, labelling and captions (``operators.cloudevents``, ``operators.fetch``,
+  ``operators.classify``).
+
+Lookups go through ``operators.joins.lookup_join``: broadcast only under a checked row bound,
+otherwise a salted or plain shuffle join.
 
 ``plans`` wires the operators into whole jobs over a folder of tables, ``streaming`` runs them
 continuously, ``sources`` and ``sinks`` hold the readers and writers.
