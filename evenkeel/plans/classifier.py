@@ -65,14 +65,17 @@ def predictions(
 
 
 def normalize_cloudevents(spark: SparkSession, tables: str) -> DataFrame:
+    """Storage CloudEvents of both deliveries in one shape."""
     return cloudevents.normalize_cloudevents(read_table(spark, tables, "cloud_events"))
 
 
 def cloud_event_resends(spark: SparkSession, tables: str) -> DataFrame:
+    """Storage events delivered more than once with the same body."""
     return cloudevents.cloud_event_resends(read_table(spark, tables, "cloud_events"))
 
 
 def resolve_object_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """The object URL of each creation event."""
     return cloudevents.resolve_object_urls(normalize_cloudevents(spark, tables))
 
 
@@ -84,14 +87,17 @@ def fetch_objects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_label_map(spark: SparkSession, tables: str) -> DataFrame:
+    """The label map parsed into one label per uid."""
     return classify.read_label_map(read_table(spark, tables, "label_lines"))
 
 
 def read_class_map(spark: SparkSession, tables: str) -> DataFrame:
+    """The class map parsed into one uid per class id."""
     return classify.read_class_map(read_table(spark, tables, "class_map_lines"))
 
 
 def compose_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Class id to uid to label, validated before any scoring."""
     return labels(spark, tables)
 
 
@@ -110,22 +116,27 @@ def classify_objects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_k_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """The five best classes of each fetched object, best first."""
     return classify.top_k_predictions(predictions(spark, tables))
 
 
 def label_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Top-k classes with labels; events with an unlabelled class fail."""
     return classify.label_predictions(predictions(spark, tables))
 
 
 def confident_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled top-k rows scoring above the threshold."""
     return classify.confident_predictions(predictions(spark, tables))
 
 
 def best_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """The best confident prediction of each event."""
     return classify.best_prediction(predictions(spark, tables))
 
 
 def caption_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    """A caption for each best prediction."""
     return classify.caption_predictions(best_prediction(spark, tables))
 
 
@@ -168,11 +179,13 @@ def run_classifier(
 
 
 def caption_storage_events(spark: SparkSession, tables: str) -> DataFrame:
+    """One outcome per storage event, writing labels, outcomes and captions."""
     outputs = ClassifierOutputs.under(run_folder(spark, "caption_storage_events"))
     return run_classifier(spark, read_table(spark, tables, "cloud_events"), tables, outputs)
 
 
 def event_outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Events per outcome and status."""
     return classify.outcome_counts(
         classify.event_outcomes(predictions(spark, tables))
     )

@@ -32,48 +32,58 @@ def _enriched_readings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def decode_telemetry(spark: SparkSession, tables: str) -> DataFrame:
+    """Every fleet hub message strictly decoded, or kept with its rejection reason."""
     return _decoded(spark, tables)
 
 
 def low_pressure_alarms(spark: SparkSession, tables: str) -> DataFrame:
+    """One alarm per accepted reading with pressure under 2.0 bar."""
     return telemetry.low_pressure_alarms(_decoded(spark, tables))
 
 
 def alarm_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Low pressure alarms as keyless ``{"ID","Type"}`` JSON messages."""
     return telemetry.alarm_messages(low_pressure_alarms(spark, tables))
 
 
 def enrich_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted readings with the weather of their exact position."""
     return telemetry.enrich_weather(_decoded(spark, tables), read_table(spark, tables, "weather_cells"))
 
 
 def weather_lookup_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted readings whose position has no weather."""
     return telemetry.weather_lookup_rejects(
         _decoded(spark, tables), read_table(spark, tables, "weather_cells")
     )
 
 
 def enrich_driver(spark: SparkSession, tables: str) -> DataFrame:
+    """Weather-enriched readings with their car's driver."""
     return telemetry.enrich_driver(
         enrich_weather(spark, tables), read_table(spark, tables, "car_drivers")
     )
 
 
 def enriched_reading_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Enriched readings as JSON messages for the enriched hub."""
     return telemetry.enriched_reading_messages(enrich_driver(spark, tables))
 
 
 def alarms_with_driver(spark: SparkSession, tables: str) -> DataFrame:
+    """Alarms with their pressure and the car's driver."""
     return telemetry.alarms_with_driver(
         low_pressure_alarms(spark, tables), read_table(spark, tables, "car_drivers")
     )
 
 
 def car_alarm_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted readings and alarms per car id text."""
     return telemetry.car_alarm_counts(_decoded(spark, tables))
 
 
 def cars_without_driver(spark: SparkSession, tables: str) -> DataFrame:
+    """Car ids with accepted readings but no driver."""
     return telemetry.cars_without_driver(
         _decoded(spark, tables), read_table(spark, tables, "car_drivers")
     )
@@ -93,6 +103,7 @@ def enrich_via_lookup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages enqueued over a minute behind an earlier arrival in their partition."""
     return _late_arrivals(
         {
             "fleet": read_table(spark, tables, "fleet_messages", spread_rows=False),
@@ -102,6 +113,7 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def hub_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages of either hub delivered more than once."""
     return _hub_redeliveries(
         {
             "fleet": read_table(spark, tables, "fleet_messages", spread_rows=False),
@@ -121,6 +133,7 @@ def driver_alarm_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def weather_alarm_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Alarm share of enriched readings per hour and weather condition."""
     return telemetry.weather_alarm_rates(enrich_weather(spark, tables))
 
 
@@ -128,34 +141,42 @@ def weather_alarm_rates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def parse_enriched(spark: SparkSession, tables: str) -> DataFrame:
+    """Enriched hub messages parsed leniently, timed to the second."""
     return _enriched_readings(spark, tables)
 
 
 def fuel_stats_by_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Fuel efficiency mean and deviation per 10-second window and weather."""
     return fuel.fuel_stats_by_weather(_enriched_readings(spark, tables))
 
 
 def fuel_above_mean(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings above the mean of their own window and weather."""
     return fuel.fuel_above_mean(_enriched_readings(spark, tables))
 
 
 def fuel_above_mean_all_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Each reading against the mean of every window of its weather."""
     return fuel.fuel_above_mean_all_windows(_enriched_readings(spark, tables))
 
 
 def fuel_below_mean_alarms(spark: SparkSession, tables: str) -> DataFrame:
+    """Low fuel efficiency alarms: readings below their group's mean."""
     return fuel.fuel_below_mean_alarms(_enriched_readings(spark, tables))
 
 
 def fuel_comparison_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Readings above, below and equal to the mean, per window and weather."""
     return fuel.fuel_comparison_counts(_enriched_readings(spark, tables))
 
 
 def fuel_quantiles_by_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median and 90th percentile of efficiency per weather."""
     return fuel.fuel_quantiles_by_weather(_enriched_readings(spark, tables))
 
 
 def hourly_active_cars(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct cars per hour and weather condition."""
     return fuel.hourly_active_cars(_enriched_readings(spark, tables))
 
 

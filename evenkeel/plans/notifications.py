@@ -19,30 +19,37 @@ def _envelopes(spark: SparkSession, tables: str, keep_body: bool = False) -> Dat
 
 
 def decode_sns(spark: SparkSession, tables: str) -> DataFrame:
+    """Envelope fields of every posted notification, or ``invalid_envelope``."""
     return _envelopes(spark, tables)
 
 
 def pending_subscriptions(spark: SparkSession, tables: str) -> DataFrame:
+    """Subscription handshakes with their confirmation URL (never requested)."""
     return N.pending_subscriptions(_envelopes(spark, tables))
 
 
 def s3_object_events(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per object record; failed posts kept as rows with a reason."""
     return N.s3_object_events(_envelopes(spark, tables))
 
 
 def s3_first_record(spark: SparkSession, tables: str) -> DataFrame:
+    """Bucket, key and size of each notification's first record."""
     return N.s3_first_record(s3_object_events(spark, tables))
 
 
 def s3_notification_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts the handler cannot process, with reason and body."""
     return N.s3_notification_rejects(N.notification_outcomes(_envelopes(spark, tables, True)))
 
 
 def bucket_object_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Records, bytes and distinct keys per bucket and event name."""
     return N.bucket_object_totals(s3_object_events(spark, tables))
 
 
 def notification_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
+    """Posts delivered again with an identical body."""
     return N.notification_redeliveries(read_table(spark, tables, "sns_posts"))
 
 
