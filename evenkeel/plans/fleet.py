@@ -48,7 +48,9 @@ def alarm_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def enrich_weather(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted readings with the weather of their exact position."""
-    return telemetry.enrich_weather(_decoded(spark, tables), read_table(spark, tables, "weather_cells"))
+    return telemetry.enrich_weather(
+        _decoded(spark, tables), read_table(spark, tables, "weather_cells")
+    )
 
 
 def weather_lookup_rejects(spark: SparkSession, tables: str) -> DataFrame:

@@ -68,7 +68,9 @@ class NotificationOutputs:
         return cls(*(os.path.join(folder, n) for n in names))
 
 
-def handle_notifications(posts: DataFrame, outputs: NotificationOutputs, mode: str = "overwrite") -> None:
+def handle_notifications(
+    posts: DataFrame, outputs: NotificationOutputs, mode: str = "overwrite"
+) -> None:
     """Decode posts once and write the per-post outcomes and the three side tables.
 
     Handshake URLs are recorded, never requested. The decoded posts are cached for the four
@@ -79,9 +81,8 @@ def handle_notifications(posts: DataFrame, outputs: NotificationOutputs, mode: s
         outcomes = N.notification_outcomes(envelopes)
         write_table(outcomes.drop("body"), outputs.outcomes, mode=mode)
         write_table(N.pending_subscriptions(envelopes), outputs.subscriptions, mode=mode)
-        write_table(
-            N.s3_object_events(envelopes).filter(F.col("error").isNull()), outputs.records, mode=mode
-        )
+        records = N.s3_object_events(envelopes).filter(F.col("error").isNull())
+        write_table(records, outputs.records, mode=mode)
         write_table(N.s3_notification_rejects(outcomes), outputs.rejects, mode=mode)
     finally:
         envelopes.unpersist()
