@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.llm import chat, mixing
+from evenkeel.llm import chat, language, mixing
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -38,3 +38,20 @@ def chat_digests(messages: DataFrame) -> DataFrame:
         "valid",
         "first_bad_turn",
     )
+
+
+def _fold(folds: int) -> Column:
+    """The document's fold, from a checksum of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict the language of every document; a third of them (fold 1 of 3) is held out."""
+    documents = _table(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = _fold(3) == 1
+    model = language.train(documents.where(~held_out))
+    guess = language.predict(documents, model, F.col("text"))
+    return documents.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).select(
+        "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score",
+        "guess.ambiguous",
+    )
