@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.llm import chat, language, mixing
+from evenkeel.llm import byte_bpe, chat, language, mixing
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -55,3 +55,21 @@ def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score",
         "guess.ambiguous",
     )
+
+
+def encode_byte_bpe(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode every document to byte-level BPE ids and decode them again, as digests.
+
+    ``tokenizers`` is the folder of vocabulary files on every machine; the environment variable
+    TOKENIZER_DIR when not given."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = _table(spark, tables, "documents").select(
+        "doc_id", byte_bpe.encode(F.col("text"), path)["ids"].alias("ids")
+    )
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
