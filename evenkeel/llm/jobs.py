@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.llm import byte_bpe, chat, language, mixing
+from evenkeel.llm import byte_bpe, chat, language, mixing, token_counts
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -73,3 +73,16 @@ def encode_byte_bpe(spark: SparkSession, tables: str, tokenizers: str | None = N
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
+
+
+def count_tokens(
+    spark: SparkSession, tables: str, tokenizers: str | None = None, limit: int = 4096
+) -> DataFrame:
+    """Tokens of every document by a sentencepiece model, and whether they exceed ``limit``."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = _table(spark, tables, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts.token_count(F.col("text"), path).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
