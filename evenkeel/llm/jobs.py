@@ -7,7 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.llm import byte_bpe, chat, language, mixing, token_counts
+from evenkeel.llm import (
+    byte_bpe,
+    chat,
+    inner_product,
+    language,
+    mixing,
+    token_counts,
+    vp_trees,
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -86,3 +94,15 @@ def count_tokens(
         token_counts.token_count(F.col("text"), path).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    embeddings = _table(spark, tables, "embeddings")
+    return vp_trees.nearest_neighbours(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def highest_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The twenty embeddings of highest inner product for every twentieth one, in integers."""
+    embeddings = _table(spark, tables, "embeddings")
+    return inner_product.top_inner_products(embeddings, F.col("vec_id") % 20 == 0)
