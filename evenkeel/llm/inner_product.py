@@ -57,7 +57,13 @@ def search_shard(k: int) -> tiles.Search:
             part = slice(start, start + STEP)
             bound = asked[live, :head] @ turned[part, :head].T
             bound += asked_rest[live, None] * rest[None, part] + slack[live, None]
-            row, column = np.nonzero(bound >= least[live, None])
+            needed = least[live]
+            fresh = np.isneginf(needed)
+            if fresh.any() and bound.shape[1] > k:
+                # No k-th score yet: of the k + 1 best here, k are not the query itself.
+                about = queries[live[fresh]] @ items[part].T
+                needed[fresh] = np.partition(about, -k - 1, axis=1)[:, -k - 1] - slack[live[fresh]]
+            row, column = np.nonzero(bound >= needed[:, None])
             at, item = live[row], column + start
             other = ids[item] != query_ids[at]
             at, item = at[other], item[other]

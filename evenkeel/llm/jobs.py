@@ -12,6 +12,7 @@ from evenkeel.llm import (
     chat,
     inner_product,
     language,
+    lattice,
     mixing,
     token_counts,
     vp_trees,
@@ -106,3 +107,11 @@ def highest_products(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty embeddings of highest inner product for every twentieth one, in integers."""
     embeddings = _table(spark, tables, "embeddings")
     return inner_product.top_inner_products(embeddings, F.col("vec_id") % 20 == 0)
+
+
+def score_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Score every document by a model of the other folds; a seventh of them (fold 2 of 7) is
+    held out of training."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    documents = _table(spark, tables, "documents")
+    return lattice.score_texts(documents, _fold(7) == 2, path)
