@@ -11,6 +11,7 @@ from evenkeel.llm import (
     byte_bpe,
     chat,
     inner_product,
+    jaccard,
     language,
     lattice,
     mixing,
@@ -115,3 +116,8 @@ def score_documents(spark: SparkSession, tables: str, tokenizers: str | None = N
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = _table(spark, tables, "documents")
     return lattice.score_texts(documents, _fold(7) == 2, path)
+
+
+def group_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return jaccard.similar_groups(_table(spark, tables, "documents"))
