@@ -15,6 +15,7 @@ from evenkeel.llm import (
     language,
     lattice,
     mixing,
+    repeats,
     token_counts,
     vp_trees,
 )
@@ -121,3 +122,10 @@ def score_documents(spark: SparkSession, tables: str, tokenizers: str | None = N
 def group_similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return jaccard.similar_groups(_table(spark, tables, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without passages that an earlier document holds."""
+    return repeats.remove_repeats(_table(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
