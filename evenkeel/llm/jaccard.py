@@ -72,15 +72,15 @@ def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
     return out
 
 
-def _bands(most: int) -> np.ndarray:
+def _bands(most: int, percent: int) -> np.ndarray:
     """First size of every band. Sizes of two similar sets are at most one band apart."""
     firsts = [1]
     while firsts[-1] <= most:
-        firsts.append(firsts[-1] * 100 // PERCENT + 1)
-    return np.array([*firsts, firsts[-1] * 100 // PERCENT + 1])
+        firsts.append(firsts[-1] * 100 // percent + 1)
+    return np.array([*firsts, firsts[-1] * 100 // percent + 1])
 
 
-def part_keys(shingles: np.ndarray) -> np.ndarray:
+def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of a set such that two similar sets have one in common.
 
     For its own band and the next one, the set is dealt into parts by hash range and every part
@@ -88,13 +88,13 @@ def part_keys(shingles: np.ndarray) -> np.ndarray:
     be, the smallest shingles are keys as well: similar sets have one of these in common.
     """
     size = len(shingles)
-    firsts = _bands(size)
+    firsts = _bands(size, percent)
     band = int(np.searchsorted(firsts, size, side="right")) - 1
     sums = np.append(np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5BD1E995))))
     out = []
     for level in (band, band + 1):
         largest = int(firsts[level + 1]) - 1
-        differ = (100 - PERCENT) * 2 * largest // (100 + PERCENT)
+        differ = (100 - percent) * 2 * largest // (100 + percent)
         parts = differ + SHARED_PARTS
         borders = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
         cuts = np.concatenate(([0], np.searchsorted(shingles, borders), [size]))
@@ -102,7 +102,7 @@ def part_keys(shingles: np.ndarray) -> np.ndarray:
         salt = (np.uint64(level << 32) + filled.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         out.append(mix((sums[cuts[filled + 1]] - sums[cuts[filled]]) + salt))
         if parts - len(filled) >= SHARED_PARTS:
-            prefix = size - -(-PERCENT * size // 100) + 1
+            prefix = size - -(-percent * size // 100) + 1
             out.append(mix(shingles[:prefix] + np.uint64(level)))
     return np.concatenate(out)
 
@@ -122,10 +122,10 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
         yield ids, texts
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Size and a fingerprint of every set."""
     for ids, texts in _groups(batches):
-        sets = shingle_sets(texts)
+        sets = shingle_sets(texts, words)
         # Two sums over differently mixed shingles: 128 bits that do not depend on order.
         marks = [
             mix(s).sum(dtype=np.uint64).tobytes() + mix(~s).sum(dtype=np.uint64).tobytes()
@@ -138,7 +138,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         })
 
 
-def _candidates(texts: DataFrame, shingles: int) -> DataFrame:
+def _candidates(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` between documents that share a key, each to the smallest one."""
     buckets = max(2 * texts.sparkSession.sparkContext.defaultParallelism, shingles // TASK_KEYS)
     schema = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary())])
@@ -166,9 +166,9 @@ def _candidates(texts: DataFrame, shingles: int) -> DataFrame:
 
         count = 0
         for ids, texts in _groups(batches):
-            for doc_id, shingles in zip(ids, shingle_sets(texts)):
+            for doc_id, shingles in zip(ids, shingle_sets(texts, words)):
                 if len(shingles):
-                    keys = part_keys(shingles)
+                    keys = part_keys(shingles, percent)
                     held.append((keys, np.full(len(keys), doc_id, np.int64)))
                     count += len(keys)
             if count >= TASK_KEYS // 2:
@@ -203,7 +203,9 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[first], ids[first], pairs[0].copy(), pairs[1].copy()
 
 
-def link_sets(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def link_sets(
+    ids: list[int], sets: list[np.ndarray], percent: int = PERCENT
+) -> list[tuple[int, int]]:
     """Links that connect all similar sets: no link between sets that others already connect."""
     order = sorted(range(len(ids)), key=lambda i: (len(sets[i]), ids[i]))
     sizes = np.array([len(sets[i]) for i in order])
@@ -217,7 +219,7 @@ def link_sets(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
     group = np.arange(len(order))
     links = []
     for row in range(len(order) - 1):
-        stop = int(np.searchsorted(sizes, sizes[row] * 100 // PERCENT, side="right"))
+        stop = int(np.searchsorted(sizes, sizes[row] * 100 // percent, side="right"))
         others = row + 1 + np.flatnonzero(group[row + 1 : stop] != group[row])
         if not len(others):
             continue
@@ -226,18 +228,20 @@ def link_sets(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
         beyond = np.bitwise_count(maps[others] & ~maps[row]).sum(axis=1, dtype=np.int64)
         most = np.minimum(sizes[row] - missing, sizes[others] - beyond)
         both = sizes[row] + sizes[others]
-        for other in others[(100 + PERCENT) * most >= PERCENT * both].tolist():
+        for other in others[(100 + percent) * most >= percent * both].tolist():
             if group[other] == group[row]:
                 continue
             left, right = sets[order[row]], sets[order[other]]
             shared = len(np.intersect1d(left, right, assume_unique=True))
-            if 100 * shared >= PERCENT * (len(left) + len(right) - shared):
+            if 100 * shared >= percent * (len(left) + len(right) - shared):
                 links.append((ids[order[row]], ids[order[other]]))
                 group[group == group[other]] = group[row]
     return links
 
 
-def _links(texts: DataFrame, firsts: DataFrame, candidates: DataFrame) -> DataFrame:
+def _links(
+    texts: DataFrame, firsts: DataFrame, candidates: DataFrame, words: int, percent: int
+) -> DataFrame:
     """Compare the documents of every candidate group, in tiles of bounded size. Of documents
     with equal sets only the first is compared."""
     near = materialize(
@@ -271,13 +275,13 @@ def _links(texts: DataFrame, firsts: DataFrame, candidates: DataFrame) -> DataFr
         sets: list[np.ndarray] = []
         for start in range(0, len(ids), 256):
             some = table.column("text")[start : start + 256].to_pylist()
-            sets += shingle_sets([(t or "").encode("utf-8", "replace") for t in some])
+            sets += shingle_sets([(t or "").encode("utf-8", "replace") for t in some], words)
         groups: dict[int, list[int]] = {}
         for row, component in enumerate(table.column("component").to_pylist()):
             groups.setdefault(component, []).append(row)
         links = [
             link for rows in groups.values()
-            for link in link_sets([ids[r] for r in rows], [sets[r] for r in rows])
+            for link in link_sets([ids[r] for r in rows], [sets[r] for r in rows], percent)
         ]
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -286,10 +290,12 @@ def _links(texts: DataFrame, firsts: DataFrame, candidates: DataFrame) -> DataFr
 
 
 def similar_groups(
-    documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, *, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by
-    links between similar documents.
+    links between similar documents: those whose sets of shingles of so many ``words`` have a
+    Jaccard similarity of ``percent`` or more.
 
     Words are runs without ASCII white space, A to Z lower-cased. Documents without words, NULL
     texts included, link with nothing. Rows with equal ids are one document for the links; a NULL
@@ -297,7 +303,7 @@ def similar_groups(
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     measured = materialize(
-        texts.mapInArrow(_measure, "doc_id bigint, n_shingles bigint, mark binary")
+        texts.mapInArrow(lambda rows: _measure(rows, words), "doc_id bigint, n_shingles bigint, mark binary")
     )
     equal = materialize(
         measured.where("n_shingles > 0 and doc_id is not null")
@@ -305,7 +311,8 @@ def similar_groups(
         .agg(F.min("doc_id").alias("first"))
     )
     shingles = measured.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    groups = components(_links(texts, equal.select("first"), _candidates(texts, shingles)))
+    near = _candidates(texts, shingles, words, percent)
+    groups = components(_links(texts, equal.select("first"), near, words, percent))
     named = equal.join(groups, equal["first"] == groups["node"], "left").select(
         "mark", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
