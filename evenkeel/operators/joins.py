@@ -14,13 +14,13 @@ aggregates). Three plans, chosen by the lookup's checked row count:
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.plans.workspace import run_folder
+
 #: Largest lookup table (in rows) that is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -39,20 +39,18 @@ def checked_rows(df: DataFrame) -> int:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, write it as a table in the session's shared checkpoint folder
-    (``spark.checkpoint.dir``) and read it back, cutting its lineage.
+    """Compute ``df`` once, write it as a table under the session's shared folder
+    (``spark.checkpoint.dir``, else the warehouse) and read it back, cutting its lineage.
 
-    One job computes and writes; the written table survives the loss of executors and its row
-    count comes from file footers. Without a checkpoint folder the DataFrame is returned as it
-    is and recomputed on use.
+    One job computes and writes; the written table survives the loss of executors and Spark
+    knows its size in bytes. The table is removed when the application ends.
     """
     spark = df.sparkSession
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        return df
-    path = os.path.join(root, "evenkeel-tables", uuid.uuid4().hex)
+    path = run_folder(spark, "table")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def lookup_join(
