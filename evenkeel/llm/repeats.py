@@ -38,9 +38,10 @@ CHUNK = 8 << 20
 SLICE = (1 << 20) - 256
 _PLACE = np.uint64((1 << 20) - 1)
 
-#: Text that one task brings into suffix order, in bytes, and how much of it at a time.
-TASK_BYTES = 64 << 20
-SORTED = 4 << 20
+#: Text of the corpus per task that compares anchors, and text around shared anchors that is put
+#: into suffix order at a time, in bytes.
+TASK_BYTES = 16 << 20
+SORTED = 1 << 20
 
 #: Stands for a missing id: after all others.
 NO_ID = (1 << 63) - 1
@@ -119,6 +120,13 @@ def _whole(data: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
+def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the sorted ``chosen`` ones."""
+    if not len(chosen):
+        return np.zeros(len(values), bool)
+    return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
+
+
 def _shared_anchors(chunks: DataFrame, buckets: int) -> DataFrame:
     """Per chunk and bucket, the anchors that more than one document of the corpus holds."""
 
@@ -131,38 +139,51 @@ def _shared_anchors(chunks: DataFrame, buckets: int) -> DataFrame:
                 bucket, short = _short(np.repeat(values, np.minimum(times, 2)), buckets)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                filled = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_pydict({
-                    "chunk": [row["chunk"]] * buckets,
-                    "bucket": pa.array(range(buckets), pa.int32()),
-                    "anchors": [_six(short[order[a:b]]) for a, b in zip(cuts, cuts[1:])],
+                    "chunk": pa.array([row["chunk"]] * len(filled), pa.string()),
+                    "bucket": pa.array(filled, pa.int32()),
+                    "anchors": pa.array(
+                        [_six(short[order[cuts[n] : cuts[n + 1]]]) for n in filled], pa.binary()
+                    ),
                 })
 
     def meet(table: pa.Table) -> pa.Table:
         held = [_whole(x) for x in table.column("anchors").to_pylist()]
-        values, times = np.unique(np.concatenate(held), return_counts=True)
-        shared = values[times > 1]
-        kept = [_six(np.intersect1d(values, shared)) for values in held]
+        values = np.sort(np.concatenate(held))
+        shared = np.unique(values[1:][values[1:] == values[:-1]])
+        kept = [_six(values[_among(values, shared)]) for values in held]
         return table.set_column(2, "anchors", pa.array(kept, pa.binary()))
 
     schema = "chunk string, bucket int, anchors binary"
     return chunks.mapInArrow(deal, schema).groupBy("bucket").applyInArrow(meet, schema)
 
 
+def _begins(row: dict) -> np.ndarray:
+    return np.frombuffer(row["begins"], np.uint32).astype(np.int64)
+
+
 def _earlier_spans(table: pa.Table) -> pa.Table:
     """Spans of the texts around shared anchors that an earlier document holds as well."""
-    if table.column("bucket")[0].as_py() < 0:  # found inside a chunk already
-        return table.select(["chunk", "docs", "begins", "ends"])
     rows = table.to_pylist()
+    if rows[0]["bucket"] < 0:  # found inside a chunk already
+        return pa.table({
+            "chunk": [r["chunk"] for r in rows],
+            "docs": [np.frombuffer(r["docs"], np.int32).astype(np.int64).tobytes() for r in rows],
+            "begins": [_begins(r).tobytes() for r in rows],
+            "ends": [(_begins(r) + np.frombuffer(r["sizes"], np.uint8)).tobytes() for r in rows],
+        })
     columns = {
         name: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
-        for name, kind in (("keys", np.uint64), ("ids", np.int64), ("docs", np.int64),
-                           ("begins", np.int64), ("ends", np.int64))
+        for name, kind in (("keys", np.uint64), ("ids", np.int64), ("docs", np.int32),
+                           ("begins", np.uint32), ("sizes", np.uint8))
     }
-    owner = np.repeat(np.arange(len(rows)), [len(r["keys"]) // 8 for r in rows])
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r["keys"]) // 8 for r in rows])
     data = np.frombuffer(
         b"".join(zstandard.ZstdDecompressor().decompress(r["texts"]) for r in rows), np.uint8
     )
-    sizes = columns["ends"] - columns["begins"]
+    del table
+    sizes = columns["sizes"].astype(np.int64)
     offsets = np.cumsum(sizes) - sizes
     order = np.argsort(columns["keys"], kind="stable")
     keys = columns["keys"][order]
@@ -175,13 +196,14 @@ def _earlier_spans(table: pa.Table) -> pa.Table:
             data, offsets[chosen], sizes[chosen], columns["ids"][chosen], chosen
         ))
     which, begins, ends = (np.concatenate(x) for x in zip(*found))
-    begins, ends = begins + columns["begins"][which], ends + columns["begins"][which]
+    shift = columns["begins"][which].astype(np.int64)
+    begins, ends = begins + shift, ends + shift
     order = np.argsort(owner[which], kind="stable")
     cuts = np.searchsorted(owner[which][order], np.arange(len(rows) + 1))
     parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
     return pa.table({
         "chunk": [r["chunk"] for r in rows],
-        "docs": pa.array([columns["docs"][which[p]].tobytes() for p in parts], pa.binary()),
+        "docs": pa.array([columns["docs"][which[p]].astype(np.int64).tobytes() for p in parts], pa.binary()),
         "begins": pa.array([begins[p].tobytes() for p in parts], pa.binary()),
         "ends": pa.array([ends[p].tobytes() for p in parts], pa.binary()),
     })
@@ -243,7 +265,7 @@ def _contexts(held: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for number, values in known.items():
         rows = order[cuts[number] : cuts[number + 1]]
-        keep[rows] = np.isin(short[rows], values)
+        keep[rows] = _among(short[rows], np.unique(values))
     rows = np.flatnonzero(keep)
     around = [texts[d][b:e].tobytes() for d, b, e in
               zip(docs[rows].tolist(), begins[rows].tolist(), ends[rows].tolist())]
@@ -258,13 +280,14 @@ def _contexts(held: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
         at = rows[chosen]
         out.append({
             "bucket": number, "chunk": chunk, "keys": keys[at].tobytes(),
-            "ids": ids[docs[at]].tobytes(), "docs": docs[at].tobytes(),
-            "begins": begins[at].tobytes(), "ends": ends[at].tobytes(), "texts": texts,
+            "ids": ids[docs[at]].tobytes(), "docs": docs[at].astype(np.int32).tobytes(),
+            "begins": begins[at].astype(np.uint32).tobytes(),
+            "sizes": (ends - begins)[at].astype(np.uint8).tobytes(), "texts": texts,
         })
 
     late = np.flatnonzero(~early)
     if len(late):
-        row(-1 - hash(ids[0].item()) % buckets, late, b"")
+        row(-1 - int(ids[0] % buckets), late, b"")
     chosen = np.flatnonzero(early)
     chosen = chosen[np.argsort(bucket[rows[chosen]], kind="stable")]
     pack = zstandard.ZstdCompressor(level=3)
@@ -274,7 +297,7 @@ def _contexts(held: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
                 pack.compress(b"".join([around[i] for i in part.tolist()])))
     return pa.Table.from_pylist(out, pa.schema([
         ("bucket", pa.int32()), ("chunk", pa.string()),
-        *[(c, pa.binary()) for c in ("keys", "ids", "docs", "begins", "ends", "texts")],
+        *[(c, pa.binary()) for c in ("keys", "ids", "docs", "begins", "sizes", "texts")],
     ]))
 
 
@@ -331,7 +354,7 @@ def remove_repeats(
     around = chunks.groupBy("chunk").cogroup(shared.groupBy("of_chunk")).applyInArrow(
         lambda held, found: _contexts(held, found, buckets),
         "bucket int, chunk string, keys binary, ids binary, docs binary, begins binary, "
-        "ends binary, texts binary",
+        "sizes binary, texts binary",
     )
     spans = around.groupBy("bucket").applyInArrow(_earlier_spans, _SPANS)
     cut = chunks.groupBy("chunk").cogroup(
