@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm import byte_bpe, jaccard, language, mixing, repeats
+from evenkeel.llm.idfilter import without
 from evenkeel.operators.joins import materialize
 
 
@@ -30,8 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first document of every group that shares 80% of its five-word shingles."""
     groups = jaccard.similar_groups(docs, words=5, percent=80)
-    others = materialize(groups.where("doc_id <> component_id").select("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, materialize(groups.where("doc_id <> component_id").select("doc_id")))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -39,15 +39,17 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
     Characters that a cut has split go as well."""
     whole = F.col("kept").cast("string")
     mended = F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))
-    kept = repeats.remove_repeats(docs).select(
-        F.col("doc_id").alias("_id"),
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = repeats.remove_repeats(docs, carry=F.to_json(F.struct(*others)))
+    schema = docs.select(*others).schema
+    whole_rows = cut.select(
+        "doc_id",
         F.when(F.col("n_removed") > 0, mended).otherwise(whole).alias("text"),
-    )
-    others = docs.drop("text").dropDuplicates(["doc_id"])
-    cut = kept.join(others, F.col("_id").eqNullSafe(F.col("doc_id")))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
-        docs.columns
-    )
+        F.from_json("carried", schema).alias("others"),
+    ).select("doc_id", "text", "others.*")
+    return whole_rows.withColumn(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
+    ).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

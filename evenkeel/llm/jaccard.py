@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm.components import components
 from evenkeel.llm.hashing import Spans, mix
+from evenkeel.llm.idfilter import may_hold
 from evenkeel.operators.joins import materialize
 
 #: Words per shingle.
@@ -39,7 +40,7 @@ TOGETHER = 1 << 21
 
 #: Keys that one task compares, about, and documents in a block of a tile.
 TASK_KEYS = 4_000_000
-BLOCK = 512
+BLOCK = 1024
 
 
 def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
@@ -83,9 +84,11 @@ def _bands(most: int, percent: int) -> np.ndarray:
 def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of a set such that two similar sets have one in common.
 
-    For its own band and the next one, the set is dealt into parts by hash range and every part
-    that is not empty gives a key. Where so many parts are empty that the shared ones might all
-    be, the smallest shingles are keys as well: similar sets have one of these in common.
+    For its own band and the next one, the set is dealt into parts by hash range, and parts give
+    keys. Similar sets share at least ``SHARED_PARTS`` parts, so fewer than that can be left out:
+    the smallest, which say least. The largest shared part is never left out on either side. Where
+    so many parts are empty that the shared ones might all be, the smallest shingles are keys as
+    well: similar sets have one of these in common.
     """
     size = len(shingles)
     firsts = _bands(size, percent)
@@ -98,10 +101,12 @@ def part_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         parts = differ + SHARED_PARTS
         borders = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
         cuts = np.concatenate(([0], np.searchsorted(shingles, borders), [size]))
-        filled = np.flatnonzero(np.diff(cuts))
+        sizes = np.diff(cuts)
+        least = int(np.partition(sizes, SHARED_PARTS - 1)[SHARED_PARTS - 1])
+        filled = np.flatnonzero(sizes >= max(least, 1))
         salt = (np.uint64(level << 32) + filled.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         out.append(mix((sums[cuts[filled + 1]] - sums[cuts[filled]]) + salt))
-        if parts - len(filled) >= SHARED_PARTS:
+        if not least:
             prefix = size - -(-percent * size // 100) + 1
             out.append(mix(shingles[:prefix] + np.uint64(level)))
     return np.concatenate(out)
@@ -244,15 +249,26 @@ def _links(
 ) -> DataFrame:
     """Compare the documents of every candidate group, in tiles of bounded size. Of documents
     with equal sets only the first is compared."""
-    near = materialize(
-        components(candidates).join(firsts.withColumnRenamed("first", "node"), "node", "left_semi")
-    )
-    sizes = near.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
-    placed = near.join(materialize(sizes), "component").withColumn(
-        "blocks", F.ceil(F.col("members") / BLOCK).cast("int")
+    near = materialize(components(candidates).join(
+        firsts.withColumnRenamed("first", "node"), "node"
+    ))
+    members = materialize(
+        near.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
     )
+    # A large group falls apart into size bands, each with the documents of the band below.
+    starts = F.array(*[F.lit(int(n)) for n in _bands(1 << 31, percent)])
+    band = F.size(F.filter(starts, lambda n: n <= F.col("n_shingles")))
+    bands = F.when(F.col("members") <= BLOCK, F.array(F.lit(0))).otherwise(F.array(band, band + 1))
+    banded = near.join(members, "component").select(
+        "node", F.explode(bands).alias("band"), "component"
+    ).select("node", F.xxhash64("component", "band").alias("group"))
+    placed = materialize(banded.join(
+        materialize(banded.groupBy("group").agg(
+            F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members")
+        ).where("members > 1")), "group",
+    ))
     parallelism = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(4 * parallelism, near.count() // (4 * BLOCK))
+    tasks = max(4 * parallelism, near.count() // (2 * BLOCK))
     blocks = F.col("blocks")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     # A large group is cut into blocks and a tile holds two of them; small groups share tasks.
@@ -263,11 +279,12 @@ def _links(
         )
     )
     task = F.when(
-        blocks == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))
-    ).otherwise(F.xxhash64("component", "tile"))
-    members = placed.select("node", "component", "blocks", F.explode(tiles).alias("tile"))
-    rows = members.select("node", "component", task.alias("task")).join(
-        texts.select(F.col("doc_id").alias("node"), "text"), "node"
+        blocks == 1, F.pmod("group", F.lit(tasks))
+    ).otherwise(F.xxhash64("group", "tile"))
+    members = placed.select("node", "group", "blocks", F.explode(tiles).alias("tile"))
+    compared = texts.where(may_hold(placed.select("node")))
+    rows = members.select("node", "group", task.alias("task")).join(
+        compared.select(F.col("doc_id").alias("node"), "text"), "node"
     )
 
     def compare(table: pa.Table) -> pa.Table:
@@ -277,8 +294,8 @@ def _links(
             some = table.column("text")[start : start + 256].to_pylist()
             sets += shingle_sets([(t or "").encode("utf-8", "replace") for t in some], words)
         groups: dict[int, list[int]] = {}
-        for row, component in enumerate(table.column("component").to_pylist()):
-            groups.setdefault(component, []).append(row)
+        for row, group in enumerate(table.column("group").to_pylist()):
+            groups.setdefault(group, []).append(row)
         links = [
             link for rows in groups.values()
             for link in link_sets([ids[r] for r in rows], [sets[r] for r in rows], percent)
@@ -312,7 +329,7 @@ def similar_groups(
     )
     shingles = measured.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     near = _candidates(texts, shingles, words, percent)
-    groups = components(_links(texts, equal.select("first"), near, words, percent))
+    groups = components(_links(texts, equal.select("first", "n_shingles"), near, words, percent))
     named = equal.join(groups, equal["first"] == groups["node"], "left").select(
         "mark", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.llm.hashing import Spans
@@ -46,7 +46,9 @@ SORTED = 1 << 20
 #: Stands for a missing id: after all others.
 NO_ID = (1 << 63) - 1
 
-_CHUNKS = "chunk string, ids array<bigint>, sizes array<bigint>, texts binary"
+_CHUNKS = (
+    "chunk string, ids array<bigint>, sizes array<bigint>, texts binary, carried array<string>"
+)
 _SPANS = "chunk string, docs binary, begins binary, ends binary"
 
 
@@ -74,7 +76,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as compressed chunks."""
-    ids, texts, size = [], [], 0
+    ids, texts, carried, size = [], [], [], 0
 
     def chunk() -> pa.RecordBatch:
         packed = zstandard.ZstdCompressor(level=3).compress(b"".join(texts))
@@ -83,16 +85,18 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "ids": pa.array([ids], pa.list_(pa.int64())),
             "sizes": pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
             "texts": pa.array([packed], pa.binary()),
+            "carried": pa.array([carried], pa.list_(pa.string())),
         })
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
+        for doc_id, text, more in zip(*batch.columns):
+            carried.append(more.as_py())
             ids.append(NO_ID if doc_id.as_py() is None else doc_id.as_py())
             texts.append((text.as_py() or "").encode("utf-8", "replace"))
             size += len(texts[-1])
             if size >= CHUNK:
                 yield chunk()
-                ids, texts, size = [], [], 0
+                ids, texts, carried, size = [], [], [], 0
     if ids:
         yield chunk()
 
@@ -156,7 +160,7 @@ def _shared_anchors(chunks: DataFrame, buckets: int) -> DataFrame:
         return table.set_column(2, "anchors", pa.array(kept, pa.binary()))
 
     schema = "chunk string, bucket int, anchors binary"
-    return chunks.mapInArrow(deal, schema).groupBy("bucket").applyInArrow(meet, schema)
+    return chunks.drop("carried").mapInArrow(deal, schema).groupBy("bucket").applyInArrow(meet, schema)
 
 
 def _begins(row: dict) -> np.ndarray:
@@ -330,20 +334,26 @@ def _cut(held: pa.Table, spans: pa.Table) -> pa.Table:
         "n_removed": pa.array(removed, pa.int64()),
         "n_spans": pa.array(count, pa.int64()),
         "kept": pa.array(kept, pa.binary()),
+        "carried": held.column("carried")[0].values,
     })
 
 
 def remove_repeats(
-    documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+    carry: Column | None = None,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
-    ``kept``, the remaining bytes.
+    """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept``,
+    the remaining bytes, and ``carried``, the text of ``carry`` as it was.
 
     Texts are UTF-8 bytes, a NULL text is empty; what is left may begin or end inside a
     character. Rows with equal ids do not remove each other's text; rows without an id count as
     the last ones. Other columns are ignored, an empty table gives no rows.
     """
-    texts = documents.select(F.col(id_col).cast("bigint"), F.col(text_col))
+    more = F.lit(None) if carry is None else carry
+    texts = documents.select(
+        F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
+        more.cast("string").alias("carried"),
+    )
     chunks = materialize(texts.mapInArrow(_pack, _CHUNKS).withColumn("chunk", F.expr("uuid()")))
     size = chunks.agg(
         F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b)), F.lit(0))
@@ -351,7 +361,7 @@ def remove_repeats(
     parallelism = documents.sparkSession.sparkContext.defaultParallelism
     buckets = max(2 * parallelism, math.ceil(size / TASK_BYTES))
     shared = _shared_anchors(chunks, buckets).withColumnRenamed("chunk", "of_chunk")
-    around = chunks.groupBy("chunk").cogroup(shared.groupBy("of_chunk")).applyInArrow(
+    around = chunks.drop("carried").groupBy("chunk").cogroup(shared.groupBy("of_chunk")).applyInArrow(
         lambda held, found: _contexts(held, found, buckets),
         "bucket int, chunk string, keys binary, ids binary, docs binary, begins binary, "
         "sizes binary, texts binary",
@@ -360,6 +370,8 @@ def remove_repeats(
     cut = chunks.groupBy("chunk").cogroup(
         spans.withColumnRenamed("chunk", "of_chunk").groupBy("of_chunk")
     ).applyInArrow(
-        _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+        _cut,
+        "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, "
+        "carried string"
     )
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
