@@ -72,6 +72,8 @@ class LanguageModel:
     @classmethod
     def fit(cls, languages: list[str], shares: np.ndarray) -> LanguageModel:
         """From the mean n-gram shares of every language (rows of ``shares``)."""
+        if not languages:
+            return cls((), *(np.zeros((0, 0)),) * 2, np.zeros(0))
         words = codewords(len(languages))
         smooth = (shares + 1e-6) / (shares + 1e-6).sum(axis=1, keepdims=True)
         weights = np.zeros((FEATURES, words.shape[1]))
