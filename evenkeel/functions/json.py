@@ -29,14 +29,15 @@ def parse(text: Column) -> Column:
 def is_object(variant: Column, text: Column) -> Column:
     """True when ``text`` is a single JSON object.
 
-    A value that parsed and whose text (surrounding JSON white space removed) starts with ``{``
-    is an object; it must also end with ``}``, as the parser stops after the first value and
-    would let trailing text through. Testing the text avoids building the object's schema.
+    A value that parsed and whose text starts with ``{`` (after JSON white space) is an object.
+    The parser stops after the first value and would let trailing text through, so the text must
+    also parse as the only element of an array and as the member of an object.
     """
-    trimmed = F.btrim(text, F.lit(" \t\n\r"))
-    return F.coalesce(
-        variant.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False)
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & (
+        F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
     )
+    starts = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
+    return F.coalesce(variant.isNotNull() & starts & alone, F.lit(False))
 
 
 def member_type(variant: Column, path: str) -> Column:

@@ -26,6 +26,7 @@ from evenkeel.operators.cloudevents import (
     object_location,
     with_object_urls,
 )
+from evenkeel.functions.workers import PerWorker
 from evenkeel.operators.joins import BROADCAST_MAX_ROWS, lookup_join, materialize
 
 #: Number of classes the model scores (class ids 0 to 1000).
@@ -34,7 +35,7 @@ TOP_K = 5
 THRESHOLD = 0.0
 
 #: A label map line: uid ``n<digits>``, white space, then the label (spaces allowed inside).
-LABEL_LINE = r"(?U)(n[0-9]+)\s+((?: |\S)+)"
+LABEL_LINE = r"(?U)(n[0-9]+)\s+([ \S]+)"
 
 #: A class map line that starts an entry's class id.
 CLASS_LINE_PREFIX = "  target_class:"
@@ -73,7 +74,7 @@ def read_label_map(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line")
     nonblank = lines.filter(~is_blank(text))
-    bad = nonblank.filter(~text.rlike(LABEL_LINE)).select("line_no").orderBy("line_no").limit(20)
+    bad = nonblank.filter(~text.rlike(LABEL_LINE)).select("line_no").orderBy("line_no")
     bad_lines = [r["line_no"] for r in bad.collect()]
     if bad_lines:
         raise LabelError(f"label map lines without a uid and label: {bad_lines}")
@@ -105,7 +106,7 @@ def read_class_map(lines: DataFrame) -> DataFrame:
     ).withColumn("class_id", F.col("_id_text").try_cast("int"))
     bad = targets.filter(
         F.col("class_id").isNull() | ~F.col("_id_text").rlike(r"^[+-]?[0-9]+$")
-    ).select("line_no").orderBy("line_no").limit(20)
+    ).select("line_no").orderBy("line_no")
     bad_lines = [r["line_no"] for r in bad.collect()]
     if bad_lines:
         raise LabelError(f"class map lines without an integer class id: {bad_lines}")
@@ -129,16 +130,14 @@ def compose_labels(
     written then. Otherwise the table is written once - to ``path`` when given, else to the
     shared checkpoint folder - and read back, so every later use reads the same rows.
     """
-    # computed once into the shared folder; the check and the final copy read that table
-    composed = materialize(
-        class_map.join(label_map, "uid", "left").select("class_id", "uid", "label")
-    )
-    missing = composed.filter(F.col("label").isNull()).select("uid").limit(20)
-    uids = sorted({r["uid"] for r in missing.collect()}, key=str)
+    named = label_map.filter(F.col("label").isNotNull())
+    missing = class_map.join(named, "uid", "left_anti").select("uid").distinct()
+    uids = sorted([r["uid"] for r in missing.collect()], key=str)
     if uids:
         raise LabelError(f"class uids without a label: {uids}")
+    composed = class_map.join(named, "uid").select("class_id", "uid", "label")
     if path is None:
-        return composed
+        return materialize(composed)
     composed.write.mode("overwrite").parquet(path)
     return composed.sparkSession.read.parquet(path)
 
@@ -278,7 +277,6 @@ def scored_object_predictions(scored: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-_MODEL_CACHE: dict[tuple[str, str], Callable[[bytes], np.ndarray]] = {}
 
 
 def byte_model() -> Callable[[bytes], np.ndarray]:
@@ -292,19 +290,6 @@ def byte_model() -> Callable[[bytes], np.ndarray]:
     return score
 
 
-def _loader_key(loader: Callable) -> tuple[str, str]:
-    # loaders arrive in each task as new objects, so they are told apart by where they are
-    # defined, which is the same in every task
-    return getattr(loader, "__module__", ""), getattr(loader, "__qualname__", repr(loader))
-
-
-def _cached_model(load_model: Callable[[], Callable[[bytes], np.ndarray]]):
-    key = _loader_key(load_model)
-    if key not in _MODEL_CACHE:
-        _MODEL_CACHE[key] = load_model()
-    return _MODEL_CACHE[key]
-
-
 def classify_objects(
     objects: DataFrame, load_model: Callable[[], Callable[[bytes], np.ndarray]]
 ) -> DataFrame:
@@ -316,8 +301,10 @@ def classify_objects(
     objects before calling this: filters do not pass through the Python step.
     """
 
+    held = PerWorker(load_model)
+
     def run(batches):
-        model = _cached_model(load_model)
+        model = held.get()
         for pdf in batches:
             scores, errors = [], []
             for content in pdf["content"]:

@@ -13,20 +13,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import lookup_join
+from evenkeel.functions.workers import PerWorker
+from evenkeel.operators.joins import materialize
 
 Fetcher = Callable[[str], bytes]
 
-_FETCHERS: dict[tuple[str, str], Fetcher] = {}
-
-
-def _fetcher(make_fetcher: Callable[[], Fetcher]) -> Fetcher:
-    # a new object in each task; identified by where it is defined
-    key = (getattr(make_fetcher, "__module__", ""), getattr(make_fetcher, "__qualname__", ""))
-    if key not in _FETCHERS:
-        _FETCHERS[key] = make_fetcher()
-    return _FETCHERS[key]
-
 
 def fetch_with(urls: DataFrame, make_fetcher: Callable[[], Fetcher]) -> DataFrame:
     """``message_id, url, content, size_bytes, error`` for each row of ``urls``
@@ -34,8 +25,10 @@ def fetch_with(urls: DataFrame, make_fetcher: Callable[[], Fetcher]) -> DataFram
     ``fetch_failed: ...`` when it raises."""
     distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
 
+    held = PerWorker(make_fetcher)
+
     def run(batches):
-        fetch = _fetcher(make_fetcher)
+        fetch = held.get()
         for pdf in batches:
             contents, errors = [], []
             for url in pdf["url"]:
@@ -47,11 +40,11 @@ def fetch_with(urls: DataFrame, make_fetcher: Callable[[], Fetcher]) -> DataFram
                     errors.append(f"fetch_failed: {type(exc).__name__}: {exc}")
             yield pd.DataFrame({"_f_url": pdf["url"], "content": contents, "_f_error": errors})
 
-    fetched = distinct.mapInPandas(run, "_f_url string, content binary, _f_error string")
-    joined = lookup_join(
-        urls, fetched, urls["url"] == fetched["_f_url"], "left", lookup_keys=["_f_url"],
-        salt_on=["message_id"],
+    # written once, so that every URL is fetched once; Spark then knows how many bytes there are
+    fetched = materialize(
+        distinct.mapInPandas(run, "_f_url string, content binary, _f_error string")
     )
+    joined = urls.join(fetched, urls["url"] == fetched["_f_url"], "left")
     return joined.select(
         "message_id", "url", "content",
         F.octet_length("content").cast("bigint").alias("size_bytes"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,12 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from evenkeel.functions import json as J
-from evenkeel.operators.joins import lookup_join
+from evenkeel.functions.workers import PerWorker
+from evenkeel.operators.joins import lookup_join, materialize
 
 Client = Callable[[Mapping[str, object]], str]
 
-_CLIENTS: dict[tuple[str, str], Client] = {}
-
 _TYPE_CHECKS = {
     "string": lambda t: t == "STRING",
     "bigint": lambda t: t == "BIGINT",
@@ -32,14 +33,6 @@ _TYPE_CHECKS = {
 }
 
 
-def _client(make_client: Callable[[], Client]) -> Client:
-    # a new object in each task; identified by where it is defined
-    key = (getattr(make_client, "__module__", ""), getattr(make_client, "__qualname__", ""))
-    if key not in _CLIENTS:
-        _CLIENTS[key] = make_client()
-    return _CLIENTS[key]
-
-
 def call_service(keys: DataFrame, make_client: Callable[[], Client]) -> DataFrame:
     """``keys`` plus ``_reply`` (the service's text) and ``_call_error`` for each row."""
     schema = StructType(
@@ -47,8 +40,10 @@ def call_service(keys: DataFrame, make_client: Callable[[], Client]) -> DataFram
         + [StructField("_reply", StringType()), StructField("_call_error", StringType())]
     )
 
+    held = PerWorker(make_client)
+
     def run(batches):
-        client = _client(make_client)
+        client = held.get()
         for pdf in batches:
             replies, errors = [], []
             for record in pdf.to_dict("records"):
@@ -72,8 +67,10 @@ def enrich_via_lookup(
 ) -> DataFrame:
     """Add the ``reply`` members (name to ``string``, ``bigint`` or ``double``) looked up by the
     key columns ``on``, and ``lookup_error`` (``lookup_failed: ...`` or ``bad_reply``)."""
-    keys = df.select(*on).filter(F.greatest(*[F.col(c).isNotNull() for c in on])).distinct()
-    replied = call_service(keys, make_client).withColumn("_v", J.parse(F.col("_reply")))
+    some = reduce(or_, [F.col(c).isNotNull() for c in on])
+    keys = df.select(*on).filter(some).distinct()
+    # written once, so that every key is asked for once however the replies are used
+    replied = materialize(call_service(keys, make_client)).withColumn("_v", J.parse(F.col("_reply")))
     v = F.col("_v")
     well_formed = J.is_object(v, F.col("_reply"))
     for name, type_ in reply.items():

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators import fuel, telemetry
 from evenkeel.operators.arrivals import hub_redeliveries as _hub_redeliveries
 from evenkeel.operators.arrivals import late_arrivals as _late_arrivals
+from evenkeel.operators.joins import materialize
 from evenkeel.plans.workspace import run_folder
 from evenkeel.sinks.messages import publish_json, write_table
 from evenkeel.sources.tables import read_table
@@ -41,9 +42,17 @@ def low_pressure_alarms(spark: SparkSession, tables: str) -> DataFrame:
     return telemetry.low_pressure_alarms(_decoded(spark, tables))
 
 
+def _published(messages: DataFrame, output: str) -> DataFrame:
+    """Write messages to a new folder of this output and return the same rows."""
+    messages = materialize(messages)
+    publish_json(messages, run_folder(messages.sparkSession, output))
+    return messages
+
+
 def alarm_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Low pressure alarms as keyless ``{"ID","Type"}`` JSON messages."""
-    return telemetry.alarm_messages(low_pressure_alarms(spark, tables))
+    """Low pressure alarms as keyless ``{"ID","Type"}`` JSON messages, written to the alarm
+    output and returned."""
+    return _published(telemetry.alarm_messages(low_pressure_alarms(spark, tables)), "alarms")
 
 
 def enrich_weather(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,8 +77,10 @@ def enrich_driver(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def enriched_reading_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Enriched readings as JSON messages for the enriched hub."""
-    return telemetry.enriched_reading_messages(enrich_driver(spark, tables))
+    """Enriched readings as JSON messages, written to the enriched output and returned."""
+    return _published(
+        telemetry.enriched_reading_messages(enrich_driver(spark, tables)), "enriched-readings"
+    )
 
 
 def alarms_with_driver(spark: SparkSession, tables: str) -> DataFrame:
