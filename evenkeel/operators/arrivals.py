@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from evenkeel.operators.joins import lookup_join, materialize
+from evenkeel.operators.joins import materialize
 
 #: Messages per block of sequence numbers; the running maximum is computed block by block.
 BLOCK = 1 << 16
@@ -56,14 +56,13 @@ def late_arrivals(
         Window.unboundedPreceding, -1
     )
     within = per_seq.withColumn("_in_block", F.max("_seq_max").over(earlier_in_block))
-    # computed once and written to the shared folder: its size decides the join below
+    # computed once and written to the shared folder: Spark plans the join below by its size
     ahead = materialize(
-        lookup_join(within, block_max, keys, "inner").select(
+        within.join(block_max, keys).select(
             *position, F.greatest(F.col("_in_block"), F.col("_before_block")).alias("_ahead")
         ).filter(F.col("_ahead").isNotNull())
     )
-    joined = lookup_join(messages, ahead, position, "inner", lookup_rows=ahead.count(),
-                         salt_on=["message_id", "enqueuedTime"])
+    joined = messages.join(ahead, position)
     lag = (F.unix_micros("_ahead") - F.unix_micros(F.col("enqueuedTime"))) / F.lit(1_000_000.0)
     return (
         joined.withColumn("lag_seconds", lag)
@@ -102,7 +101,7 @@ def arrival_positions(messages: DataFrame, block: int = BLOCK) -> DataFrame:
     ranked = distinct.withColumn(
         "_before", F.coalesce(F.sum("_copies").over(earlier_in_block), F.lit(0))
     )
-    located = lookup_join(ranked, offsets, ["partition", "_block"], "inner")
+    located = ranked.join(offsets, ["partition", "_block"])
     return located.select(
         *columns,
         F.posexplode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy", "_z"),

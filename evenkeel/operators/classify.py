@@ -27,7 +27,8 @@ from evenkeel.operators.cloudevents import (
     with_object_urls,
 )
 from evenkeel.functions.workers import PerWorker
-from evenkeel.operators.joins import BROADCAST_MAX_ROWS, lookup_join, materialize
+from evenkeel.operators.fetch import Fetcher, fetch_urls
+from evenkeel.operators.joins import materialize
 
 #: Number of classes the model scores (class ids 0 to 1000).
 CLASSES = 1001
@@ -60,6 +61,10 @@ OUTCOME_STATUS = (
 )
 
 
+#: Returns a model: a function from an object's bytes to one score per class.
+LoadModel = Callable[[], Callable[[bytes], np.ndarray]]
+
+
 class LabelError(ValueError):
     """The label files are inconsistent; raised before any scoring."""
 
@@ -244,24 +249,36 @@ def event_locations(events: DataFrame) -> DataFrame:
     )
 
 
-def referenced_objects(
-    events: DataFrame, objects: DataFrame, *, location_rows: int | None = None
-) -> DataFrame:
-    """Objects named by ``events``: a semi-join on location with the events' distinct
-    locations as the (size-checked) lookup side, so object bytes are filtered where they are
-    read. Locations are unique in the object table, so the join is never salted."""
-    locations = event_locations(events)
-    return lookup_join(
-        objects, locations, ["location"], "left_semi", lookup_rows=location_rows, salt_buckets=1
+def referenced_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
+    """Objects named by ``events``. Their distinct locations are written first: while they are
+    small enough to broadcast, object bytes are filtered where they are read."""
+    return objects.join(materialize(event_locations(events)), "location", "left_semi")
+
+
+def fetched_objects(events: DataFrame, make_fetcher: Callable[[], Fetcher]) -> DataFrame:
+    """``location, content`` of the objects named by ``events``, from a caller's fetcher; an
+    object that cannot be fetched is left out."""
+    named = (
+        with_object_urls(normalize_cloudevents(events))
+        .select("url", object_location().alias("location"))
+        .filter(F.col("location").isNotNull())
+        .groupBy("location").agg(F.min("url").alias("url"))
     )
+    fetched = fetch_urls(named, make_fetcher).filter(F.col("error").isNull())
+    return fetched.join(named, "url").select("location", "content")
 
 
-def object_predictions(objects: DataFrame, k: int = TOP_K) -> DataFrame:
-    """``location, size_bytes, top`` of each stored object with stand-in scores.
+def object_predictions(
+    objects: DataFrame, k: int = TOP_K, load_model: LoadModel | None = None
+) -> DataFrame:
+    """``location, size_bytes, top`` of each object, scored by the caller's model (see
+    :func:`classify_objects`), or with stand-in scores when there is none.
 
     Scoring happens in the task that read the bytes; ``content`` is dropped right after, so
     only k ``(rank, class_id, score)`` per object move on.
     """
+    if load_model is not None:
+        return scored_object_predictions(classify_objects(objects, load_model), k)
     return objects.select(
         "location",
         F.octet_length("content").cast("bigint").alias("size_bytes"),
@@ -290,9 +307,7 @@ def byte_model() -> Callable[[bytes], np.ndarray]:
     return score
 
 
-def classify_objects(
-    objects: DataFrame, load_model: Callable[[], Callable[[bytes], np.ndarray]]
-) -> DataFrame:
+def classify_objects(objects: DataFrame, load_model: LoadModel) -> DataFrame:
     """Score each object's bytes with a caller's model: ``location, size_bytes, scores, error``.
 
     ``load_model()`` returns a function from bytes to one score per class. It runs once per
@@ -332,9 +347,7 @@ def classify_objects(
 # --- labels on predictions ------------------------------------------------------------------
 
 
-def label_object_predictions(
-    predictions: DataFrame, labels: DataFrame, *, label_rows: int | None = None
-) -> DataFrame:
+def label_object_predictions(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """Name the top-k classes of each object: ``location, size_bytes, top, unlabeled``.
 
     ``top`` gains ``label`` (NULL for a class without one) and ``unlabeled`` is true when any
@@ -342,8 +355,7 @@ def label_object_predictions(
     rows.
     """
     rows = predictions.select("location", "size_bytes", F.inline_outer("top"))
-    lookup = labels.select("class_id", "label")
-    named = lookup_join(rows, lookup, ["class_id"], "left", lookup_rows=label_rows)
+    named = rows.join(labels.select("class_id", "label"), "class_id", "left")
     entry = F.struct("rank", "class_id", "score", "label")
     return named.groupBy("location", "size_bytes").agg(
         F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(), entry))).alias("top"),
@@ -366,8 +378,6 @@ def event_predictions(
     labelled_objects: DataFrame,
     *,
     threshold: float = THRESHOLD,
-    object_rows: int | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Every storage event with its URL, object, labelled top-k and best confident prediction.
 
@@ -387,11 +397,7 @@ def event_predictions(
         F.col("location").alias("_o_location"), "size_bytes", "top", "unlabeled",
         F.lit(True).alias("_o_hit"),
     )
-    joined = lookup_join(
-        resolved, objects, resolved["location"] == objects["_o_location"], "left",
-        lookup_rows=object_rows, lookup_keys=["_o_location"], salt_on=["message_id"],
-        broadcast_max_rows=broadcast_max_rows,
-    )
+    joined = resolved.join(objects, resolved["location"] == objects["_o_location"], "left")
     best = F.get(F.filter(F.col("top"), _confident(threshold)), 0)
     return joined.select(
         "message_id", "event_type", "url", "location", "error", "supported",
@@ -401,7 +407,7 @@ def event_predictions(
     )
 
 
-def fetch_objects(urls: DataFrame, objects: DataFrame, *, object_rows: int | None = None) -> DataFrame:
+def fetch_objects(urls: DataFrame, objects: DataFrame) -> DataFrame:
     """Attach to each resolved URL (``message_id, url``) the stored object its location names.
 
     Only the location and the content length leave the object scan; ``size_bytes`` is NULL and
@@ -414,10 +420,7 @@ def fetch_objects(urls: DataFrame, objects: DataFrame, *, object_rows: int | Non
         F.octet_length("content").cast("bigint").alias("size_bytes"),
         F.lit(True).alias("_o_hit"),
     )
-    joined = lookup_join(
-        located, sizes, located["location"] == sizes["_o_location"], "left",
-        lookup_rows=object_rows, lookup_keys=["_o_location"], salt_on=["message_id"],
-    )
+    joined = located.join(sizes, located["location"] == sizes["_o_location"], "left")
     return joined.select(
         "message_id", "url", "location", "size_bytes",
         F.when(F.col("_o_hit").isNull(), F.lit("fetch_failed")).alias("error"),
@@ -498,13 +501,13 @@ def caption_predictions(best: DataFrame) -> DataFrame:
 
 def event_outcomes(predictions: DataFrame) -> DataFrame:
     """One outcome per event, tested in order: ``malformed`` 500, ``unsupported_type`` (no
-    status), ``fetch_failed`` 503, ``inference_failed`` 500 (empty object or unlabelled top
-    class), ``no_confident_prediction`` 503, else ``ok`` 200 with the caption."""
+    status), ``fetch_failed`` 503, ``inference_failed`` 500 (an object that could not be
+    scored, such as an empty one, or an unlabelled top class), ``no_confident_prediction`` 503, else ``ok`` 200 with the caption."""
     outcome = (
         F.when(F.col("error").isNotNull(), F.lit("malformed"))
         .when(~F.col("supported"), F.lit("unsupported_type"))
         .when(~F.col("fetched"), F.lit("fetch_failed"))
-        .when((F.col("size_bytes") == 0) | F.col("unlabeled"), F.lit("inference_failed"))
+        .when((F.size("top") == 0) | F.col("unlabeled"), F.lit("inference_failed"))
         .when(F.col("best").isNull(), F.lit("no_confident_prediction"))
         .otherwise(F.lit("ok"))
     )

@@ -19,12 +19,8 @@ from evenkeel.operators.joins import materialize
 Fetcher = Callable[[str], bytes]
 
 
-def fetch_with(urls: DataFrame, make_fetcher: Callable[[], Fetcher]) -> DataFrame:
-    """``message_id, url, content, size_bytes, error`` for each row of ``urls``
-    (``message_id, url``): the bytes the caller's fetcher returns for the URL, or
-    ``fetch_failed: ...`` when it raises."""
-    distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
-
+def fetch_urls(urls: DataFrame, make_fetcher: Callable[[], Fetcher]) -> DataFrame:
+    """``url, content, error`` for every distinct ``url``, each fetched once."""
     held = PerWorker(make_fetcher)
 
     def run(batches):
@@ -38,16 +34,20 @@ def fetch_with(urls: DataFrame, make_fetcher: Callable[[], Fetcher]) -> DataFram
                 except Exception as exc:  # a failed fetch fails only its URL
                     contents.append(None)
                     errors.append(f"fetch_failed: {type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"_f_url": pdf["url"], "content": contents, "_f_error": errors})
+            yield pd.DataFrame({"url": pdf["url"], "content": contents, "error": errors})
 
+    distinct = urls.select("url").filter(F.col("url").isNotNull()).distinct()
     # written once, so that every URL is fetched once; Spark then knows how many bytes there are
-    fetched = materialize(
-        distinct.mapInPandas(run, "_f_url string, content binary, _f_error string")
-    )
-    joined = urls.join(fetched, urls["url"] == fetched["_f_url"], "left")
-    return joined.select(
+    return materialize(distinct.mapInPandas(run, "url string, content binary, error string"))
+
+
+def fetch_with(urls: DataFrame, make_fetcher: Callable[[], Fetcher]) -> DataFrame:
+    """``message_id, url, content, size_bytes, error`` for each row of ``urls``
+    (``message_id, url``): the bytes the caller's fetcher returns for the URL, or
+    ``fetch_failed: ...`` when it raises."""
+    return urls.select("message_id", "url").join(fetch_urls(urls, make_fetcher), "url", "left").select(
         "message_id", "url", "content",
         F.octet_length("content").cast("bigint").alias("size_bytes"),
-        F.coalesce(F.col("_f_error"), F.when(F.col("content").isNull(), F.lit("fetch_failed")))
+        F.coalesce(F.col("error"), F.when(F.col("content").isNull(), F.lit("fetch_failed")))
         .alias("error"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import json as J
-from evenkeel.operators.joins import lookup_join, materialize
+from evenkeel.operators.joins import materialize
 
 #: Tumbling window of the fuel comparison.
 WINDOW = "10 seconds"
@@ -103,9 +103,9 @@ def fuel_stats_by_weather(readings: DataFrame, window: str = WINDOW) -> DataFram
     )
 
 
-def _group_means(readings: DataFrame, window: str) -> tuple[DataFrame, int]:
-    """Group means with non-NULL weather and mean, computed once, with their row count."""
-    stats = materialize(
+def _group_means(readings: DataFrame, window: str) -> DataFrame:
+    """Group means with non-NULL weather and mean, computed once."""
+    return materialize(
         fuel_stats_by_weather(readings, window)
         .filter(F.col("weatherCondition").isNotNull() & F.col("fuel_avg").isNotNull())
         .select(
@@ -114,22 +114,18 @@ def _group_means(readings: DataFrame, window: str) -> tuple[DataFrame, int]:
             "fuel_avg",
         )
     )
-    return stats, stats.count()
 
 
 def _join_own_group(readings: DataFrame, window: str) -> DataFrame:
     """Each reading with weather and efficiency, joined to the mean of its own group."""
-    stats, rows = _group_means(readings, window)
+    stats = _group_means(readings, window)
     facts = with_window(readings, window).filter(
         F.col("weatherCondition").isNotNull() & F.col("fuelEfficiencyPercentage").isNotNull()
     )
     cond = (facts["window_start"] == stats["_g_start"]) & (
         facts["weatherCondition"] == stats["_g_weather"]
     )
-    return lookup_join(
-        facts, stats, cond, "inner", lookup_rows=rows, lookup_keys=["_g_start", "_g_weather"],
-        salt_on=["message_id", "enqueuedTime", "fuelEfficiencyPercentage"],
-    )
+    return facts.join(stats, cond)
 
 
 def _efficiency() -> Column:
@@ -189,21 +185,17 @@ def fuel_comparison_counts(readings: DataFrame, window: str = WINDOW) -> DataFra
 def fuel_above_mean_all_windows(readings: DataFrame, window: str = WINDOW) -> DataFrame:
     """Each reading against the mean of every window sharing its weather, kept when above.
 
-    The output grows with readings times windows. The group means are broadcast (after the
-    size check), so each reading meets only the groups of its own weather inside the join, with
-    the comparison applied as the join condition.
+    The output grows with readings times windows. Each reading meets only the groups
+    of its own weather inside the join, with the comparison as part of the join condition.
     """
-    stats, rows = _group_means(readings, window)
+    stats = _group_means(readings, window)
     facts = readings.filter(
         F.col("weatherCondition").isNotNull() & F.col("fuelEfficiencyPercentage").isNotNull()
     )
     cond = (facts["weatherCondition"] == stats["_g_weather"]) & (
         facts["fuelEfficiencyPercentage"].cast("double") > stats["fuel_avg"]
     )
-    return lookup_join(
-        facts, stats, cond, "inner", lookup_rows=rows, lookup_keys=["_g_weather"],
-        salt_on=["message_id", "enqueuedTime", "fuelEfficiencyPercentage"],
-    ).select(
+    return facts.join(stats, cond).select(
         "message_id",
         "enqueuedTime",
         "id",

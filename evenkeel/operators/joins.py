@@ -1,42 +1,19 @@
-"""Lookup joins that stay fast when one key is hot.
+"""Helpers around joins with lookup tables.
 
-A fact table (readings, events) is joined to a lookup table (weather cells, drivers, labels,
-aggregates). Three plans, chosen by the lookup's checked row count:
-
-* up to ``BROADCAST_MAX_ROWS``: the lookup is broadcast and the facts are not moved at all, so
-  a hot key costs nothing extra;
-* up to ``SALT_MAX_ROWS``: the join shuffles, with the facts spread over ``salt_buckets`` salts
-  so that a key holding a large share of the rows is split across that many tasks, and the
-  lookup rows replicated once per salt;
-* beyond: a plain shuffle join, where replicating the lookup would cost more than it saves;
-  adaptive execution splits skewed partitions (``spark.sql.adaptive.skewJoin.enabled``).
+The joins themselves are plain DataFrame joins: Spark broadcasts a side whose size in bytes is
+under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles, splitting partitions of hot
+keys while it runs (``spark.sql.adaptive.skewJoin.enabled``). A lookup side that is computed first
+is written with :func:`materialize`, so that Spark knows its true size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from evenkeel.plans.workspace import run_folder
 
-#: Largest lookup table (in rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-#: Largest lookup table (in rows) replicated once per salt in a salted join.
-SALT_MAX_ROWS = 20_000_000
-
-#: Salts used for a shuffled lookup join; one hot key is split over this many tasks.
-SALT_BUCKETS = 32
-
-_SALT = "_evenkeel_salt"
-
-
-def checked_rows(df: DataFrame) -> int:
-    """Row count of a lookup table, the size check that gates broadcasting."""
-    return df.count()
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, write it as a table under the session's shared folder
@@ -53,65 +30,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str] | Column,
-    how: str = "left",
-    *,
-    lookup_rows: int | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-    salt_buckets: int = SALT_BUCKETS,
-    salt_on: Sequence[str] | None = None,
-    lookup_keys: Sequence[str] | None = None,
-) -> DataFrame:
-    """Join ``facts`` to ``lookup`` without moving the fact rows when the lookup is small.
-
-    ``on`` is a list of shared column names or a join condition; with a condition, give
-    ``lookup_keys`` (the lookup's key columns) so that the salted plan can add the salt to it.
-    ``lookup_rows`` skips the count when the caller already knows the size. ``salt_on`` names the
-    fact columns hashed into the salt (default: all of them), so that a row keeps its salt if a
-    task is retried.
-    """
-    if how not in ("inner", "left", "left_anti", "left_semi"):
-        raise ValueError(f"unsupported join type for a lookup: {how}")
-    rows = checked_rows(lookup) if lookup_rows is None else lookup_rows
-    if rows <= broadcast_max_rows:
-        return facts.join(F.broadcast(lookup), on, how)
-    if salt_buckets <= 1 or rows > SALT_MAX_ROWS:
-        return facts.join(lookup, on, how)
-
-    salt_cols = list(salt_on) if salt_on is not None else facts.columns
-    salted_facts = facts.withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salt_buckets))
-    )
-    salted_lookup = lookup.withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>"))
-    )
-    if isinstance(on, Column):
-        if lookup_keys is None:
-            raise ValueError("lookup_keys is required with a join condition")
-        cond = on & (salted_facts[_SALT] == salted_lookup[_SALT])
-        joined = salted_facts.join(salted_lookup, cond, how)
-        if how in ("left_anti", "left_semi"):
-            return joined.drop(_SALT)
-        return joined.drop(salted_facts[_SALT]).drop(salted_lookup[_SALT])
-    return salted_facts.join(salted_lookup, [*on, _SALT], how).drop(_SALT)
-
-
-def ensure_unique(df: DataFrame, keys: Sequence[str], what: str) -> int:
-    """Fail when a key of ``df`` has more than one row; return the number of keys.
-
-    Runs one aggregation; the error names a few of the repeated keys.
-    """
-    counted = df.groupBy(*keys).count()
-    stats = counted.agg(
-        F.count(F.lit(1)).alias("keys"), F.coalesce(F.max("count"), F.lit(0)).alias("most")
-    ).first()
-    if stats["most"] > 1:
-        examples = [
-            tuple(r[k] for k in keys)
-            for r in counted.filter(F.col("count") > 1).limit(5).collect()
-        ]
-        raise ValueError(f"{what}: more than one row for {', '.join(keys)} {examples}")
-    return int(stats["keys"])
+def ensure_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
+    """Fail when a key of ``df`` has more than one row, naming every such key."""
+    repeated = df.groupBy(*keys).count().filter("count > 1").select(*keys).collect()
+    if repeated:
+        names = sorted((tuple(r) for r in repeated), key=str)
+        raise ValueError(f"{what}: more than one row for {', '.join(keys)} {names}")

@@ -1,118 +1,101 @@
-"""Enrichment through a caller's lookup service, for answers no table holds.
+"""Enrichment through a caller's lookup service, for answers no table of the job holds.
 
-Each distinct key is looked up once: the keys are de-duplicated by Spark, sent to the service
-from Python workers in Arrow batches (the client is created once per worker), and the replies are
-joined back to every row with that key. A call that raises, or a reply that is not a JSON object
-with the declared members, fails only the rows of its key: their reply fields are NULL and
-``lookup_error`` says why.
+A service is a function from the distinct keys to the same keys with ``status`` and ``body``, as
+an HTTP service would reply. :func:`client_service` makes one from a Python client, called in
+Arrow batches with one client per worker; :func:`stored_replies` answers from a table. Each key is
+looked up once and the replies are joined back to every row with that key.
 """
 
 from __future__ import annotations
 
-import json
-import zlib
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from evenkeel.functions import json as J
 from evenkeel.functions.workers import PerWorker
-from evenkeel.operators.joins import lookup_join, materialize
+from evenkeel.operators.joins import materialize
 
 Client = Callable[[Mapping[str, object]], str]
+Service = Callable[[DataFrame], DataFrame]
 
-_TYPE_CHECKS = {
-    "string": lambda t: t == "STRING",
-    "bigint": lambda t: t == "BIGINT",
-    "double": J.is_number_type,
+#: Per reply type: the test of a member's JSON type, and the value of an absent or null member.
+_MEMBERS = {
+    "string": (lambda t: t == "STRING", ""),
+    "bigint": (lambda t: t == "BIGINT", 0),
+    "double": (J.is_number_type, 0.0),
 }
 
 
-def call_service(keys: DataFrame, make_client: Callable[[], Client]) -> DataFrame:
-    """``keys`` plus ``_reply`` (the service's text) and ``_call_error`` for each row."""
-    schema = StructType(
-        list(keys.schema.fields)
-        + [StructField("_reply", StringType()), StructField("_call_error", StringType())]
-    )
+def client_service(make_client: Callable[[], Client]) -> Service:
+    """A service that asks a client for each key: its text has status 200, a call that raises
+    has none."""
+
+    def serve(keys: DataFrame) -> DataFrame:
+        held = PerWorker(make_client)
+
+        def run(batches):
+            client = held.get()
+            for pdf in batches:
+                statuses, bodies = [], []
+                for record in pdf.to_dict("records"):
+                    try:
+                        bodies.append(client(record))
+                        statuses.append(200)
+                    except Exception:  # a failed call fails only its key
+                        bodies.append(None)
+                        statuses.append(None)
+                yield pdf.assign(status=pd.Series(statuses, dtype="Int32", index=pdf.index),
+                                 body=pd.Series(bodies, dtype=object, index=pdf.index))
 
-    held = PerWorker(make_client)
+        replied = [StructField("status", IntegerType()), StructField("body", StringType())]
+        return keys.mapInPandas(run, StructType([*keys.schema.fields, *replied]))
 
-    def run(batches):
-        client = held.get()
-        for pdf in batches:
-            replies, errors = [], []
-            for record in pdf.to_dict("records"):
-                try:
-                    replies.append(client(record))
-                    errors.append(None)
-                except Exception as exc:  # a failed call fails only its key
-                    replies.append(None)
-                    errors.append(f"lookup_failed: {type(exc).__name__}: {exc}")
-            yield pdf.assign(_reply=pd.Series(replies, dtype=object),
-                             _call_error=pd.Series(errors, dtype=object))
+    return serve
 
-    return keys.mapInPandas(run, schema)
+
+def stored_replies(replies: DataFrame) -> Service:
+    """A service that answers from a table of the key columns, ``status`` and ``body``; a call
+    for a key without a row fails."""
+    return lambda keys: keys.join(replies, keys.columns, "left")
 
 
 def enrich_via_lookup(
-    df: DataFrame,
-    on: Sequence[str],
-    make_client: Callable[[], Client],
-    reply: Mapping[str, str],
+    df: DataFrame, on: Sequence[str], service: Service, reply: Mapping[str, str]
 ) -> DataFrame:
-    """Add the ``reply`` members (name to ``string``, ``bigint`` or ``double``) looked up by the
-    key columns ``on``, and ``lookup_error`` (``lookup_failed: ...`` or ``bad_reply``)."""
+    """Add the ``reply`` members (name to ``string``, ``bigint`` or ``double``) that ``service``
+    gives for the key columns ``on``, and ``error``.
+
+    ``error`` is ``lookup_failed`` when the call fails or its status is not 200, and ``bad_reply``
+    when the body is not a single JSON object or a member has another type; the members are NULL
+    then. An absent or null member gives 0 or an empty text. Rows whose key columns are all NULL
+    are not looked up: members and ``error`` are NULL.
+    """
     some = reduce(or_, [F.col(c).isNotNull() for c in on])
     keys = df.select(*on).filter(some).distinct()
     # written once, so that every key is asked for once however the replies are used
-    replied = materialize(call_service(keys, make_client)).withColumn("_v", J.parse(F.col("_reply")))
+    replied = materialize(service(keys)).withColumn("_v", J.parse(F.col("body")))
     v = F.col("_v")
-    well_formed = J.is_object(v, F.col("_reply"))
+    well_formed = J.is_object(v, F.col("body"))
     for name, type_ in reply.items():
-        well_formed = well_formed & F.coalesce(
-            _TYPE_CHECKS[type_](J.member_type(v, f"$.{name}")), F.lit(False)
-        )
-    error = F.coalesce(
-        F.col("_call_error"), F.when(~well_formed, F.lit("bad_reply"))
-    )
+        found = J.member_type(v, f"$.{name}")
+        fits = found.isNull() | (found == "VOID") | _MEMBERS[type_][0](found)
+        well_formed = well_formed & F.coalesce(fits, F.lit(False))
+    answered = F.coalesce(F.col("status") == 200, F.lit(False))
+    error = F.when(~answered, "lookup_failed").when(~well_formed, "bad_reply")
+    members = [
+        F.when(error.isNull(), F.coalesce(F.try_variant_get(v, f"$.{n}", t), F.lit(_MEMBERS[t][1])))
+        .cast(t).alias(n)
+        for n, t in reply.items()
+    ]
     answers = J.evaluate_once(
-        replied,
-        [F.col(c).alias(f"_k_{c}") for c in on],
-        [
-            *[F.when(error.isNull(), F.variant_get(v, f"$.{n}", t)).alias(n) for n, t in reply.items()],
-            error.alias("lookup_error"),
-        ],
+        replied, [F.col(c).alias(f"_k_{c}") for c in on], [*members, error.alias("error")]
     )
-    cond = None
-    for c in on:
-        eq = df[c] == answers[f"_k_{c}"]
-        cond = eq if cond is None else cond & eq
-    joined = lookup_join(df.drop(*reply), answers, cond, "left", lookup_keys=[f"_k_{c}" for c in on])
+    same_key = reduce(and_, [df[c].eqNullSafe(answers[f"_k_{c}"]) for c in on])
+    joined = df.drop(*reply, "error").join(answers, same_key, "left")
     return joined.drop(*[f"_k_{c}" for c in on])
-
-
-def grid_weather_service() -> Client:
-    """A stand-in weather service for pipelines and tests without one.
-
-    Answers ``{"temperature", "weatherCondition"}`` for a position given as two-decimal text,
-    derived from a checksum of the position so that it is the same on every call. A missing
-    position fails the call; a position with more than two decimals gets a reply that is not
-    JSON.
-    """
-    conditions = ("clear", "cloudy", "rain", "snow")
-
-    def lookup(key: Mapping[str, object]) -> str:
-        lat, lon = key.get("latitude"), key.get("longitude")
-        if not lat or not lon:
-            raise LookupError("position is missing")
-        if any(len(str(p).partition(".")[2]) > 2 for p in (lat, lon)):
-            return "position not on the grid"
-        h = zlib.crc32(f"{lat},{lon}".encode())
-        return json.dumps({"temperature": h % 60 - 10, "weatherCondition": conditions[(h >> 8) % 4]})
-
-    return lookup

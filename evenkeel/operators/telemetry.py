@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import json as J
-from evenkeel.operators.joins import ensure_unique, lookup_join
+from evenkeel.operators.joins import ensure_unique
 
 #: Alarm type of a low tire pressure reading, spelt as consumers of the alarm hub expect it.
 LOW_PRESSURE_TYPE = "LowTirePressue"
@@ -126,9 +126,9 @@ def alarm_messages(alarms: DataFrame) -> DataFrame:
     )
 
 
-def check_weather_cells(weather: DataFrame) -> int:
-    """Fail when a position has more than one weather row; return the number of positions."""
-    return ensure_unique(weather, ["latitude", "longitude"], "weather cells")
+def check_weather_cells(weather: DataFrame) -> None:
+    """Fail when a position has more than one weather row."""
+    ensure_unique(weather, ["latitude", "longitude"], "weather cells")
 
 
 def _weather_lookup(weather: DataFrame) -> DataFrame:
@@ -145,21 +145,18 @@ def _weather_condition(readings: DataFrame, lookup: DataFrame) -> Column:
 
 
 def with_weather(
-    readings: DataFrame, weather: DataFrame, *, positions: int | None = None
+    readings: DataFrame, weather: DataFrame, *, checked: bool = False
 ) -> DataFrame:
     """Left-join every reading to the weather of its exact position text.
 
     Adds ``temperature``, ``weatherCondition`` and ``has_weather``; checks first that the weather
-    table has one row per position (skipped when ``positions`` is given by a caller that checked).
+    table has one row per position, unless the caller has ``checked`` that already.
     """
-    if positions is None:
-        positions = check_weather_cells(weather)
+    if not checked:
+        check_weather_cells(weather)
     lookup = _weather_lookup(weather).withColumn("_w_hit", F.lit(True))
     base = readings.drop("temperature", "weatherCondition")
-    joined = lookup_join(
-        base, lookup, _weather_condition(base, lookup), "left",
-        lookup_rows=positions, lookup_keys=["_w_lat", "_w_lon"],
-    )
+    joined = base.join(lookup, _weather_condition(base, lookup), "left")
     return joined.withColumn("has_weather", F.coalesce(F.col("_w_hit"), F.lit(False))).drop(
         "_w_lat", "_w_lon", "_w_hit"
     )
@@ -189,18 +186,10 @@ def weather_lookup_rejects(readings: DataFrame, weather: DataFrame) -> DataFrame
     )
 
 
-def with_driver(
-    readings: DataFrame, drivers: DataFrame, *, id_col: str = "id", drivers_rows: int | None = None
-) -> DataFrame:
-    """Add ``driver_id`` of the car whose ``car_id`` equals the reading's id text exactly.
-
-    ``drivers_rows`` skips counting the driver table when the caller already did.
-    """
+def with_driver(readings: DataFrame, drivers: DataFrame, *, id_col: str = "id") -> DataFrame:
+    """Add ``driver_id`` of the car whose ``car_id`` equals the reading's id text exactly."""
     lookup = drivers.select(F.col("car_id").alias("_d_car"), "driver_id")
-    cond = readings[id_col] == lookup["_d_car"]
-    return lookup_join(
-        readings, lookup, cond, "left", lookup_keys=["_d_car"], lookup_rows=drivers_rows
-    ).drop("_d_car")
+    return readings.join(lookup, readings[id_col] == lookup["_d_car"], "left").drop("_d_car")
 
 
 def enrich_driver(enriched: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -243,9 +232,9 @@ def cars_without_driver(readings: DataFrame, drivers: DataFrame) -> DataFrame:
     """
     per_car = accepted(readings).groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
     lookup = drivers.select(F.col("car_id").alias("_d_car"))
-    return lookup_join(
-        per_car, lookup, per_car["id"] == lookup["_d_car"], "left_anti", lookup_keys=["_d_car"]
-    ).select("id", "readings")
+    return per_car.join(lookup, per_car["id"] == lookup["_d_car"], "left_anti").select(
+        "id", "readings"
+    )
 
 
 def weather_alarm_rates(handled: DataFrame) -> DataFrame:

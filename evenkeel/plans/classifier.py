@@ -6,20 +6,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators import classify, cloudevents
-from evenkeel.operators.joins import BROADCAST_MAX_ROWS, checked_rows, lookup_join, materialize
+from evenkeel.operators.fetch import Fetcher
 from evenkeel.plans.workspace import run_folder
 from evenkeel.sinks.messages import write_table
 from evenkeel.sources.tables import read_table
 
-#: Largest object-prediction table broadcast to the event side (rows carry k labels each).
-OBJECT_BROADCAST_MAX_ROWS = 200_000
-
 
 def labels(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """The validated class label table, written to ``path`` when given."""
@@ -38,30 +36,24 @@ def predictions(
     events: DataFrame | None = None,
     threshold: float = classify.THRESHOLD,
     k: int = classify.TOP_K,
+    load_model: classify.LoadModel | None = None,
+    make_fetcher: Callable[[], Fetcher] | None = None,
 ) -> DataFrame:
     """Every event with its object's labelled top-k predictions (see
-    :func:`classify.event_predictions`). Labels are validated before anything is scored."""
+    :func:`classify.event_predictions`). Labels are validated before anything is scored.
+
+    Only objects that events name are scored: by the model of ``load_model``, else with stand-in
+    scores. They come from ``make_fetcher``, else from the object table."""
     label_table = labels(spark, tables) if label_table is None else label_table
-    label_rows = checked_rows(label_table)
     events = read_table(spark, tables, "cloud_events") if events is None else events
-    objects = read_table(spark, tables, "stored_objects")
-    object_rows = checked_rows(objects)
-    # Score only the objects some event names when their locations can be broadcast; else
-    # score every object where it lies rather than shuffle the bytes for a semi-join.
-    locations = materialize(classify.event_locations(events))
-    location_rows = checked_rows(locations)
-    if location_rows <= BROADCAST_MAX_ROWS:
-        objects = lookup_join(
-            objects, locations, ["location"], "left_semi", lookup_rows=location_rows,
-            salt_buckets=1,
-        )
+    if make_fetcher is None:
+        objects = classify.referenced_objects(events, read_table(spark, tables, "stored_objects"))
+    else:
+        objects = classify.fetched_objects(events, make_fetcher)
     labelled = classify.label_object_predictions(
-        classify.object_predictions(objects, k), label_table, label_rows=label_rows
-    )
-    return classify.event_predictions(
-        events, labelled, threshold=threshold, object_rows=object_rows,
-        broadcast_max_rows=OBJECT_BROADCAST_MAX_ROWS,
+        classify.object_predictions(objects, k, load_model), label_table
     )
+    return classify.event_predictions(events, labelled, threshold=threshold)
 
 
 def normalize_cloudevents(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,7 +75,7 @@ def fetch_objects(spark: SparkSession, tables: str) -> DataFrame:
     """Resolved URLs joined to the object table by location; only sizes leave the scan."""
     urls = resolve_object_urls(spark, tables).filter(F.col("error").isNull())
     objects = read_table(spark, tables, "stored_objects", spread_rows=False)
-    return classify.fetch_objects(urls, objects, object_rows=checked_rows(objects))
+    return classify.fetch_objects(urls, objects)
 
 
 def read_label_map(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,8 +102,7 @@ def classify_objects(spark: SparkSession, tables: str) -> DataFrame:
     """
     fetched = fetch_objects(spark, tables).filter(F.col("error").isNull()).select("location")
     objects = read_table(spark, tables, "stored_objects")
-    # locations are unique in the object table: a plain (never salted) semi-join
-    wanted = lookup_join(objects, fetched.distinct(), ["location"], "left_semi", salt_buckets=1)
+    wanted = objects.join(fetched.distinct(), "location", "left_semi")
     return classify.classify_objects(wanted, classify.byte_model)
 
 
@@ -160,6 +151,8 @@ def run_classifier(
     outputs: ClassifierOutputs,
     *,
     threshold: float = classify.THRESHOLD,
+    load_model: classify.LoadModel | None = None,
+    make_fetcher: Callable[[], Fetcher] | None = None,
 ) -> DataFrame:
     """Build and validate the class label table, then answer every event once.
 
@@ -168,7 +161,10 @@ def run_classifier(
     Returns the written outcomes.
     """
     label_table = labels(spark, tables, outputs.labels)
-    preds = predictions(spark, tables, label_table=label_table, events=events, threshold=threshold)
+    preds = predictions(
+        spark, tables, label_table=label_table, events=events, threshold=threshold,
+        load_model=load_model, make_fetcher=make_fetcher,
+    )
     write_table(classify.event_outcomes(preds), outputs.outcomes)
     outcomes = spark.read.parquet(outputs.outcomes)
     write_table(

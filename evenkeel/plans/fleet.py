@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.operators import fuel, telemetry
+from evenkeel.operators import fuel, lookup, telemetry
 from evenkeel.operators.arrivals import hub_redeliveries as _hub_redeliveries
 from evenkeel.operators.arrivals import late_arrivals as _late_arrivals
 from evenkeel.operators.joins import materialize
@@ -103,16 +103,19 @@ def cars_without_driver(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def enrich_via_lookup(spark: SparkSession, tables: str) -> DataFrame:
-    """Accepted readings with weather from a lookup service (here the stand-in grid service),
-    each distinct position called once; failed calls and bad replies fail only their rows."""
-    from evenkeel.operators.lookup import enrich_via_lookup as lookup, grid_weather_service
-
-    return lookup(
-        telemetry.accepted(_decoded(spark, tables)),
-        ["latitude", "longitude"],
-        grid_weather_service,
+    """Accepted readings with the weather a service replies for their position; the service here
+    is the table of stored replies. A failed call or bad reply fails only its readings."""
+    readings = telemetry.accepted(_decoded(spark, tables)).withColumn(
+        "position", F.concat("latitude", F.lit(","), "longitude")
+    )
+    found = lookup.enrich_via_lookup(
+        readings, ["position"], lookup.stored_replies(read_table(spark, tables, "weather_replies")),
         {"temperature": "bigint", "weatherCondition": "string"},
     )
+    return found.select(
+        "message_id", "partition", "sequence_number", "id", "latitude", "longitude",
+        "temperature", "weatherCondition", "error",
+    )
 
 
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
@@ -221,8 +224,7 @@ def handle_messages(
     drivers: DataFrame,
     *,
     threshold: float = telemetry.PRESSURE_THRESHOLD,
-    positions: int | None = None,
-    drivers_rows: int | None = None,
+    weather_checked: bool = False,
 ) -> DataFrame:
     """Decode, alarm and enrich every message: one row per message with ``outcome``
     (``rejected``, ``no_weather`` or ``enriched``), ``alarm``, ``error`` and the enriched fields.
@@ -232,8 +234,7 @@ def handle_messages(
     """
     decoded = telemetry.decode_telemetry(messages)
     with_lookups = telemetry.with_driver(
-        telemetry.with_weather(decoded, weather, positions=positions), drivers,
-        drivers_rows=drivers_rows,
+        telemetry.with_weather(decoded, weather, checked=weather_checked), drivers,
     )
     rejected = F.col("error").isNotNull()
     outcome = (
@@ -280,8 +281,7 @@ def run_sensor_handler(
     outputs: SensorOutputs,
     *,
     threshold: float = telemetry.PRESSURE_THRESHOLD,
-    positions: int | None = None,
-    drivers_rows: int | None = None,
+    weather_checked: bool = False,
 ) -> DataFrame:
     """Run the sensor handler: check the weather table, handle every message once, write the
     per-message table, then the three outputs from it. Returns the per-message results.
@@ -289,11 +289,10 @@ def run_sensor_handler(
     Writing the handled table first cuts the lineage: the outputs read it back instead of
     decoding again, and an executor lost during the output writes costs only a re-read.
     """
-    if positions is None:
-        positions = telemetry.check_weather_cells(weather)
+    if not weather_checked:
+        telemetry.check_weather_cells(weather)
     handled = handle_messages(
-        messages, weather, drivers, threshold=threshold, positions=positions,
-        drivers_rows=drivers_rows,
+        messages, weather, drivers, threshold=threshold, weather_checked=True,
     )
     write_table(handled, outputs.handled)
     written = messages.sparkSession.read.parquet(outputs.handled)

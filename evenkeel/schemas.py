@@ -12,6 +12,9 @@ WEATHER_CELLS = (
     "cell_id BIGINT, latitude STRING, longitude STRING, temperature BIGINT, weatherCondition STRING"
 )
 
+#: What a weather service replied per position (``latitude,longitude`` as text).
+WEATHER_REPLIES = "position STRING, status INT, body STRING"
+
 #: Driver assigned to each car.
 CAR_DRIVERS = "car_id STRING, driver_id STRING, driver_name STRING, assigned_at TIMESTAMP"
 
@@ -33,6 +36,7 @@ TABLES = {
     "fleet_messages": HUB_MESSAGE,
     "enriched_messages": HUB_MESSAGE,
     "weather_cells": WEATHER_CELLS,
+    "weather_replies": WEATHER_REPLIES,
     "car_drivers": CAR_DRIVERS,
     "sns_posts": SNS_POSTS,
     "cloud_events": CLOUD_EVENTS,

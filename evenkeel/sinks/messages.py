@@ -47,7 +47,7 @@ def write_json_stream(
     checkpoint never repeat rows. Returns the started query.
     """
     writer = (
-        df.coalesce(files)
+        df.repartition(files)
         .writeStream.outputMode("append")
         .format("json")
         .option("path", path)

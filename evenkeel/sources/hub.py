@@ -25,11 +25,9 @@ PER_PARTITION_CAP = 400
 HUB_COLUMNS = ("message_id", "partition", "sequence_number", "enqueuedTime", "body")
 
 
-def capture_slices(messages: DataFrame, per_partition: int | None = PER_PARTITION_CAP) -> DataFrame:
+def capture_slices(messages: DataFrame, per_partition: int = PER_PARTITION_CAP) -> DataFrame:
     """Add ``slice``: messages ``[k * cap, (k + 1) * cap)`` of each partition, in arrival order,
-    form slice ``k``. Without a cap every message is in slice 0."""
-    if per_partition is None:
-        return messages.withColumn("slice", F.lit(0).cast("bigint"))
+    form slice ``k``."""
     return arrival_positions(messages).withColumn(
         "slice", F.floor(F.col("position") / F.lit(per_partition))
     ).drop("position")
@@ -45,9 +43,13 @@ def write_hub_capture(
 ) -> None:
     """Write a hub table as a capture folder, one Parquet file per slice.
 
-    ``per_partition=None`` writes the whole table as one slice (no cap). ``slices=(first, stop)`` writes only slices ``first <= k < stop`` (``stop`` None for all
-    remaining), so a table can land in several steps.
+    ``slices=(first, stop)`` writes only slices ``first <= k < stop`` (``stop`` None for all
+    remaining), so a table can land in several steps. ``per_partition=None`` sets no cap: every
+    task writes its own rows, to be read as one micro-batch (``files_per_trigger=None``).
     """
+    if per_partition is None:
+        messages.select(*HUB_COLUMNS).write.mode(mode).parquet(folder)
+        return
     sliced = capture_slices(messages.select(*HUB_COLUMNS), per_partition)
     if slices is not None:
         first, stop = slices

@@ -20,20 +20,14 @@ DECODED_TABLES = frozenset(
 )
 
 
-#: Largest input (rows) that is redistributed to use every task slot.
-SPREAD_MAX_ROWS = 5_000_000
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer input splits than slots.
 
-
-def spread(df: DataFrame, max_rows: int = SPREAD_MAX_ROWS) -> DataFrame:
-    """Spread a small scan over all task slots when it has fewer input splits than slots.
-
-    A small table - a single file with one row group is read by one task - is redistributed
-    round-robin so that the per-row decoding that follows uses every core; the shuffle moves at
-    most ``max_rows`` rows (counted from Parquet footers). Larger tables are left alone: the
-    scan splits them, and reshuffling them would cost more than it saves.
+    A table in one file is read by few tasks; its rows are dealt round-robin so that the decoding
+    that follows uses every core. A table with a split for every slot is left as it is.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots and df.count() <= max_rows:
+    if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 

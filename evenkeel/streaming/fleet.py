@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel.operators import telemetry
-from evenkeel.operators.joins import checked_rows
 from evenkeel.plans.fleet import SensorOutputs, run_sensor_handler
 from evenkeel.sinks.messages import publish_json, write_table
 from evenkeel.streaming.batches import batch_folder, start_batches
@@ -35,15 +34,14 @@ def run_fleet_sensor_stream(
 ) -> StreamingQuery:
     """Handle a stream of raw fleet messages; outputs go to ``output/{handled,alarms,enriched,
     rejects}/batch_id=N``."""
-    positions = telemetry.check_weather_cells(weather)
-    drivers_rows = checked_rows(drivers)
+    telemetry.check_weather_cells(weather)
     root = SensorOutputs.under(output)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         outputs = SensorOutputs(*(batch_folder(p, batch_id) for p in (
             root.handled, root.alarms, root.enriched, root.rejects)))
         run_sensor_handler(batch, weather, drivers, outputs, threshold=threshold,
-                           positions=positions, drivers_rows=drivers_rows)
+                           weather_checked=True)
 
     return start_batches(messages, each, checkpoint, trigger)
 

@@ -106,7 +106,8 @@ def test_replayed_micro_batch_overwrites_its_output(spark, tmp_path, small_table
 
     def run():
         return run_to_end(fleet.run_fleet_sensor_stream(
-            read_hub_capture_stream(spark, landing), weather, drivers, out, ckpt, trigger=ONCE))
+            read_hub_capture_stream(spark, landing, files_per_trigger=None), weather, drivers,
+            out, ckpt, trigger=ONCE))
 
     run()
     first = sorted(spark.read.parquet(os.path.join(out, "handled")).collect())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.operators import telemetry as T
-from evenkeel.operators.joins import lookup_join
+from evenkeel.operators.lookup import enrich_via_lookup, stored_replies
 
 T0 = datetime.datetime(2026, 5, 4, 0, 0, 0)
 
@@ -125,21 +125,22 @@ def test_driver_lookup_is_exact_and_never_drops(spark):
     assert got == [(" 1000012 ", ""), ("01000012", ""), ("1000012", "D1"), ("7", "D7"), ("7", "D7")]
 
 
-def test_salted_lookup_join_equals_broadcast_join(spark):
-    # one hot key holding most rows, some keys without a match
-    facts = spark.createDataFrame(
-        [(i, "hot" if i % 4 else f"k{i % 7}") for i in range(400)], "n BIGINT, key STRING"
+def test_hot_car_gets_its_driver_with_and_without_broadcast(spark):
+    # one car sends most readings, some cars have no driver
+    readings = spark.createDataFrame(
+        [(i, "hot" if i % 4 else f"k{i % 7}") for i in range(400)], "n BIGINT, id STRING"
     )
-    lookup = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3)], "key STRING, v INT")
-    for how in ("left", "inner", "left_anti", "left_semi"):
-        small = lookup_join(facts, lookup, ["key"], how)
-        salted = lookup_join(facts, lookup, ["key"], how, broadcast_max_rows=0, salt_buckets=5)
-        assert sorted(small.collect()) == sorted(salted.collect()), how
-    cond_l = lookup.withColumnRenamed("key", "lk")
-    a = lookup_join(facts, cond_l, facts["key"] == cond_l["lk"], "left", lookup_keys=["lk"])
-    b = lookup_join(facts, cond_l, facts["key"] == cond_l["lk"], "left", lookup_keys=["lk"],
-                    broadcast_max_rows=0, salt_buckets=3)
-    assert sorted(a.collect()) == sorted(b.select(*a.columns).collect())
+    drivers = drivers_table(spark, [("hot", "D1", "N", T0), ("k0", "D2", "N", T0)])
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    found = []
+    try:
+        for threshold in (usual, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            found.append({r["n"]: r["driver_id"] for r in T.with_driver(readings, drivers).collect()})
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    names = {"hot": "D1", "k0": "D2"}
+    assert found == [{i: names.get("hot" if i % 4 else f"k{i % 7}") for i in range(400)}] * 2
 
 
 def test_counts_per_exact_id_text(spark):
@@ -167,27 +168,29 @@ def test_enriched_messages_round_trip(spark):
     assert '"driver_id"' not in values.filter(F.col("message_id") == 1).first()["value"]
 
 
-def test_lookup_service_failures_stay_on_their_rows(spark):
-    from evenkeel.operators.lookup import enrich_via_lookup, grid_weather_service
-
-    bodies = [
-        '{"id":"a","latitude":"45.10","longitude":"7.00"}',
-        '{"id":"b","latitude":"45.10","longitude":"7.00"}',
-        '{"id":"c","latitude":"","longitude":"7.00"}',
-        '{"id":"d","latitude":"45.100","longitude":"7.000"}',
+def test_lookup_failures_and_bad_replies_stay_on_their_rows(spark):
+    # made up for the test: what a service replied per key
+    replies = [
+        ("ok", 200, '{"temperature": 7, "weatherCondition": "rain", "wind": 3}', (7, "rain", None)),
+        ("absent", 200, '{"weatherCondition": null}', (0, "", None)),
+        ("busy", 503, '{"temperature": 7}', (None, None, "lookup_failed")),
+        ("fraction", 200, '{"temperature": 21.5}', (None, None, "bad_reply")),
+        ("text", 200, '{"temperature": "21"}', (None, None, "bad_reply")),
+        ("number", 200, '{"weatherCondition": 1}', (None, None, "bad_reply")),
+        ("page", 200, "<html>", (None, None, "bad_reply")),
+        ("two", 200, "{}{}", (None, None, "bad_reply")),
+        ("nothing", 200, None, (None, None, "bad_reply")),
     ]
-    readings = T.accepted(T.decode_telemetry(messages(spark, bodies)))
-    out = {r["id"]: r for r in enrich_via_lookup(
-        readings, ["latitude", "longitude"], grid_weather_service,
-        {"temperature": "bigint", "weatherCondition": "string"}).collect()}
-    service = grid_weather_service()
-    import json as _json
-    expected = _json.loads(service({"latitude": "45.10", "longitude": "7.00"}))
-    assert (out["a"]["temperature"], out["a"]["weatherCondition"]) == (expected["temperature"], expected["weatherCondition"])
-    assert out["a"]["lookup_error"] is None and out["b"]["temperature"] == out["a"]["temperature"]
-    assert out["c"]["lookup_error"].startswith("lookup_failed") and out["c"]["temperature"] is None
-    assert out["d"]["lookup_error"] == "bad_reply" and out["d"]["weatherCondition"] is None
-    assert len(out) == 4
+    table = spark.createDataFrame([r[:3] for r in replies], "position STRING, status INT, body STRING")
+    expected = {r[0]: r[3] for r in replies} | {"unknown": (None, None, "lookup_failed")}
+    keys = [(k,) for k in expected for _ in range(2)]
+    rows = enrich_via_lookup(
+        spark.createDataFrame(keys, "position STRING"), ["position"], stored_replies(table),
+        {"temperature": "bigint", "weatherCondition": "string"},
+    ).collect()
+    assert len(rows) == len(keys)
+    for r in rows:
+        assert (r["temperature"], r["weatherCondition"], r["error"]) == expected[r["position"]], r
 
 
 def test_handler_alarms_even_when_weather_lookup_fails(spark, tmp_path):

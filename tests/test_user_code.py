@@ -1,12 +1,15 @@
 """Functions that callers pass in: the right one is called, and once per key."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from evenkeel.functions import json as J
 from evenkeel.operators import classify
 from evenkeel.operators.fetch import fetch_with
-from evenkeel.operators.lookup import enrich_via_lookup
+from evenkeel.operators.lookup import client_service, enrich_via_lookup
+from evenkeel.plans.classifier import ClassifierOutputs, run_classifier
 
 
 def constant_model(score):
@@ -37,7 +40,7 @@ def test_each_key_and_url_is_asked_for_once(spark, tmp_path):
         return ask
 
     keys = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "k string")
-    rows = enrich_via_lookup(keys, ["k"], make, {"t": "bigint"}).collect()
+    rows = enrich_via_lookup(keys, ["k"], client_service(make), {"t": "bigint"}).collect()
     assert sorted((r["k"] or "", r["t"]) for r in rows) == [("", None), ("a", 5), ("a", 5), ("b", 5)]
     urls = spark.createDataFrame([(1, "u"), (2, "u"), (3, "v")], "message_id long, url string")
     assert {bytes(r["content"]) for r in fetch_with(urls, make).collect()} == {b"bytes"}
@@ -70,3 +73,38 @@ def test_long_labels_are_read(spark):
     line = "n00000001\t" + "x" * 20_000
     rows = classify.read_label_map(spark.createDataFrame([(1, line)], "line_no long, line string"))
     assert len(rows.first()["label"]) == 20_000
+
+
+def test_classifier_job_uses_the_callers_model_and_fetcher(spark, tmp_path):
+    # made up for the test: three blobs, of which one is missing and one cannot be scored
+    def make_fetcher():
+        return {"https://a.invalid/cat": b"cat", "https://a.invalid/odd": b"odd"}.__getitem__
+
+    def load_model():
+        return lambda content: {b"cat": [0.25, 0.75]}[content]
+
+    bodies = [
+        json.dumps({"eventType": "Microsoft.Storage.BlobCreated",
+                    "data": {"url": f"https://a.invalid/{name}"}})
+        for name in ("cat", "odd", "gone", "cat")
+    ]
+    events = spark.createDataFrame(
+        [(n, None, None, body) for n, body in enumerate(bodies)],
+        "message_id long, ce_type string, received_at timestamp, body string",
+    )
+    files = {
+        "label_lines": ["n1\tdog", "n2\tcat"],
+        "class_map_lines": ["  target_class: 0", '  uid: "n1"', "  target_class: 1", '  uid: "n2"'],
+    }
+    for name, lines in files.items():
+        spark.createDataFrame(list(enumerate(lines, 1)), "line_no long, line string").write.parquet(
+            str(tmp_path / f"{name}.parquet")
+        )
+    rows = run_classifier(
+        spark, events, str(tmp_path), ClassifierOutputs.under(str(tmp_path / "out")),
+        load_model=load_model, make_fetcher=make_fetcher,
+    ).collect()
+    assert {r["message_id"]: (r["outcome"], r["noun"], r["percent"]) for r in rows} == {
+        0: ("ok", "cat", 75), 1: ("inference_failed", None, None), 2: ("fetch_failed", None, None),
+        3: ("ok", "cat", 75),
+    }
