@@ -13,8 +13,7 @@ allows, in Structured Streaming:
   fetcher), scoring, labelling and captions (``operators.cloudevents``, ``operators.fetch``,
   ``operators.classify``).
 
-Lookups go through ``operators.joins.lookup_join``: broadcast only under a checked row bound,
-otherwise a salted or plain shuffle join.
+Lookups are plain joins that Spark plans by the size of the lookup table.
 
 ``plans`` wires the operators into whole jobs over a folder of tables, ``streaming`` runs them
 continuously, ``sources`` and ``sinks`` hold the readers and writers.
