@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions import json as J
 from evenkeel.functions.text import strip_whitespace
+from evenkeel.operators.joins import materialize
 
 S3_CREATED = "aws.s3.object.created"
 BLOB_CREATED = "Microsoft.Storage.BlobCreated"
@@ -98,20 +99,23 @@ def object_location():
 def cloud_event_resends(events: DataFrame) -> DataFrame:
     """Storage events delivered more than once with the same type and body: one row per
     repeated delivery content with its event type, the number of deliveries and the first and
-    last message ids."""
-    return (
-        events.groupBy("ce_type", "body")
+    last message ids.
+
+    Bodies are told apart by their digest; only the first of every repeated one is parsed.
+    """
+    repeated = materialize(
+        events.groupBy("ce_type", F.sha2("body", 256).alias("digest"))
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("message_id").alias("first_message_id"),
             F.max("message_id").alias("last_message_id"),
         )
         .filter(F.col("deliveries") > 1)
-        .join(
-            normalize_cloudevents(events).select(
-                F.col("message_id").alias("first_message_id"), "event_type"
-            ),
-            "first_message_id",
-        )
-        .select("first_message_id", "last_message_id", "event_type", "deliveries")
+    )
+    firsts = repeated.select(F.col("first_message_id").alias("message_id"))
+    types = normalize_cloudevents(events.join(firsts, "message_id", "left_semi")).select(
+        F.col("message_id").alias("first_message_id"), "event_type"
+    )
+    return repeated.join(types, "first_message_id").select(
+        "first_message_id", "last_message_id", "event_type", "deliveries"
     )

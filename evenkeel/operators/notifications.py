@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions import json as J
+from evenkeel.operators.joins import materialize
 
 SUBSCRIPTION = "SubscriptionConfirmation"
 
@@ -167,12 +168,14 @@ def bucket_object_totals(events: DataFrame) -> DataFrame:
 def notification_redeliveries(posts: DataFrame) -> DataFrame:
     """Posts delivered again with an identical body: one row per repeated body with its
     envelope's ``MessageId`` (NULL for a body that is not an envelope), the number of
-    deliveries and the first and last post ids and arrival times."""
-    timed = decode_sns(posts, keep_body=True, keep=("received_at",))
-    return (
-        timed.groupBy("body")
+    deliveries and the first and last post ids and arrival times.
+
+    Bodies are told apart by their digest; only one of every repeated body is moved and parsed.
+    """
+    marked = posts.withColumn("digest", F.coalesce(F.sha2("body", 256), F.lit("")))
+    repeated = materialize(
+        marked.groupBy("digest")
         .agg(
-            F.first("MessageId").alias("MessageId"),
             F.count(F.lit(1)).alias("deliveries"),
             F.min("post_id").alias("first_post_id"),
             F.max("post_id").alias("last_post_id"),
@@ -180,5 +183,9 @@ def notification_redeliveries(posts: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received"),
         )
         .filter(F.col("deliveries") > 1)
-        .drop("body")
+    )
+    bodies = marked.join(repeated.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])
+    envelopes = decode_sns(bodies, keep=("digest",)).select("digest", "MessageId")
+    return repeated.join(envelopes, "digest").select(
+        "MessageId", *[c for c in repeated.columns if c != "digest"]
     )

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,12 +203,24 @@ def hourly_active_cars(spark: SparkSession, tables: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SensorOutputs:
-    """Folders the sensor handler writes: per-message results and the three outputs."""
+    """Where the sensor handler writes: per-message results and the three outputs.
+
+    Each is a folder. With ``broker``, the options of a Kafka connection, ``alarms`` and
+    ``enriched`` are topics instead.
+    """
 
     handled: str
     alarms: str
     enriched: str
     rejects: str
+    broker: Mapping[str, str] | None = None
+
+    def publish(self, messages: DataFrame, to: str) -> None:
+        """Write messages to one of the message outputs."""
+        if self.broker is None:
+            publish_json(messages, to)
+        else:
+            publish_json(messages, format="kafka", options={**self.broker, "topic": to})
 
     @classmethod
     def under(cls, folder: str) -> SensorOutputs:
@@ -263,9 +276,9 @@ def write_sensor_outputs(handled: DataFrame, outputs: SensorOutputs) -> None:
         "message_id", F.col("id").alias("ID"), F.lit(telemetry.LOW_PRESSURE_TYPE).alias("Type"),
         "tirePressure",
     )
-    publish_json(telemetry.alarm_messages(alarms), outputs.alarms)
+    outputs.publish(telemetry.alarm_messages(alarms), outputs.alarms)
     enriched = handled.filter(F.col("outcome") == "enriched")
-    publish_json(telemetry.enriched_reading_messages(enriched), outputs.enriched)
+    outputs.publish(telemetry.enriched_reading_messages(enriched), outputs.enriched)
     write_table(
         handled.filter(F.col("outcome") == "no_weather").select(
             "message_id", "partition", "sequence_number", "id", "latitude", "longitude", "error"

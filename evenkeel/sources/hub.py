@@ -57,12 +57,12 @@ def write_hub_capture(
         if stop is not None:
             cond = cond & (F.col("slice") < stop)
         sliced = sliced.filter(cond)
-    (
-        sliced.repartition("slice")
-        .write.mode(mode)
-        .partitionBy("slice")
-        .parquet(folder)
-    )
+    write_slices(sliced, folder, mode=mode)
+
+
+def write_slices(sliced: DataFrame, folder: str, *, mode: str = "append") -> None:
+    """Write messages that have their ``slice``, one file per slice."""
+    sliced.repartition("slice").write.mode(mode).partitionBy("slice").parquet(folder)
 
 
 def read_hub_capture_stream(
@@ -75,12 +75,38 @@ def read_hub_capture_stream(
     return reader.parquet(folder).select(*HUB_COLUMNS)
 
 
+#: What connectors call a record's partition, position, arrival time and content.
+CONNECTOR_COLUMNS = {
+    "kafka": ("partition", "offset", "timestamp", "value"),
+    "eventhubs": ("partition", "sequenceNumber", "enqueuedTime", "body"),
+}
+
+
+def hub_messages(records: DataFrame, format: str) -> DataFrame:
+    """Records of a connector as hub messages. ``message_id`` is made of the partition and the
+    position in it, so a record keeps its id when it is read again."""
+    partition, position, arrived, body = map(F.col, CONNECTOR_COLUMNS[format])
+    partition, position = partition.cast("int"), position.cast("bigint")
+    return records.select(
+        F.shiftleft(partition.cast("bigint"), 48).bitwiseOR(position).alias("message_id"),
+        partition.alias("partition"),
+        position.alias("sequence_number"),
+        arrived.cast("timestamp").alias("enqueuedTime"),
+        body.cast("binary").alias("body"),
+    )
+
+
 def read_message_stream(
     spark: SparkSession, format: str, options: Mapping[str, str]
 ) -> DataFrame:
-    """Stream a hub through a connector (``kafka``, ``eventhubs``...), keeping its options,
-    including its rate cap."""
-    return spark.readStream.format(format).options(**options).load()
+    """Stream a hub through a connector (``kafka`` or ``eventhubs``) with its options, including
+    its rate cap."""
+    return hub_messages(spark.readStream.format(format).options(**options).load(), format)
+
+
+def read_messages(spark: SparkSession, format: str, options: Mapping[str, str]) -> DataFrame:
+    """What a hub holds now, read once through a connector."""
+    return hub_messages(spark.read.format(format).options(**options).load(), format)
 
 
 def landed_messages(messages: DataFrame) -> DataFrame:

@@ -1,70 +1,84 @@
-"""Per-micro-batch views of a hub stream: lateness behind the watermark, and batch-only means.
-
-Spark drops rows behind the watermark inside stateful operators and only counts them
-(``numRowsDroppedByWatermark``). To list them, each micro-batch compares its rows with the
-watermark that applies to it: the largest event time of all earlier micro-batches minus the
-delay, which is how Spark computes it. Each micro-batch records its own largest event time in
-``output/maxima/batch_id=N``, so the earlier maxima are read back from the output (a small
-table, one row per batch), and a replay recomputes the same answer.
+"""Readings a hub stream drops behind its watermark, and means of single micro-batches.
+
+Spark drops rows of closed windows inside stateful operators and only counts them
+(``numRowsDroppedByWatermark``). To name them, a stream with the same window and watermark writes
+every reading it counted (:func:`run_counted_readings`). What the hub holds beyond these in a closed
+window is what Spark dropped (:func:`dropped_readings`).
 """
 
 from __future__ import annotations
 
-import datetime
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from evenkeel.operators import fuel
 from evenkeel.sinks.messages import write_table
 from evenkeel.streaming.batches import batch_folder, start_batches
+from evenkeel.streaming.fuel import WATERMARK_DELAY, with_event_time
 
 TRIGGER = {"processingTime": "10 seconds"}
 
-
-def _delay_seconds(delay: str) -> float:
-    number, unit = delay.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600}[unit.rstrip("s")]
-    return float(number) * scale
+#: What :func:`run_counted_readings` writes.
+COUNTED = "message_id BIGINT, enqueuedTime TIMESTAMP, window_end TIMESTAMP, counted BIGINT"
 
 
-def run_watermark_drops(
+def run_counted_readings(
     messages: DataFrame,
     output: str,
     checkpoint: str,
     *,
-    delay: str = "1 minute",
+    delay: str = WATERMARK_DELAY,
+    window: str = fuel.WINDOW,
     trigger: Mapping[str, object] = TRIGGER,
 ) -> StreamingQuery:
-    """List the readings a stream with a ``delay`` watermark on arrival time drops.
-
-    Writes ``output/dropped/batch_id=N`` (``message_id, enqueuedTime, watermark``) and the
-    batch's largest event time to ``output/maxima/batch_id=N``.
+    """Append every reading that a windowed stream with a ``delay`` watermark counts to
+    ``output``, once its window closes. Its state holds the readings of open windows."""
+    readings = with_event_time(
+        fuel.parse_enriched(messages).select("message_id", "enqueuedTime"), delay
+    )
+    # A stream may group by one event-time column: the window. The time itself is a plain copy.
+    arrived = F.timestamp_micros(F.unix_micros("enqueuedTime"))
+    counted = (
+        readings.groupBy(
+            F.window("enqueuedTime", window).alias("w"), "message_id", arrived.alias("arrived")
+        )
+        .agg(F.count(F.lit(1)).alias("counted"))
+        .select(
+            "message_id", F.col("arrived").alias("enqueuedTime"),
+            F.col("w.end").alias("window_end"), "counted",
+        )
+    )
+    return (
+        counted.writeStream.outputMode("append").format("parquet")
+        .option("path", output).option("checkpointLocation", checkpoint)
+        .trigger(**trigger).start()
+    )
+
+
+def dropped_readings(
+    messages: DataFrame, counted: DataFrame, *, window: str = fuel.WINDOW
+) -> DataFrame:
+    """Readings of ``messages`` that the stream behind ``counted`` dropped: ``message_id``,
+    ``enqueuedTime``, ``window_end`` and ``dropped``, how many of its copies.
+
+    Only windows that have closed are judged: those up to the last one in ``counted``.
     """
-    delay_s = _delay_seconds(delay)
-    maxima_root = os.path.join(output, "maxima")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        readings = fuel.parse_enriched(batch).select("message_id", "enqueuedTime")
-        try:
-            earlier = spark.read.parquet(maxima_root).filter(F.col("batch_id") < batch_id)
-            latest = earlier.agg(F.max("max_time")).first()[0]
-        except AnalysisException:
-            latest = None
-        watermark = None if latest is None else latest - datetime.timedelta(seconds=delay_s)
-        dropped = readings.filter(F.lit(watermark).isNotNull() & (
-            F.col("enqueuedTime") < F.lit(watermark))).withColumn(
-            "watermark", F.lit(watermark).cast("timestamp"))
-        write_table(dropped, batch_folder(os.path.join(output, "dropped"), batch_id))
-        write_table(readings.agg(F.max("enqueuedTime").alias("max_time")),
-                    batch_folder(maxima_root, batch_id))
-
-    return start_batches(messages, each, checkpoint, trigger)
+    closed = counted.agg(F.max("window_end")).first()[0]
+    keys = ["message_id", "enqueuedTime", "window_end"]
+    arrived = fuel.parse_enriched(messages).select(
+        "message_id", "enqueuedTime", F.window("enqueuedTime", window)["end"].alias("window_end"),
+        F.lit(1).cast("bigint").alias("copies"),
+    )
+    return (
+        arrived.unionByName(counted.select(*keys, (-F.col("counted")).alias("copies")))
+        .where(F.col("window_end") <= F.lit(closed).cast("timestamp"))
+        .groupBy(*keys)
+        .agg(F.sum("copies").alias("dropped"))
+        .where("dropped > 0")
+    )
 
 
 def run_batch_fuel_mean(

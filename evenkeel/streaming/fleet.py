@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -31,15 +32,21 @@ def run_fleet_sensor_stream(
     *,
     trigger: Mapping[str, object] = TRIGGER,
     threshold: float = telemetry.PRESSURE_THRESHOLD,
+    topics: SensorOutputs | None = None,
 ) -> StreamingQuery:
     """Handle a stream of raw fleet messages; outputs go to ``output/{handled,alarms,enriched,
-    rejects}/batch_id=N``."""
+    rejects}/batch_id=N``. With ``topics``, alarms and enriched readings go to its broker, where
+    a replayed micro-batch may repeat them."""
     telemetry.check_weather_cells(weather)
     root = SensorOutputs.under(output)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         outputs = SensorOutputs(*(batch_folder(p, batch_id) for p in (
             root.handled, root.alarms, root.enriched, root.rejects)))
+        if topics is not None:
+            outputs = replace(
+                outputs, alarms=topics.alarms, enriched=topics.enriched, broker=topics.broker
+            )
         run_sensor_handler(batch, weather, drivers, outputs, threshold=threshold,
                            weather_checked=True)
 

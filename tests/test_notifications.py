@@ -76,3 +76,10 @@ def test_outcomes_and_totals(spark, tmp_path):
     totals = N.bucket_object_totals(N.s3_object_events(N.decode_sns(posts(spark, BODIES + BODIES[:1]))))
     got = {(r["bucket"], r["eventName"]): (r["records"], r["total_size"], r["keys"]) for r in totals.collect()}
     assert got == {("b1", "ObjectCreated:Put"): (4, 30, 2), ("b2", "ObjectRemoved:Delete"): (1, 0, 1)}
+
+
+def test_redeliveries_name_the_repeated_body(spark):
+    bodies = [envelope("{}"), "no json", envelope("{}"), None, "no json", envelope("{ }"), None]
+    got = {r["first_post_id"]: (r["MessageId"], r["deliveries"], r["last_post_id"])
+           for r in N.notification_redeliveries(posts(spark, bodies)).collect()}
+    assert got == {0: ("m", 2, 2), 1: (None, 2, 4), 3: (None, 2, 6)}

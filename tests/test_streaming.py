@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators import fuel as fuel_ops
 from evenkeel.plans.fleet import SensorOutputs, run_sensor_handler
-from evenkeel.sources.hub import read_hub_capture_stream, write_hub_capture
+from evenkeel.sources.hub import hub_messages, read_hub_capture_stream, write_hub_capture
 from evenkeel.streaming import drops, fleet, fuel
 from evenkeel.streaming.batches import run_to_end
 
@@ -34,22 +34,23 @@ def test_late_rows_are_dropped_and_open_windows_held(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
     next_id = 0
     spark_dropped = 0
-    for batch in ([1, 2, 11, 12], [200], [201], [3], [400]):
+    for batch in ([1, 2, 11, 12], [200], [201], [3, 140], [400]):
         next_id = land_batch(spark, landing, next_id, batch)
         stream = read_hub_capture_stream(spark, landing)
         query = run_to_end(fuel.run_stream_fuel_stats(stream, out, ckpt, trigger=ONCE))
         spark_dropped += sum(op.get("numRowsDroppedByWatermark", 0)
                              for p in query.recentProgress for op in p["stateOperators"])
     windows = sorted((r["window_start"] - T0).total_seconds() for r in spark.read.parquet(out).collect())
-    assert windows == [0, 10, 200]  # the row at second 3 came too late; 400 is still open
+    # The row at second 3 came too late; 140 is behind the watermark (141), but its window was open.
+    assert windows == [0, 10, 140, 200]
     counts = {(r["window_start"] - T0).total_seconds(): r for r in spark.read.parquet(out).collect()}
     assert counts[0]["fuel_avg"] == 1.5  # seconds 1 and 2 only
 
-    wm_out, wm_ckpt = str(tmp_path / "drops"), str(tmp_path / "drops_ckpt")
-    run_to_end(drops.run_watermark_drops(read_hub_capture_stream(spark, landing), wm_out, wm_ckpt, trigger=ONCE))
-    dropped = spark.read.parquet(os.path.join(wm_out, "dropped")).collect()
-    # the file order is the landing order, so exactly the row at second 3 is late
-    assert [(r["enqueuedTime"] - T0).total_seconds() for r in dropped] == [3.0]
+    counted, counted_ckpt = str(tmp_path / "counted"), str(tmp_path / "counted_ckpt")
+    run_to_end(drops.run_counted_readings(read_hub_capture_stream(spark, landing), counted, counted_ckpt, trigger=ONCE))
+    dropped = drops.dropped_readings(spark.read.parquet(landing), spark.read.schema(drops.COUNTED).parquet(counted)).collect()
+    # the file order is the landing order, so exactly the row at second 3 is dropped
+    assert [((r["enqueuedTime"] - T0).total_seconds(), r["dropped"]) for r in dropped] == [(3.0, 1)]
     assert spark_dropped == len(dropped)  # the same rows Spark's own watermark dropped
 
 
@@ -124,3 +125,38 @@ def test_replayed_micro_batch_overwrites_its_output(spark, tmp_path, small_table
     assert again == first and len(first) == messages.count()
     alarms = spark.read.text(os.path.join(out, "alarms")).count()
     assert alarms == sum(1 for r in first if r["alarm"])
+
+
+def test_connector_records_become_hub_messages(spark):
+    kafka = spark.createDataFrame([(None, b"{}", "cars", 3, 7, T0)],
+                                  "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    events = spark.createDataFrame([(b"{}", "3", "900", 7, T0)],
+                                   "body BINARY, partition STRING, offset STRING, sequenceNumber BIGINT, enqueuedTime TIMESTAMP")
+    expected = [((3 << 48) + 7, 3, 7, T0, b"{}")]
+    assert [tuple(r) for r in hub_messages(kafka, "kafka").collect()] == expected
+    assert [tuple(r) for r in hub_messages(events, "eventhubs").collect()] == expected
+
+
+def test_sensor_handler_publishes_to_topics(spark, tmp_path, monkeypatch):
+    from evenkeel.plans import fleet as plans
+
+    sent = {}
+    monkeypatch.setattr(plans, "publish_json", lambda messages, path=None, *, format="text", options=None: sent.update(
+        {options["topic"]: (format, options["servers"], [r["value"] for r in messages.collect()])}))
+    # made up for the test: one car with low pressure at a position with weather
+    body = json.dumps({"id": "7", "latitude": "1", "longitude": "2", "tirePressure": 1.5,
+                       "fuelEfficiencyPercentage": 50, "temperature": 20}).encode()
+    handled = plans.run_sensor_handler(
+        spark.createDataFrame([(1, 0, 1, T0, body)], HUB),
+        spark.createDataFrame([(1, "1", "2", 9, "clear")], plans_schema("WEATHER_CELLS")),
+        spark.createDataFrame([("7", "d", "n", T0)], plans_schema("CAR_DRIVERS")),
+        SensorOutputs(str(tmp_path / "handled"), "low", "enriched", str(tmp_path / "rejects"), {"servers": "b:1"}))
+    assert [r["outcome"] for r in handled.collect()] == ["enriched"]
+    assert sent["low"][:2] == sent["enriched"][:2] == ("kafka", "b:1")
+    assert json.loads(sent["low"][2][0])["ID"] == "7" and len(sent["enriched"][2]) == 1
+
+
+def plans_schema(name):
+    from evenkeel import schemas
+
+    return getattr(schemas, name)
