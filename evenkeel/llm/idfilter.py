@@ -46,8 +46,7 @@ def may_hold(ids: DataFrame) -> Column:
 
 def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """``documents`` without the rows whose ``doc_id`` is in ``ids`` (its one column)."""
-    listed = ids.toDF("doc_id")
-    marked = documents.withColumn("_listed", may_hold(ids))
-    free = marked.where(~F.col("_listed")).select(documents.columns)
-    rest = marked.where("_listed").join(listed, "doc_id", "left_anti").select(documents.columns)
-    return free.unionByName(rest)
+    marked = documents.select(F.struct("*").alias("row"), may_hold(ids).alias("listed"))
+    free = marked.where(~F.col("listed"))
+    rest = marked.where("listed").join(ids.toDF("id"), F.col("row.doc_id") == F.col("id"), "left_anti")
+    return free.unionByName(rest).select("row.*")
