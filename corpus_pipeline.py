@@ -21,11 +21,9 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     """Keep documents with a clear language, by a model of the labelled ones. Texts without a
     letter and ambiguous ones go."""
     guess = language.predict(docs, language.train(docs), F.col("text"))
-    return (
-        docs.withColumn("_guess", guess)
-        .where((F.col("_guess.lang") != language.UNDETERMINED) & ~F.col("_guess.ambiguous"))
-        .drop("_guess")
-    )
+    clear = (F.col("guess.lang") != language.UNDETERMINED) & ~F.col("guess.ambiguous")
+    guessed = docs.select(F.struct("*").alias("row"), guess.alias("guess"))
+    return guessed.where(clear).select("row.*")
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
