@@ -13,6 +13,45 @@ from evenkeel.operators.joins import materialize
 BLOCK = 1 << 16
 
 
+def _latest_before(messages: DataFrame, position: list[str], block: int) -> DataFrame:
+    """``_ahead`` per ``position`` (the hub partition's keys, then ``sequence_number``): the latest
+    ``enqueuedTime`` at a smaller sequence number. The first of a partition has no row."""
+    partition = position[:-1]
+    per_seq = (
+        messages.groupBy(*position)
+        .agg(F.max("enqueuedTime").alias("_seq_max"))
+        .withColumn("_block", F.floor(F.col("sequence_number") / F.lit(block)))
+    )
+    keys = [*partition, "_block"]
+    earlier_blocks = Window.partitionBy(*partition).orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    block_max = (
+        per_seq.groupBy(*keys)
+        .agg(F.max("_seq_max").alias("_block_max"))
+        .select(*keys, F.max("_block_max").over(earlier_blocks).alias("_before_block"))
+    )
+    earlier_in_block = Window.partitionBy(*keys).orderBy("sequence_number").rangeBetween(
+        Window.unboundedPreceding, -1
+    )
+    within = per_seq.withColumn("_in_block", F.max("_seq_max").over(earlier_in_block))
+    # computed once and written to the shared folder: Spark plans later joins by its size
+    return materialize(
+        within.join(block_max, keys).select(
+            *position, F.greatest(F.col("_in_block"), F.col("_before_block")).alias("_ahead")
+        ).filter(F.col("_ahead").isNotNull())
+    )
+
+
+def arrival_times(messages: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Add ``arrived``: the latest ``enqueuedTime`` up to a message in its hub partition, so a
+    message that comes late has the time of those it comes with."""
+    position = ["partition", "sequence_number"]
+    return messages.join(_latest_before(messages, position, block), position, "left").select(
+        *messages.columns, F.greatest("enqueuedTime", "_ahead").alias("arrived")
+    )
+
+
 def late_arrivals(
     hubs: Mapping[str, DataFrame], delay_seconds: float = 60.0, block: int = BLOCK
 ) -> DataFrame:
@@ -38,30 +77,7 @@ def late_arrivals(
         messages = messages.unionByName(f)
 
     position = ["hub", "partition", "sequence_number"]
-    per_seq = (
-        messages.groupBy(*position)
-        .agg(F.max("enqueuedTime").alias("_seq_max"))
-        .withColumn("_block", F.floor(F.col("sequence_number") / F.lit(block)))
-    )
-    keys = ["hub", "partition", "_block"]
-    earlier_blocks = Window.partitionBy("hub", "partition").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    block_max = (
-        per_seq.groupBy(*keys)
-        .agg(F.max("_seq_max").alias("_block_max"))
-        .select(*keys, F.max("_block_max").over(earlier_blocks).alias("_before_block"))
-    )
-    earlier_in_block = Window.partitionBy(*keys).orderBy("sequence_number").rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    within = per_seq.withColumn("_in_block", F.max("_seq_max").over(earlier_in_block))
-    # computed once and written to the shared folder: Spark plans the join below by its size
-    ahead = materialize(
-        within.join(block_max, keys).select(
-            *position, F.greatest(F.col("_in_block"), F.col("_before_block")).alias("_ahead")
-        ).filter(F.col("_ahead").isNotNull())
-    )
+    ahead = _latest_before(messages, position, block)
     joined = messages.join(ahead, position)
     lag = (F.unix_micros("_ahead") - F.unix_micros(F.col("enqueuedTime"))) / F.lit(1_000_000.0)
     return (
