@@ -9,12 +9,17 @@ Most anchors occur in one document only and are dropped first. Around the others
 is brought together and put into suffix order, where equal runs are neighbours and the smallest
 document among them is the earliest match of all (the longest previous factor, cut off at
 ``length``). Texts are packed into compressed chunks once, and spans to remove go back to them.
+
+An anchor at the edge of a common passage has other text around it in every document, more than one
+task can hold. The runs of such an anchor are dealt by their own hashes instead: a chunk sends each
+different run once, with the smallest document that holds it, and gets back the runs that a smaller
+document holds.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.hashing import Spans
+from evenkeel.llm.hashing import Spans, mix
 from evenkeel.operators.joins import materialize
 
 #: Bytes of a repeated run.
@@ -43,13 +48,19 @@ _PLACE = np.uint64((1 << 20) - 1)
 TASK_BYTES = 16 << 20
 SORTED = 1 << 20
 
+#: Places of one anchor whose texts are compared in one task. Above it, runs are dealt singly.
+MANY = 1 << 14
+
+#: A run, told apart by two hashes, and a document that holds it.
+_RUN = np.dtype([("key", np.uint64), ("other", np.uint64), ("id", np.int64)])
+
 #: Stands for a missing id: after all others.
 NO_ID = (1 << 63) - 1
 
 _CHUNKS = (
     "chunk string, ids array<bigint>, sizes array<bigint>, texts binary, carried array<string>"
 )
-_SPANS = "chunk string, docs binary, begins binary, ends binary"
+_SPANS = "chunk string, docs binary, begins binary, ends binary, runs binary"
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -131,16 +142,56 @@ def _among(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return chosen[np.minimum(np.searchsorted(chosen, values), len(chosen) - 1)] == values
 
 
-def _shared_anchors(chunks: DataFrame, buckets: int) -> DataFrame:
-    """Per chunk and bucket, the anchors that more than one document of the corpus holds."""
+def _runs(text: np.ndarray, doc_id: int, chosen: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the runs of a text that ``chosen(hashes, start)`` picks, and the runs."""
+    starts, runs = [np.zeros(0, np.int64)], [np.zeros(0, _RUN)]
+    for start in range(0, len(text) - LENGTH + 1, SLICE):
+        data = text[start : start + SLICE + LENGTH - 1]
+        hashes = Spans(data).every(LENGTH)
+        at = np.flatnonzero(chosen(hashes, start))
+        words = np.zeros((len(at), -(-LENGTH // 8) * 8), np.uint8)
+        words[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
+        found = np.zeros(len(at), _RUN)
+        for word in words.view(np.uint64).T:
+            found["other"] = mix(found["other"] ^ word)
+        found["key"], found["id"] = hashes[at], doc_id
+        starts.append(at + start)
+        runs.append(found)
+    return np.concatenate(starts), np.concatenate(runs)
+
+
+def _ordered(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of runs by their hashes, then document, and where each different run begins in it."""
+    order = np.lexsort((runs["id"], runs["other"], runs["key"]))
+    key, other = runs["key"][order], runs["other"][order]
+    fresh = np.ones(len(runs), bool)
+    fresh[1:] = (key[1:] != key[:-1]) | (other[1:] != other[:-1])
+    return order, np.flatnonzero(fresh)
+
+
+def _earliest(runs: np.ndarray) -> np.ndarray:
+    """For each run, the smallest document among those given that holds it."""
+    order, first = _ordered(runs)
+    out = np.zeros(len(runs), np.int64)
+    out[order] = np.repeat(runs["id"][order[first]], np.diff(np.append(first, len(runs))))
+    return out
+
+
+def _shared_anchors(chunks: DataFrame, buckets: int, many: int) -> DataFrame:
+    """Per chunk and bucket, the anchors that more than one document of the corpus holds: those in
+    up to about ``many`` places, and the others."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found = [np.unique(anchors(t)[0]) for t in _unpack(row["sizes"], row["texts"])]
+                found = []
+                for text in _unpack(row["sizes"], row["texts"]):
+                    values, times = np.unique(anchors(text)[0], return_counts=True)
+                    found.append(np.repeat(values, np.where(times < 8, 1, times)))
                 values, times = np.unique(np.concatenate(found), return_counts=True)
-                # Twice when two documents here have it: then it is shared, whatever others hold.
-                bucket, short = _short(np.repeat(values, np.minimum(times, 2)), buckets)
+                # Twice or more when two documents here have it: then it is shared, whatever others
+                # hold. Each further copy stands for twice as many places.
+                bucket, short = _short(np.repeat(values, np.frexp(times)[1]), buckets)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 filled = np.flatnonzero(np.diff(cuts))
@@ -156,26 +207,53 @@ def _shared_anchors(chunks: DataFrame, buckets: int) -> DataFrame:
         held = [_whole(x) for x in table.column("anchors").to_pylist()]
         values = np.sort(np.concatenate(held))
         shared = np.unique(values[1:][values[1:] == values[:-1]])
-        kept = [_six(values[_among(values, shared)]) for values in held]
-        return table.set_column(2, "anchors", pa.array(kept, pa.binary()))
+        held = [np.unique(v[_among(v, shared)], return_counts=True) for v in held]
+        places = np.zeros(len(shared), np.int64)
+        for values, copies in held:
+            places[np.searchsorted(shared, values)] += 1 << copies
+        often = [_among(values, shared[places > many]) for values, _ in held]
+        return pa.table({
+            "chunk": table.column("chunk"), "bucket": table.column("bucket"),
+            "anchors": pa.array([_six(v[~o]) for (v, _), o in zip(held, often)], pa.binary()),
+            "often": pa.array([_six(v[o]) for (v, _), o in zip(held, often)], pa.binary()),
+        })
 
     schema = "chunk string, bucket int, anchors binary"
-    return chunks.drop("carried").mapInArrow(deal, schema).groupBy("bucket").applyInArrow(meet, schema)
+    return chunks.drop("carried").mapInArrow(deal, schema).groupBy("bucket").applyInArrow(
+        meet, schema + ", often binary"
+    )
+
+
+def _earlier_runs(rows: list[dict]) -> pa.Table:
+    """The runs of each chunk that a smaller document holds, with the smallest one."""
+    runs = np.concatenate([np.frombuffer(r["keys"], _RUN) for r in rows])
+    earliest = _earliest(runs)
+    late = runs["id"] > earliest
+    runs["id"] = earliest
+    ends = np.cumsum([len(r["keys"]) // _RUN.itemsize for r in rows])[:-1]
+    none = [b""] * len(rows)
+    return pa.table({
+        "chunk": [r["chunk"] for r in rows], "docs": none, "begins": none, "ends": none,
+        "runs": [x[k].tobytes() for x, k in zip(np.split(runs, ends), np.split(late, ends))],
+    })
 
 
 def _begins(row: dict) -> np.ndarray:
     return np.frombuffer(row["begins"], np.uint32).astype(np.int64)
 
 
-def _earlier_spans(table: pa.Table) -> pa.Table:
+def _earlier_spans(table: pa.Table, buckets: int) -> pa.Table:
     """Spans of the texts around shared anchors that an earlier document holds as well."""
     rows = table.to_pylist()
+    if rows[0]["bucket"] >= buckets:
+        return _earlier_runs(rows)
     if rows[0]["bucket"] < 0:  # found inside a chunk already
         return pa.table({
             "chunk": [r["chunk"] for r in rows],
             "docs": [np.frombuffer(r["docs"], np.int32).astype(np.int64).tobytes() for r in rows],
             "begins": [_begins(r).tobytes() for r in rows],
             "ends": [(_begins(r) + np.frombuffer(r["sizes"], np.uint8)).tobytes() for r in rows],
+            "runs": [b""] * len(rows),
         })
     columns = {
         name: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
@@ -210,6 +288,7 @@ def _earlier_spans(table: pa.Table) -> pa.Table:
         "docs": pa.array([columns["docs"][which[p]].astype(np.int64).tobytes() for p in parts], pa.binary()),
         "begins": pa.array([begins[p].tobytes() for p in parts], pa.binary()),
         "ends": pa.array([ends[p].tobytes() for p in parts], pa.binary()),
+        "runs": [b""] * len(rows),
     })
 
 
@@ -251,25 +330,27 @@ def _removed(
 
 def _contexts(held: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     """The text around every shared anchor of a chunk, by bucket. Of equal texts only those of
-    the smallest document go on; the others are repeats of it, and their spans are known here."""
+    the smallest document go on; the others are repeats of it, and their spans are known here.
+    Runs of anchors in too many places follow in buckets of their own, numbered from ``buckets``."""
     chunk = held.column("chunk")[0].as_py()
     ids = np.array(held.column("ids")[0].as_py())
     texts = _unpack(held.column("sizes")[0].as_py(), held.column("texts")[0].as_py())
     known = {
-        bucket: _whole(values) for bucket, values in
-        zip(shared.column("bucket").to_pylist(), shared.column("anchors").to_pylist())
+        bucket: (_whole(values), _whole(often)) for bucket, values, often in
+        zip(*(shared.column(c).to_pylist() for c in ("bucket", "anchors", "often")))
     }
     keys = [anchors(t) for t in texts]
     docs = np.repeat(np.arange(len(texts)), [len(k[0]) for k in keys])
     keys, begins, ends = (np.concatenate(x) for x in zip(*keys))
     ends = ends + LENGTH
     bucket, short = _short(keys, buckets)
-    keep = np.zeros(len(keys), bool)
+    keep, single = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    for number, values in known.items():
+    for number, (values, often) in known.items():
         rows = order[cuts[number] : cuts[number + 1]]
-        keep[rows] = _among(short[rows], np.unique(values))
+        keep[rows] = _among(short[rows], values)
+        single[rows] = _among(short[rows], often)
     rows = np.flatnonzero(keep)
     around = [texts[d][b:e].tobytes() for d, b, e in
               zip(docs[rows].tolist(), begins[rows].tolist(), ends[rows].tolist())]
@@ -299,20 +380,69 @@ def _contexts(held: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
         if len(part):
             row(int(bucket[rows[part[0]]]), part,
                 pack.compress(b"".join([around[i] for i in part.tolist()])))
+    if single.any():
+        runs = _single_runs(texts, ids, docs[single], begins[single], ends[single] - LENGTH + 1)
+        number = (runs["key"] % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(number, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
+            out.append({"bucket": buckets + int(number[part[0]]), "chunk": chunk,
+                        "keys": runs[part].tobytes()})
     return pa.Table.from_pylist(out, pa.schema([
         ("bucket", pa.int32()), ("chunk", pa.string()),
         *[(c, pa.binary()) for c in ("keys", "ids", "docs", "begins", "sizes", "texts")],
     ]))
 
 
+def _single_runs(
+    texts: list[np.ndarray], ids: np.ndarray, docs: np.ndarray, begins: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Each different run that starts from ``begins`` to before ``ends`` in ``docs``, with the
+    smallest document that holds it and, if there are more, once again with the largest."""
+    found = []
+    cuts = np.searchsorted(docs, np.arange(len(texts) + 1))
+    for doc in np.unique(docs).tolist():
+        own = slice(cuts[doc], cuts[doc + 1])
+        change = np.zeros(len(texts[doc]) + 1, np.int8)
+        change[begins[own]] += 1
+        change[ends[own]] -= 1
+        wanted = np.cumsum(change, dtype=np.int8) > 0
+        found.append(_runs(texts[doc], ids[doc], lambda h, start: wanted[start : start + len(h)])[1])
+    runs = np.concatenate(found)
+    order, first = _ordered(runs)
+    last = np.append(first[1:], len(runs)) - 1
+    more = runs["id"][order[last]] > runs["id"][order[first]]
+    return runs[order[np.append(first, last[more])]]
+
+
+def _late_runs(
+    texts: list[np.ndarray], ids: np.ndarray, known: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Document and start of every run of a chunk that is ``known`` from a smaller document."""
+    keys = np.unique(known["key"])
+    docs, starts, runs = [], [], [known]
+    for doc, text in enumerate(texts):
+        at, found = _runs(text, ids[doc], lambda hashes, start: _among(hashes, keys))
+        docs.append(np.full(len(at), doc))
+        starts.append(at)
+        runs.append(found)
+    runs = np.concatenate(runs)
+    late = (runs["id"] > _earliest(runs))[len(known) :]
+    return np.concatenate(docs)[late], np.concatenate(starts)[late]
+
+
 def _cut(held: pa.Table, spans: pa.Table) -> pa.Table:
     """The texts of a chunk without their spans."""
     docs, begins, ends = (
         np.frombuffer(b"".join(spans.column(c).to_pylist()), np.int64)
         for c in ("docs", "begins", "ends")
     )
-    order = np.argsort(docs, kind="stable")
     texts = _unpack(held.column("sizes")[0].as_py(), held.column("texts")[0].as_py())
+    runs = np.frombuffer(b"".join(spans.column("runs").to_pylist()), _RUN)
+    if len(runs):
+        late, starts = _late_runs(texts, held.column("ids")[0].values.to_numpy(), runs)
+        docs, begins = np.append(docs, late), np.append(begins, starts)
+        ends = np.append(ends, starts + LENGTH)
+    order = np.argsort(docs, kind="stable")
     cuts = np.searchsorted(docs[order], np.arange(len(texts) + 1))
     removed, count, kept = [], [], []
     for text, a, b in zip(texts, cuts, cuts[1:]):
@@ -340,14 +470,15 @@ def _cut(held: pa.Table, spans: pa.Table) -> pa.Table:
 
 def remove_repeats(
     documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-    carry: Column | None = None,
+    carry: Column | None = None, many: int = MANY,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs), ``kept``,
     the remaining bytes, and ``carried``, the text of ``carry`` as it was.
 
     Texts are UTF-8 bytes, a NULL text is empty; what is left may begin or end inside a
     character. Rows with equal ids do not remove each other's text; rows without an id count as
-    the last ones. Other columns are ignored, an empty table gives no rows.
+    the last ones. Other columns are ignored, an empty table gives no rows. The result does not
+    depend on ``many``, the places of one anchor that are compared in one task.
     """
     more = F.lit(None) if carry is None else carry
     texts = documents.select(
@@ -360,13 +491,15 @@ def remove_repeats(
     ).first()[0]
     parallelism = documents.sparkSession.sparkContext.defaultParallelism
     buckets = max(2 * parallelism, math.ceil(size / TASK_BYTES))
-    shared = _shared_anchors(chunks, buckets).withColumnRenamed("chunk", "of_chunk")
+    shared = _shared_anchors(chunks, buckets, many).withColumnRenamed("chunk", "of_chunk")
     around = chunks.drop("carried").groupBy("chunk").cogroup(shared.groupBy("of_chunk")).applyInArrow(
         lambda held, found: _contexts(held, found, buckets),
         "bucket int, chunk string, keys binary, ids binary, docs binary, begins binary, "
         "sizes binary, texts binary",
     )
-    spans = around.groupBy("bucket").applyInArrow(_earlier_spans, _SPANS)
+    spans = around.groupBy("bucket").applyInArrow(
+        lambda table: _earlier_spans(table, buckets), _SPANS
+    )
     cut = chunks.groupBy("chunk").cogroup(
         spans.withColumnRenamed("chunk", "of_chunk").groupBy("of_chunk")
     ).applyInArrow(

@@ -143,7 +143,8 @@ def test_similar_groups_equal_all_pairs(docs, texts):
     assert got == {n: (len(sets[n]), group[n]) for n in range(len(texts))}
 
 
-def test_repeats_equal_a_plain_search(docs, texts):
+@pytest.mark.parametrize("many", [repeats.MANY, 4, 0])
+def test_repeats_equal_a_plain_search(docs, texts, many):
     first, gone = {}, []
     data = [(t or "").encode() for t in texts]
     for n, text in enumerate(data):
@@ -152,12 +153,27 @@ def test_repeats_equal_a_plain_search(docs, texts):
             if first.setdefault(text[at : at + 50], n) < n:
                 cover[at : at + 50] = b"1" * 50
         gone.append(cover)
-    for r in repeats.remove_repeats(docs, carry=F.col("taken")).collect():
+    for r in repeats.remove_repeats(docs, carry=F.col("taken"), many=many).collect():
         text, cover = data[r["doc_id"]], gone[r["doc_id"]]
         assert bytes(r["kept"]) == bytes(b for b, c in zip(text, cover) if not c)
         assert r["n_removed"] == sum(map(bool, cover)) and r["carried"] == "own"
 
 
+def test_a_common_passage_does_not_meet_in_one_task(spark):
+    rng = random.Random(4)
+    passage = made_up(rng, 14)
+    rows = [(n, made_up(rng, 12) + passage + made_up(rng, 12)) for n in range(300)]
+    chunks = spark.createDataFrame(rows, "id long, text string").withColumn(
+        "carried", F.lit("")).coalesce(1).mapInArrow(repeats._pack, repeats._CHUNKS).withColumn(
+        "chunk", F.expr("uuid()")).toArrow()
+    shared = repeats._shared_anchors(spark.createDataFrame(chunks), 2, 100).toArrow()
+    around = repeats._contexts(chunks, shared, 2).to_pylist()
+    compared = Counter(k for r in around if 0 <= r["bucket"] < 2 for k in np.frombuffer(r["keys"], np.uint64))
+    assert max(compared.values(), default=0) <= 100
+    runs = np.concatenate([np.frombuffer(r["keys"], repeats._RUN) for r in around if r["bucket"] >= 2])
+    assert max(Counter(runs["key"].tolist()).values()) == 2  # the first and the last document
+
+
 def test_scores_follow_the_counts(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     held = F.col("doc_id") % 4 == 2
