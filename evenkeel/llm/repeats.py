@@ -48,11 +48,12 @@ _PLACE = np.uint64((1 << 20) - 1)
 TASK_BYTES = 16 << 20
 SORTED = 1 << 20
 
-#: Places of one anchor whose texts are compared in one task. Above it, runs are dealt singly.
-MANY = 1 << 14
+#: Places of one anchor whose texts are compared in one task, a few hundred MB at most. Above it,
+#: runs are dealt singly, which moves more data.
+MANY = 1 << 16
 
 #: A run, told apart by two hashes, and a document that holds it.
-_RUN = np.dtype([("key", np.uint64), ("other", np.uint64), ("id", np.int64)])
+_RUN = np.dtype([("key", np.uint64), ("other", np.uint32), ("id", np.int64)])
 
 #: Stands for a missing id: after all others.
 NO_ID = (1 << 63) - 1
@@ -152,9 +153,10 @@ def _runs(text: np.ndarray, doc_id: int, chosen: Callable) -> tuple[np.ndarray,
         words = np.zeros((len(at), -(-LENGTH // 8) * 8), np.uint8)
         words[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
         found = np.zeros(len(at), _RUN)
+        other = np.zeros(len(at), np.uint64)
         for word in words.view(np.uint64).T:
-            found["other"] = mix(found["other"] ^ word)
-        found["key"], found["id"] = hashes[at], doc_id
+            other = mix(other ^ word)
+        found["key"], found["other"], found["id"] = hashes[at], other >> np.uint64(32), doc_id
         starts.append(at + start)
         runs.append(found)
     return np.concatenate(starts), np.concatenate(runs)
@@ -226,11 +228,18 @@ def _shared_anchors(chunks: DataFrame, buckets: int, many: int) -> DataFrame:
 
 def _earlier_runs(rows: list[dict]) -> pa.Table:
     """The runs of each chunk that a smaller document holds, with the smallest one."""
-    runs = np.concatenate([np.frombuffer(r["keys"], _RUN) for r in rows])
+    sizes = [len(r["keys"]) // 8 for r in rows]
+    runs = np.zeros(sum(sizes), _RUN)
+    runs["key"] = np.frombuffer(b"".join([r["keys"] for r in rows]), np.uint64)
+    runs["other"] = np.frombuffer(b"".join([r["docs"] for r in rows]), np.uint32)
+    unpack = zstandard.ZstdDecompressor()
+    runs["id"] = np.concatenate([
+        np.cumsum(np.frombuffer(unpack.decompress(r["ids"]), np.int64)) for r in rows
+    ])
     earliest = _earliest(runs)
     late = runs["id"] > earliest
     runs["id"] = earliest
-    ends = np.cumsum([len(r["keys"]) // _RUN.itemsize for r in rows])[:-1]
+    ends = np.cumsum(sizes)[:-1]
     none = [b""] * len(rows)
     return pa.table({
         "chunk": [r["chunk"] for r in rows], "docs": none, "begins": none, "ends": none,
@@ -383,10 +392,14 @@ def _contexts(held: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
     if single.any():
         runs = _single_runs(texts, ids, docs[single], begins[single], ends[single] - LENGTH + 1)
         number = (runs["key"] % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(number, kind="stable")
+        order = np.lexsort((runs["id"], number))
         for part in np.split(order, np.flatnonzero(np.diff(number[order])) + 1):
-            out.append({"bucket": buckets + int(number[part[0]]), "chunk": chunk,
-                        "keys": runs[part].tobytes()})
+            steps = np.diff(runs["id"][part], prepend=0)  # small numbers, which pack well
+            out.append({
+                "bucket": buckets + int(number[part[0]]), "chunk": chunk,
+                "keys": runs["key"][part].tobytes(), "docs": runs["other"][part].tobytes(),
+                "ids": pack.compress(steps.tobytes()),
+            })
     return pa.Table.from_pylist(out, pa.schema([
         ("bucket", pa.int32()), ("chunk", pa.string()),
         *[(c, pa.binary()) for c in ("keys", "ids", "docs", "begins", "sizes", "texts")],

@@ -170,8 +170,8 @@ def test_a_common_passage_does_not_meet_in_one_task(spark):
     around = repeats._contexts(chunks, shared, 2).to_pylist()
     compared = Counter(k for r in around if 0 <= r["bucket"] < 2 for k in np.frombuffer(r["keys"], np.uint64))
     assert max(compared.values(), default=0) <= 100
-    runs = np.concatenate([np.frombuffer(r["keys"], repeats._RUN) for r in around if r["bucket"] >= 2])
-    assert max(Counter(runs["key"].tolist()).values()) == 2  # the first and the last document
+    runs = np.concatenate([np.frombuffer(r["keys"], np.uint64) for r in around if r["bucket"] >= 2])
+    assert max(Counter(runs.tolist()).values()) == 2  # the first and the last document
 
 
 def test_scores_follow_the_counts(docs, texts):
