@@ -17,8 +17,10 @@ from evenkeel.llm import (
     mixing,
     repeats,
     token_counts,
+    vector_codes,
     vp_trees,
 )
+from evenkeel.operators.joins import materialize
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -129,3 +131,16 @@ def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, tables, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def compress_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """A four-byte code for every embedding, its error, and the error of all embeddings with the
+    same label."""
+    embeddings = _table(spark, tables, "embeddings")
+    books = vector_codes.learn_codebooks(embeddings)
+    coded = materialize(vector_codes.encode(embeddings, books, keep=["label"]))
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error")).toDF("of", "label_error")
+    return coded.join(labels, coded["label"].eqNullSafe(labels["of"])).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"),
+    )
