@@ -14,13 +14,16 @@ from evenkeel.llm import (
     jaccard,
     language,
     lattice,
+    merkle,
     mixing,
     repeats,
     token_counts,
     vector_codes,
     vp_trees,
+    warc,
 )
 from evenkeel.operators.joins import materialize
+from evenkeel.plans.workspace import run_folder
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -144,3 +147,29 @@ def compress_embeddings(spark: SparkSession, tables: str) -> DataFrame:
         "vec_id", "code", "error", "label_error",
         F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"),
     )
+
+
+def prove_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A manifest of all documents by language, with a digest of every document's proof. For about
+    one document in seven the proof is tried on a row whose ``n_chars`` is one too large."""
+    documents = _table(spark, tables, "documents")
+    covered = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in covered]
+    claimed = F.when(_fold(7) == 0, merkle.leaf_digest(altered))
+    proved = merkle.prove_rows(documents, covered, "lang", "doc_id", claimed=claimed)
+    return proved.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+        F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def archive_pages(
+    spark: SparkSession, tables: str, path: str | None = None, date: str = "1970-01-01T00:00:00Z"
+) -> DataFrame:
+    """Write all pages as WARC records in a new folder, or under ``path``, and read them back."""
+    path = path or run_folder(spark, "warc")
+    warc.write_archive(_table(spark, tables, "pages"), path, date=date)
+    return warc.read_archive(spark, path).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
