@@ -26,18 +26,33 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object(variant: Column, text: Column) -> Column:
-    """True when ``text`` is a single JSON object.
+def with_variant(df: DataFrame, text: Column, name: str = "_v") -> DataFrame:
+    """Add the VARIANT of ``text`` (see :func:`parse`).
+
+    Of members with the same name the last one counts. That is a setting of the session, which is
+    made here; without it, such objects do not parse.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df.withColumn(name, parse(text))
+
+
+def is_single(variant: Column, text: Column) -> Column:
+    """True when ``text`` is one JSON value and nothing else.
 
-    A value that parsed and whose text starts with ``{`` (after JSON white space) is an object.
     The parser stops after the first value and would let trailing text through, so the text must
     also parse as the only element of an array and as the member of an object.
     """
     alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & (
         F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull()
     )
+    return F.coalesce(variant.isNotNull() & alone, F.lit(False))
+
+
+def is_object(variant: Column, text: Column) -> Column:
+    """True when ``text`` is a single JSON object: one value that starts with ``{`` (after JSON
+    white space)."""
     starts = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
-    return F.coalesce(variant.isNotNull() & starts & alone, F.lit(False))
+    return F.coalesce(starts, F.lit(False)) & is_single(variant, text)
 
 
 def member_type(variant: Column, path: str) -> Column:

@@ -2,8 +2,8 @@
 
 Plan at scale: objects are scored where their bytes are read, and only the top-k
 ``(rank, class_id, score)`` of each object leaves that task - the bytes are never shuffled or
-broadcast. Labels come from a class table validated before any scoring and broadcast after its
-size check. Each event then meets the labelled predictions of the object its URL names.
+broadcast. Labels come from a class table of fixed size, validated before any scoring and looked up
+as a map, without a join. Each event then meets the predictions of the object its URL names.
 
 Two scorers are provided: :func:`stand_in_scores`, a deterministic function of the bytes written
 as Spark expressions (for pipelines and tests without a model), and :func:`classify_objects`,
@@ -12,7 +12,7 @@ which runs a caller's model in Python workers through Arrow batches, loading it
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -45,7 +45,7 @@ CLASS_LINE_PREFIX = "  target_class:"
 CAPTION_TEMPLATES = (
     "I see %s here, about %d%% sure.",
     "Looks like %s to me (%d%% confidence).",
-    "That is %s, I am %d%% certain.",
+    "On this picture: %s. Score: %d%%.",
     "Spotted: %s, with %d%% confidence.",
     "My best guess is %s, at %d%%.",
 )
@@ -212,21 +212,21 @@ def stand_in_scores_batched(content: Column) -> Column:
     return F.pandas_udf(_byte_scores, "array<float>")(content)
 
 
+def best_classes(scores: np.ndarray, k: int) -> list[dict[str, object]]:
+    """What :func:`top_k` gives, in a Python worker."""
+    # best first: score descending, then class id descending
+    order = np.lexsort((np.arange(len(scores)), scores))[::-1][:k]
+    return [
+        {"rank": r + 1, "class_id": int(c), "score": float(scores[c])} for r, c in enumerate(order)
+    ]
+
+
 def _byte_top_k(k: int):
     def top(contents: pd.Series) -> pd.Series:
-        out = []
-        for content in contents:
-            if content is None or len(content) == 0:
-                out.append(None)
-                continue
-            scores = _stand_in_vector(content)
-            # best first: score descending, then class id descending
-            order = np.lexsort((_CLASS_IDS, scores))[::-1][:k]
-            out.append([
-                {"rank": r + 1, "class_id": int(c), "score": float(scores[c])}
-                for r, c in enumerate(order)
-            ])
-        return pd.Series(out)
+        return pd.Series([
+            None if content is None or len(content) == 0 else best_classes(_stand_in_vector(content), k)
+            for content in contents
+        ])
 
     return top
 
@@ -347,25 +347,42 @@ def classify_objects(objects: DataFrame, load_model: LoadModel) -> DataFrame:
 # --- labels on predictions ------------------------------------------------------------------
 
 
-def label_object_predictions(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Name the top-k classes of each object: ``location, size_bytes, top, unlabeled``.
+_LABELLED = "array<struct<rank:int,class_id:int,score:float,label:string>>"
 
-    ``top`` gains ``label`` (NULL for a class without one) and ``unlabeled`` is true when any
-    top class lacks a label. Exploded rows are regrouped per object; a group holds exactly k
-    rows.
+
+def with_labels(predictions: DataFrame, tops: Sequence[str], labels: DataFrame) -> DataFrame:
+    """``predictions`` with a ``label`` on every class in the columns ``tops``: NULL for a class
+    without one. A column is empty for an object that has no scores.
+
+    The label table has one row per class the model knows. It is read once, as a map that every
+    task looks classes up in, so objects are neither joined nor regrouped.
     """
-    rows = predictions.select("location", "size_bytes", F.inline_outer("top"))
-    named = rows.join(labels.select("class_id", "label"), "class_id", "left")
-    entry = F.struct("rank", "class_id", "score", "label")
-    return named.groupBy("location", "size_bytes").agg(
-        F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(), entry))).alias("top"),
-        F.coalesce(
-            F.bool_or(F.col("rank").isNotNull() & F.col("label").isNull()), F.lit(False)
-        ).alias("unlabeled"),
+    names = labels.agg(F.map_from_entries(F.collect_list(F.struct("class_id", "label")))).scalar()
+
+    def named(top: str) -> Column:
+        return F.coalesce(F.transform(top, lambda x: F.struct(
+            x["rank"].alias("rank"), x["class_id"].alias("class_id"), x["score"].alias("score"),
+            F.try_element_at("_names", x["class_id"]).alias("label"),
+        )), F.array().cast(_LABELLED))
+
+    return predictions.withColumn("_names", names).withColumns({t: named(t) for t in tops}).drop("_names")
+
+
+def lacks_label(top: Column) -> Column:
+    """True when one of the top classes has no label."""
+    return F.exists(top, lambda x: x["label"].isNull())
+
+
+def label_object_predictions(predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """Name the top-k classes of each object: ``location, size_bytes, top, unlabeled``, where
+    ``unlabeled`` is true when any top class lacks a label (see :func:`with_labels`)."""
+    return with_labels(predictions, ["top"], labels).select(
+        "location", "size_bytes", "top", lacks_label(F.col("top")).alias("unlabeled")
     )
 
 
-def _confident(threshold: float) -> Callable[[Column], Column]:
+def is_confident(threshold: float) -> Callable[[Column], Column]:
+    """The test of a top class: its score is a number strictly above ``threshold``."""
     t = F.lit(threshold).cast("float")
     return lambda x: (x["score"] > t) & ~F.isnan(x["score"])
 
@@ -398,7 +415,7 @@ def event_predictions(
         F.lit(True).alias("_o_hit"),
     )
     joined = resolved.join(objects, resolved["location"] == objects["_o_location"], "left")
-    best = F.get(F.filter(F.col("top"), _confident(threshold)), 0)
+    best = F.get(F.filter(F.col("top"), is_confident(threshold)), 0)
     return joined.select(
         "message_id", "event_type", "url", "location", "error", "supported",
         F.coalesce(F.col("_o_hit"), F.lit(False)).alias("fetched"),
@@ -450,7 +467,7 @@ def label_predictions(predictions: DataFrame) -> DataFrame:
 
 def confident_predictions(predictions: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Labelled top-k rows of events without error, scoring strictly above the threshold."""
-    keep = _confident(threshold)
+    keep = is_confident(threshold)
     return (
         _fetched(predictions)
         .filter(~F.col("unlabeled"))
@@ -528,6 +545,33 @@ def event_outcomes(predictions: DataFrame) -> DataFrame:
     )
 
 
+def resend_outcomes(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """For each event delivered more than once with the same type and body: ``first_message_id``,
+    ``deliveries``, the first one's ``outcome``, and whether all deliveries got the same outcome
+    (with its status, noun and percentage) and the same caption.
+
+    Bodies are told apart by digest, and only digests are grouped. Equal events name the same
+    object, so a differing outcome shows a fault in the job that answered them.
+    """
+    answer, caption = F.struct("outcome", "status", "noun", "percent"), F.struct("caption")
+
+    def same(value: Column) -> Column:
+        return F.min(value).eqNullSafe(F.max(value))
+
+    delivered = events.select("message_id", "ce_type", F.sha2("body", 256).alias("digest"))
+    return (
+        delivered.join(outcomes, "message_id")
+        .groupBy("ce_type", "digest")
+        .agg(
+            F.min("message_id").alias("first_message_id"), F.count(F.lit(1)).alias("deliveries"),
+            F.min_by("outcome", "message_id").alias("outcome"),
+            same(answer).alias("same_outcome"), same(caption).alias("same_caption"),
+        )
+        .where("deliveries > 1")
+        .drop("ce_type", "digest")
+    )
+
+
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
     """Events per outcome and status."""
     return outcomes.groupBy("outcome", "status").agg(F.count(F.lit(1)).alias("events"))

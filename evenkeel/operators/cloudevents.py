@@ -29,21 +29,15 @@ def normalize_cloudevents(events: DataFrame) -> DataFrame:
     ``eventType`` or ``data``; the other fields are then NULL. Payload text is kept exactly.
     """
     structured = F.col("ce_type").isNotNull()
-    parsed = events.withColumn("_v", J.parse(F.col("body")))
+    text = F.when(structured, F.col("body")).otherwise(strip_whitespace(F.col("body")))
+    parsed = J.with_variant(events.withColumn("_text", text), F.col("_text"))
     v = F.col("_v")
     envelope_ok = (
-        J.is_object(v, F.col("body"))
+        J.is_object(v, F.col("_text"))
         & F.coalesce(J.member_type(v, "$.eventType") != "VOID", F.lit(False))
         & F.coalesce(J.member_type(v, "$.data") != "VOID", F.lit(False))
     )
-    kind = F.schema_of_variant(v)
-    payload_ok = (
-        F.when(v.isNull(), F.lit(False))
-        .when(kind.startswith("OBJECT<"), J.is_object(v, F.col("body")))
-        .when(kind.startswith("ARRAY<"), F.col("body").rlike(r"\]\s*$"))
-        .otherwise(F.lit(True))
-    )
-    ok = F.when(structured, payload_ok).otherwise(envelope_ok)
+    ok = F.when(structured, J.is_single(v, F.col("_text"))).otherwise(envelope_ok)
     payload = F.when(structured, v).otherwise(F.variant_get(v, "$.data", "variant"))
     event_type = F.when(structured, F.col("ce_type")).otherwise(
         J.text_member(v, "$.eventType")

@@ -4,10 +4,8 @@ Enriched hub messages are parsed leniently (a bad member nulls only itself), tim
 arrival in whole seconds, and grouped into 10-second tumbling windows per weather condition.
 
 The comparisons join each reading to the statistics of its group. The statistics table has one
-row per (window, weather) - far fewer rows than readings - so it is computed once, written to the
-checkpoint folder, counted, and broadcast when under the bound; otherwise the join is salted so
-that a window holding a large share of the readings is split over many tasks. Either way the
-readings are read twice and never shuffled whole.
+row per (window, weather) - far fewer rows than readings - and is written first, so Spark knows its
+size and broadcasts it while it is small; the readings are read twice then and never shuffled.
 """
 
 from __future__ import annotations
@@ -46,11 +44,12 @@ def parse_enriched(messages: DataFrame) -> DataFrame:
     when they are JSON numbers; ``weatherCondition`` is the string. Anything else is NULL, and a
     body that is not a JSON object nulls every field. ``temperature`` is not read.
     """
-    parsed = messages.select(
+    texts = messages.select(
         "message_id",
         F.date_trunc("second", F.col("enqueuedTime")).alias("enqueuedTime"),
         J.body_text(F.col("body")).alias("_text"),
-    ).withColumn("_v", J.parse(F.col("_text")))
+    )
+    parsed = J.with_variant(texts, F.col("_text"))
     strings = {"id": "$.id", "latitude": "$.latitude", "longitude": "$.longitude",
                "weatherCondition": "$.weatherCondition"}
     numbers = {"tirePressure": "$.tirePressure",
@@ -116,9 +115,12 @@ def _group_means(readings: DataFrame, window: str) -> DataFrame:
     )
 
 
-def _join_own_group(readings: DataFrame, window: str) -> DataFrame:
-    """Each reading with weather and efficiency, joined to the mean of its own group."""
-    stats = _group_means(readings, window)
+def _join_own_group(
+    readings: DataFrame, window: str, *, means_of: DataFrame | None = None
+) -> DataFrame:
+    """Each reading with weather and efficiency, joined to the mean of its own group: that of
+    ``readings``, or of ``means_of`` when given."""
+    stats = _group_means(readings if means_of is None else means_of, window)
     facts = with_window(readings, window).filter(
         F.col("weatherCondition").isNotNull() & F.col("fuelEfficiencyPercentage").isNotNull()
     )
@@ -153,11 +155,17 @@ def fuel_above_mean(readings: DataFrame, window: str = WINDOW, scope: str = "win
     )
 
 
+def readings_below_mean(readings: DataFrame, window: str = WINDOW) -> DataFrame:
+    """Readings strictly below the mean of their own window and weather, with ``window_start`` and
+    that mean as ``fuel_avg``."""
+    return _join_own_group(readings, window).filter(_efficiency() < F.col("fuel_avg"))
+
+
 def fuel_below_mean_alarms(
     readings: DataFrame, window: str = WINDOW, alarm_type: str = LOW_FUEL_TYPE
 ) -> DataFrame:
     """An alarm for each reading strictly below the mean of its own window and weather."""
-    return _join_own_group(readings, window).filter(_efficiency() < F.col("fuel_avg")).select(
+    return readings_below_mean(readings, window).select(
         "message_id",
         F.col("id").cast("string").alias("ID"),
         F.lit(alarm_type).alias("Type"),
@@ -168,6 +176,35 @@ def fuel_below_mean_alarms(
     )
 
 
+def driver_fuel_report(
+    readings: DataFrame, drivers: DataFrame, window: str = WINDOW
+) -> DataFrame:
+    """Per driver, over the readings of all their cars: ``readings``, the mean efficiency
+    ``fuel_avg``, the mean ``expected_avg`` of what all cars reached in the same window and weather,
+    and how many readings were ``above`` that.
+
+    Readings are summed per car before cars meet their drivers, so a car that sends a large share
+    of them adds one row per task.
+    """
+    cars = (
+        _join_own_group(readings.filter(F.col("id").isNotNull()), window, means_of=readings)
+        .groupBy(F.col("id").cast("string").alias("car_id"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"), F.sum(_efficiency()).alias("_fuel"),
+            F.sum("fuel_avg").alias("_expected"),
+            F.count_if(_efficiency() > F.col("fuel_avg")).alias("_above"),
+        )
+    )
+    return (
+        cars.join(drivers.select("car_id", "driver_id"), "car_id")
+        .groupBy("driver_id")
+        .agg(
+            F.sum("_n").alias("readings"), (F.sum("_fuel") / F.sum("_n")).alias("fuel_avg"),
+            (F.sum("_expected") / F.sum("_n")).alias("expected_avg"), F.sum("_above").alias("above"),
+        )
+    )
+
+
 def fuel_comparison_counts(readings: DataFrame, window: str = WINDOW) -> DataFrame:
     """Per window and weather, readings above, below and equal to the group's mean."""
     e, m = _efficiency(), F.col("fuel_avg")

@@ -79,7 +79,7 @@ def enrich_via_lookup(
     some = reduce(or_, [F.col(c).isNotNull() for c in on])
     keys = df.select(*on).filter(some).distinct()
     # written once, so that every key is asked for once however the replies are used
-    replied = materialize(service(keys)).withColumn("_v", J.parse(F.col("body")))
+    replied = J.with_variant(materialize(service(keys)), F.col("body"))
     v = F.col("_v")
     well_formed = J.is_object(v, F.col("body"))
     for name, type_ in reply.items():

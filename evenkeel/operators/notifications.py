@@ -33,7 +33,7 @@ def decode_sns(
     """Decode each post's envelope; ``error`` is ``invalid_envelope`` when the body is not a JSON
     object, and every envelope field is then NULL. ``Message`` stays JSON text. ``keep_body``
     and ``keep`` carry the body and other post columns along."""
-    parsed = posts.withColumn("_v", J.parse(F.col("body")))
+    parsed = J.with_variant(posts, F.col("body"))
     v = F.col("_v")
     ok = J.is_object(v, F.col("body"))
     fields = [F.when(ok, J.text_member(v, f"$.{f}")).alias(f) for f in ENVELOPE_FIELDS]
@@ -65,8 +65,7 @@ def with_records(envelopes: DataFrame) -> DataFrame:
     ``invalid_message`` when ``Message`` is not a JSON object, ``no_records`` when it has no
     (or an empty) ``Records`` array; both NULL for handshakes and invalid envelopes.
     """
-    msg = J.parse(F.col("Message"))
-    parsed = envelopes.withColumn("_m", msg)
+    parsed = J.with_variant(envelopes, F.col("Message"), "_m")
     m = F.col("_m")
     candidate = F.col("error").isNull() & ~_is_subscription()
     obj = J.is_object(m, F.col("Message"))
@@ -81,24 +80,30 @@ def with_records(envelopes: DataFrame) -> DataFrame:
     ])
 
 
-def _record_struct(r: Column, i: Column) -> Column:
+#: A record field: its name, its path in the record, its type.
+Field = tuple[str, str, str]
+
+
+def _record_struct(r: Column, i: Column, fields: tuple[Field, ...]) -> Column:
     return F.struct(
         i.cast("int").alias("record_index"),
-        *[F.try_variant_get(r, path, t).alias(name) for name, path, t in RECORD_FIELDS],
+        *[F.try_variant_get(r, path, t).alias(name) for name, path, t in fields],
         F.lit(None).cast("string").alias("error"),
     )
 
 
-def _failure_struct(error: Column) -> Column:
+def _failure_struct(error: Column, fields: tuple[Field, ...]) -> Column:
     return F.struct(
         F.lit(None).cast("int").alias("record_index"),
-        *[F.lit(None).cast(t).alias(name) for name, _, t in RECORD_FIELDS],
+        *[F.lit(None).cast(t).alias(name) for name, _, t in fields],
         error.alias("error"),
     )
 
 
-def s3_object_events(envelopes: DataFrame, first_only: bool = False) -> DataFrame:
-    """One row per object record of every non-handshake notification.
+def s3_object_events(
+    envelopes: DataFrame, first_only: bool = False, fields: tuple[Field, ...] = RECORD_FIELDS
+) -> DataFrame:
+    """One row per object record of every non-handshake notification, with these ``fields``.
 
     A post whose message is not a JSON object, or has no records, gives one row with the error
     and NULL record fields. ``first_only`` keeps only the first record of each post.
@@ -111,8 +116,8 @@ def s3_object_events(envelopes: DataFrame, first_only: bool = False) -> DataFram
         records = F.slice(records, 1, 1)
     rows = F.when(
         F.col("message_error").isNull(),
-        F.transform(records, lambda r, i: _record_struct(r, i)),
-    ).otherwise(F.array(_failure_struct(F.col("message_error"))))
+        F.transform(records, lambda r, i: _record_struct(r, i, fields)),
+    ).otherwise(F.array(_failure_struct(F.col("message_error"), fields)))
     return parsed.select("post_id", F.inline(rows))
 
 
@@ -165,6 +170,51 @@ def bucket_object_totals(events: DataFrame) -> DataFrame:
     )
 
 
+#: Record fields that tell what a bucket holds: the sequencer orders the events of one object.
+STATE_FIELDS = (*RECORD_FIELDS, ("sequencer", "$.s3.object.sequencer", "string"))
+
+CREATED, REMOVED = "ObjectCreated:", "ObjectRemoved:"
+
+
+def object_changes(events: DataFrame) -> DataFrame:
+    """Creations and removals among ``events`` (with ``STATE_FIELDS``) as states of their objects:
+    ``bucket``, ``object_key``, ``place`` (what orders them) and ``state``.
+
+    Sequencers are hexadecimal texts compared from the left, the shorter one padded with zeros:
+    without its last zeros and in one case, such a text sorts as it should. An event without one
+    comes first; equal ones are ordered by post and record.
+    """
+    order = F.regexp_replace(F.lower("sequencer"), "0+$", "")
+    change = F.col("eventName").startswith(CREATED) | F.col("eventName").startswith(REMOVED)
+    return events.where(
+        F.col("error").isNull() & F.col("bucket").isNotNull() & F.col("object_key").isNotNull() & change
+    ).select(
+        "bucket", "object_key",
+        F.struct(order.alias("sequencer"), "post_id", "record_index").alias("place"),
+        F.struct("size", "eventName").alias("state"),
+    )
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The last change of every object, with the columns of ``changes``.
+
+    The result does not depend on the order of the rows or on repeats, and can be united with later
+    changes and reduced again, so a stored table is kept up to date without reading old posts.
+    Removals stay in it, so that an older creation that arrives late changes nothing. Tasks reduce
+    their rows before the shuffle; an object with very many events costs one row per task.
+    """
+    return changes.groupBy("bucket", "object_key").agg(
+        F.max("place").alias("place"), F.max_by("state", "place").alias("state")
+    )
+
+
+def current_objects(last: DataFrame) -> DataFrame:
+    """The objects that buckets hold after their :func:`last_changes`, with the post that said so."""
+    return last.where(F.col("state.eventName").startswith(CREATED)).select(
+        "bucket", "object_key", "state.size", "state.eventName", "place.post_id"
+    )
+
+
 def notification_redeliveries(posts: DataFrame) -> DataFrame:
     """Posts delivered again with an identical body: one row per repeated body with its
     envelope's ``MessageId`` (NULL for a body that is not an envelope), the number of

@@ -11,6 +11,8 @@ Alarms never depend on the lookups; weather and driver lookups never drop or rep
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,8 @@ def decode_telemetry(messages: DataFrame, *, missing: str = "zero") -> DataFrame
     """
     if missing not in ("zero", "null"):
         raise ValueError("missing must be 'zero' or 'null'")
-    parsed = messages.select(*HUB_COLUMNS, J.body_text(F.col("body")).alias("_text")).withColumn(
-        "_v", J.parse(F.col("_text"))
-    )
+    texts = messages.select(*HUB_COLUMNS, J.body_text(F.col("body")).alias("_text"))
+    parsed = J.with_variant(texts, F.col("_text"))
     members = {m: f"$.{m}" for m in (*STRING_MEMBERS, *NUMBER_MEMBERS)}
     typed = J.with_member_types(parsed, "_v", "_text", members)
     v = F.col("_v")
@@ -197,13 +198,16 @@ def enrich_driver(enriched: DataFrame, drivers: DataFrame) -> DataFrame:
     return with_driver(enriched, drivers).select(*ENRICHED_COLUMNS, "driver_id")
 
 
-def enriched_reading_messages(enriched: DataFrame) -> DataFrame:
-    """Each enriched reading as one JSON message; ``driver_id`` is omitted when NULL."""
+def enriched_reading_messages(
+    enriched: DataFrame, keep: Sequence[str] = ("message_id",)
+) -> DataFrame:
+    """Each enriched reading as one JSON message, next to the columns in ``keep``; ``driver_id`` is
+    omitted when NULL."""
     payload = F.struct(
         "id", "latitude", "longitude", "tirePressure", "fuelEfficiencyPercentage",
         "temperature", "weatherCondition", "driver_id",
     )
-    return enriched.select("message_id", F.to_json(payload).alias("value"))
+    return enriched.select(*keep, F.to_json(payload).alias("value"))
 
 
 def alarms_with_driver(alarms: DataFrame, drivers: DataFrame) -> DataFrame:

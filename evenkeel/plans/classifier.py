@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.operators import classify, cloudevents
+from evenkeel.operators import classify, cloudevents, rollout
 from evenkeel.operators.fetch import Fetcher
 from evenkeel.plans.workspace import run_folder
 from evenkeel.sinks.messages import write_table
@@ -56,6 +56,14 @@ def predictions(
     return classify.event_predictions(events, labelled, threshold=threshold)
 
 
+def scores(spark: SparkSession, tables: str, k: int = classify.TOP_K) -> DataFrame:
+    """Every event with its object's top-k classes, without labels: the label files are not read."""
+    events = read_table(spark, tables, "cloud_events")
+    objects = classify.referenced_objects(events, read_table(spark, tables, "stored_objects"))
+    scored = classify.object_predictions(objects, k).withColumn("unlabeled", F.lit(False))
+    return classify.event_predictions(events, scored)
+
+
 def normalize_cloudevents(spark: SparkSession, tables: str) -> DataFrame:
     """Storage CloudEvents of both deliveries in one shape."""
     return cloudevents.normalize_cloudevents(read_table(spark, tables, "cloud_events"))
@@ -108,7 +116,7 @@ def classify_objects(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_k_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """The five best classes of each fetched object, best first."""
-    return classify.top_k_predictions(predictions(spark, tables))
+    return classify.top_k_predictions(scores(spark, tables))
 
 
 def label_predictions(spark: SparkSession, tables: str) -> DataFrame:
@@ -185,3 +193,23 @@ def event_outcome_counts(spark: SparkSession, tables: str) -> DataFrame:
     return classify.outcome_counts(
         classify.event_outcomes(predictions(spark, tables))
     )
+
+
+def cloud_event_resend_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether every delivery of a re-sent storage event got the same outcome and caption."""
+    outcomes = caption_storage_events(spark, tables)
+    return classify.resend_outcomes(read_table(spark, tables, "cloud_events"), outcomes)
+
+
+def compare_models(
+    spark: SparkSession,
+    tables: str,
+    fetch: rollout.FetchAll,
+    present: classify.LoadModel,
+    candidate: classify.LoadModel,
+) -> DataFrame:
+    """Where the answers of two image models differ, over all objects that storage events name.
+    Labels are validated before anything is fetched."""
+    return rollout.compare_models(
+        read_table(spark, tables, "cloud_events"), fetch, present, candidate, labels(spark, tables)
+    )

@@ -1,47 +1,4 @@
--- cloud_event_resends
-WITH
-src AS (
-  SELECT message_id, ce_type, body, trim(body, E' \t\n\r') AS tb FROM cloud_events
-),
-valid AS (
-  SELECT message_id, ce_type, body, CASE WHEN json_valid(tb) THEN tb END AS jv FROM src
-),
-parsed AS (
-  SELECT message_id, ce_type, body,
-         CASE WHEN ce_type IS NOT NULL THEN jv IS NOT NULL
-              ELSE coalesce(json_type(jv) = 'OBJECT'
-                   AND coalesce(json_type(jv, '$.eventType'), 'NULL') <> 'NULL'
-                   AND coalesce(json_type(jv, '$.data'), 'NULL') <> 'NULL', false) END AS ok,
-         jv AS tb
-  FROM valid
-),
-normalized AS (
-  SELECT message_id,
-         CASE WHEN ok THEN coalesce(ce_type, json_extract_string(tb, '$.eventType')) END AS event_type,
-         CASE WHEN ok THEN CASE WHEN ce_type IS NOT NULL THEN json_extract(tb, '$') ELSE json_extract(tb, '$.data') END END AS p,
-         CASE WHEN NOT ok THEN 'malformed' END AS error
-  FROM parsed
-),
-flat AS (
-  SELECT message_id, event_type,
-         json_extract_string(p, '$.bucket.name') AS bucket,
-         json_extract_string(p, '$.object.key') AS object_key,
-         json_extract_string(p, '$.url') AS url,
-         error
-  FROM normalized
-),
-resolved AS (
-  SELECT message_id, event_type,
-         regexp_replace(CASE WHEN event_type = 'aws.s3.object.created'
-                             THEN 'https://s3.amazonaws.com/' || bucket || '/' || object_key
-                             ELSE url END, '^\s+|\s+$', '', 'g') AS url
-  FROM flat
-  WHERE error IS NULL AND event_type IN ('aws.s3.object.created', 'Microsoft.Storage.BlobCreated')
-),
-urls AS (
-  SELECT message_id, event_type, url, CASE WHEN url IS NULL THEN 'malformed' END AS error
-  FROM resolved
-)
+-- after classifier
 SELECT g.first_message_id, g.last_message_id, n.event_type, g.deliveries
 FROM (SELECT min(message_id) AS first_message_id, max(message_id) AS last_message_id, count(*) AS deliveries
       FROM cloud_events GROUP BY ce_type, body HAVING count(*) > 1) g

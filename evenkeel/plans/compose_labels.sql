@@ -1,23 +1,2 @@
--- compose_labels
-WITH
-label_rows AS (
-  SELECT line_no,
-         regexp_extract(line, '(n[0-9]+)\s+((?: |\S)+)', 1) AS uid,
-         regexp_extract(line, '(n[0-9]+)\s+((?: |\S)+)', 2) AS label
-  FROM label_lines
-  WHERE NOT regexp_full_match(line, '\s*')
-),
-label_map AS (SELECT uid, arg_max(label, line_no) AS label FROM label_rows GROUP BY uid),
-targets AS (
-  SELECT line_no, CAST(trim(split_part(line, ': ', 2), E' \t\n\r') AS INTEGER) AS class_id
-  FROM class_map_lines WHERE starts_with(line, '  target_class:')
-),
-class_map AS (
-  SELECT t.class_id, arg_max(trim(substr(n.line, strpos(n.line, ': ') + 2), '" ' || chr(10)), t.line_no) AS uid
-  FROM targets t JOIN class_map_lines n ON n.line_no = t.line_no + 1
-  GROUP BY t.class_id
-),
-class_labels AS (
-  SELECT c.class_id, c.uid, l.label FROM class_map c LEFT JOIN label_map l ON c.uid = l.uid
-)
+-- after classifier
 SELECT * FROM class_labels

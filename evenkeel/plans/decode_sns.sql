@@ -1,21 +1,2 @@
--- decode_sns
-WITH
-valid_posts AS (SELECT post_id, body, CASE WHEN json_valid(body) THEN body END AS v FROM sns_posts),
-posts AS (
-  SELECT post_id, body, coalesce(json_type(v) = 'OBJECT', false) AS ok,
-         CASE WHEN json_type(v) = 'OBJECT' THEN v END AS j
-  FROM valid_posts
-),
-envelopes AS (
-  SELECT post_id, body,
-         json_extract_string(j, '$.Type') AS "Type",
-         json_extract_string(j, '$.MessageId') AS "MessageId",
-         json_extract_string(j, '$.TopicArn') AS "TopicArn",
-         json_extract_string(j, '$.Subject') AS "Subject",
-         json_extract_string(j, '$.Message') AS "Message",
-         CAST(TRY_CAST(json_extract_string(j, '$.Timestamp') AS TIMESTAMPTZ) AS TIMESTAMP) AS "Timestamp",
-         json_extract_string(j, '$.SubscribeURL') AS "SubscribeURL",
-         CASE WHEN NOT ok THEN 'invalid_envelope' END AS error
-  FROM posts
-)
+-- after notifications
 SELECT post_id, "Type", "MessageId", "TopicArn", "Subject", "Message", "Timestamp", "SubscribeURL", error FROM envelopes

@@ -13,12 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.operators import fuel, lookup, telemetry
+from evenkeel.operators import fuel, incidents, lookup, summaries, telemetry
 from evenkeel.operators.arrivals import hub_redeliveries as _hub_redeliveries
 from evenkeel.operators.arrivals import late_arrivals as _late_arrivals
 from evenkeel.operators.joins import materialize
 from evenkeel.plans.workspace import run_folder
-from evenkeel.sinks.messages import publish_json, write_table
+from evenkeel.sinks.messages import publish_json, publish_records, write_table
+from evenkeel.sources.hub import read_messages, read_stored_hub
 from evenkeel.sources.tables import read_table
 
 
@@ -149,6 +150,11 @@ def driver_alarm_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def low_pressure_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Unbroken runs of low pressure readings per car: one row per leak, with its recovery."""
+    return incidents.low_pressure_incidents(_decoded(spark, tables))
+
+
 def weather_alarm_rates(spark: SparkSession, tables: str) -> DataFrame:
     """Alarm share of enriched readings per hour and weather condition."""
     return telemetry.weather_alarm_rates(enrich_weather(spark, tables))
@@ -197,6 +203,30 @@ def hourly_active_cars(spark: SparkSession, tables: str) -> DataFrame:
     return fuel.hourly_active_cars(_enriched_readings(spark, tables))
 
 
+def driver_fuel_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Each driver's fuel efficiency against what all cars reached in the same conditions."""
+    return fuel.driver_fuel_report(
+        _enriched_readings(spark, tables), read_table(spark, tables, "car_drivers")
+    )
+
+
+def summarise_hours(readings: DataFrame, path: str) -> None:
+    """Add the hourly summaries of ``readings`` to the table at ``path``. Call it for readings that
+    arrive late as well; each reading must be added once."""
+    write_table(summaries.hourly_summaries(readings), path, mode="append")
+
+
+def rolling_day_fuel_report(
+    spark: SparkSession, tables: str, path: str | None = None, hours: int = 24
+) -> DataFrame:
+    """Active cars and efficiency quantiles of the last ``hours`` hours, every hour. The hub is
+    summarised by the hour in a new table (at ``path`` when given), which alone is read for it."""
+    path = path or run_folder(spark, "hourly-summaries")
+    summarise_hours(_enriched_readings(spark, tables), path)
+    stored = spark.read.schema(summaries.SUMMARY).parquet(path)
+    return summaries.rolling_fuel_report(stored, hours)
+
+
 
 # --- the sensor handler as one job ----------------------------------------------------------
 
@@ -242,8 +272,8 @@ def handle_messages(
     """Decode, alarm and enrich every message: one row per message with ``outcome``
     (``rejected``, ``no_weather`` or ``enriched``), ``alarm``, ``error`` and the enriched fields.
 
-    Weather and drivers are lookups: broadcast after a size check, else salted joins, so the
-    messages themselves are never shuffled.
+    Weather and drivers are lookups: Spark broadcasts them while they are small, and the messages
+    are not shuffled then.
     """
     decoded = telemetry.decode_telemetry(messages)
     with_lookups = telemetry.with_driver(
@@ -321,3 +351,90 @@ def fleet_sensor_handler(spark: SparkSession, tables: str) -> DataFrame:
         read_table(spark, tables, "car_drivers"),
         outputs,
     )
+
+
+# --- both jobs, linked by the enriched hub --------------------------------------------------
+
+
+@dataclass(frozen=True)
+class DetectionOutputs:
+    """Where alarm detection writes: per-message results, the enriched hub, readings set aside, the
+    alarms as a table, and the alarm hub. Each is a folder that does not exist yet; with ``broker``,
+    the options of a Kafka connection, ``enriched`` and ``messages`` are topics."""
+
+    handled: str
+    enriched: str
+    rejects: str
+    alarms: str
+    messages: str
+    broker: Mapping[str, str] | None = None
+
+    @classmethod
+    def under(cls, folder: str) -> DetectionOutputs:
+        names = ("handled", "enriched", "rejects", "alarms", "messages")
+        return cls(*(os.path.join(folder, n) for n in names))
+
+
+def detect_alarms(
+    messages: DataFrame,
+    weather: DataFrame,
+    drivers: DataFrame,
+    outputs: DetectionOutputs,
+    *,
+    threshold: float = telemetry.PRESSURE_THRESHOLD,
+    window: str = fuel.WINDOW,
+) -> DataFrame:
+    """From raw car messages to both kinds of alarm: ``message_id``, ``Type``, ``ID``,
+    ``enqueuedTime`` (whole seconds), ``value`` and the ``threshold`` it is below.
+
+    The sensor handler alarms on low pressure and publishes enriched readings to the enriched hub,
+    with the id and time of their reading as headers. The analytics job reads that hub, whatever
+    else it holds, and alarms on efficiency below the mean of the same window and weather. Messages
+    that were rejected or have no weather are set aside; the latter can still raise a pressure
+    alarm. All alarms are written as a table, and as messages to the alarm hub.
+    """
+    spark = messages.sparkSession
+    telemetry.check_weather_cells(weather)
+    write_table(
+        handle_messages(messages, weather, drivers, threshold=threshold, weather_checked=True),
+        outputs.handled, mode="errorifexists",
+    )
+    handled = spark.read.parquet(outputs.handled)
+    enriched = F.col("outcome") == "enriched"
+    write_table(
+        handled.filter(~enriched).select(*telemetry.HUB_COLUMNS, "id", "latitude", "longitude", "error"),
+        outputs.rejects, mode="errorifexists",
+    )
+    published = telemetry.enriched_reading_messages(handled.filter(enriched), telemetry.HUB_COLUMNS)
+    publish_records(published, outputs.enriched, broker=outputs.broker)
+
+    if outputs.broker is None:
+        hub = read_stored_hub(spark, outputs.enriched)
+    else:
+        hub = read_messages(spark, "kafka", {**outputs.broker, "subscribe": outputs.enriched})
+    thirsty = fuel.readings_below_mean(fuel.parse_enriched(hub), window)
+    alarms = handled.filter("alarm").select(
+        "message_id", F.lit(telemetry.LOW_PRESSURE_TYPE).alias("Type"), F.col("id").alias("ID"),
+        F.date_trunc("second", "enqueuedTime").alias("enqueuedTime"),
+        F.col("tirePressure").alias("value"), F.lit(threshold).cast("double").alias("threshold"),
+    ).unionByName(thirsty.select(
+        "message_id", F.lit(fuel.LOW_FUEL_TYPE).alias("Type"), F.col("id").cast("string").alias("ID"),
+        "enqueuedTime", F.col("fuelEfficiencyPercentage").alias("value"), F.col("fuel_avg").alias("threshold"),
+    ))
+    write_table(alarms, outputs.alarms, mode="errorifexists")
+    written = spark.read.parquet(outputs.alarms)
+    if outputs.broker is None:
+        publish_json(telemetry.alarm_messages(written), outputs.messages, mode="errorifexists")
+    else:
+        publish_json(telemetry.alarm_messages(written), format="kafka",
+                     options={**outputs.broker, "topic": outputs.messages})
+    return written
+
+
+def fleet_alarm_detection(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole fleet scenario: low pressure and low fuel efficiency alarms from raw messages."""
+    return detect_alarms(
+        read_table(spark, tables, "fleet_messages"), read_table(spark, tables, "weather_cells"),
+        read_table(spark, tables, "car_drivers"),
+        DetectionOutputs.under(run_folder(spark, "fleet_alarm_detection")),
+    )

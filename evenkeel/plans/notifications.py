@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators import notifications as N
+from evenkeel.operators.joins import materialize
 from evenkeel.plans.workspace import run_folder
 from evenkeel.sinks.messages import write_table
 from evenkeel.sources.tables import read_table
@@ -48,6 +49,23 @@ def bucket_object_totals(spark: SparkSession, tables: str) -> DataFrame:
     return N.bucket_object_totals(s3_object_events(spark, tables))
 
 
+def current_bucket_objects(
+    spark: SparkSession, tables: str, *, known: DataFrame | None = None, path: str | None = None
+) -> DataFrame:
+    """The objects each bucket holds now, whatever the order and number of deliveries.
+
+    The last change of every object is written to ``path`` when given; as ``known``, it spares a
+    later run the posts it was made from.
+    """
+    events = N.s3_object_events(_envelopes(spark, tables), fields=N.STATE_FIELDS)
+    changes = N.object_changes(events)
+    last = N.last_changes(changes if known is None else changes.unionByName(known))
+    if path is not None:
+        write_table(last, path, mode="errorifexists")
+        last = spark.read.parquet(path)
+    return N.current_objects(last)
+
+
 def notification_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Posts delivered again with an identical body."""
     return N.notification_redeliveries(read_table(spark, tables, "sns_posts"))
@@ -73,19 +91,16 @@ def handle_notifications(
 ) -> None:
     """Decode posts once and write the per-post outcomes and the three side tables.
 
-    Handshake URLs are recorded, never requested. The decoded posts are cached for the four
-    writes (recomputed from the input if an executor holding them is lost).
+    Handshake URLs are recorded, never requested. The decoded posts are written first and read
+    back for the four outputs, so a lost executor costs no decoding.
     """
-    envelopes = N.decode_sns(posts, keep_body=True).persist()
-    try:
-        outcomes = N.notification_outcomes(envelopes)
-        write_table(outcomes.drop("body"), outputs.outcomes, mode=mode)
-        write_table(N.pending_subscriptions(envelopes), outputs.subscriptions, mode=mode)
-        records = N.s3_object_events(envelopes).filter(F.col("error").isNull())
-        write_table(records, outputs.records, mode=mode)
-        write_table(N.s3_notification_rejects(outcomes), outputs.rejects, mode=mode)
-    finally:
-        envelopes.unpersist()
+    envelopes = materialize(N.decode_sns(posts, keep_body=True))
+    outcomes = N.notification_outcomes(envelopes)
+    write_table(outcomes.drop("body"), outputs.outcomes, mode=mode)
+    write_table(N.pending_subscriptions(envelopes), outputs.subscriptions, mode=mode)
+    records = N.s3_object_events(envelopes).filter(F.col("error").isNull())
+    write_table(records, outputs.records, mode=mode)
+    write_table(N.s3_notification_rejects(outcomes), outputs.rejects, mode=mode)
 
 
 def notification_handler(spark: SparkSession, tables: str) -> DataFrame:

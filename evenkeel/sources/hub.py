@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.json import body_text
@@ -82,33 +82,73 @@ CONNECTOR_COLUMNS = {
 }
 
 
-def hub_messages(records: DataFrame, format: str) -> DataFrame:
-    """Records of a connector as hub messages. ``message_id`` is made of the partition and the
-    position in it, so a record keeps its id when it is read again."""
+#: Record headers that carry a message's own id and time from one hub to the next.
+ID_HEADER, TIME_HEADER = "message_id", "enqueued_time"
+
+#: Records as a ``kafka`` source delivers them with headers; a stored hub has the same columns.
+RECORDS = (
+    "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY, "
+    "headers ARRAY<STRUCT<key: STRING, value: BINARY>>"
+)
+
+
+def record_header(name: str) -> Column:
+    """Text of a record's last header with this name, NULL without one."""
+    named = F.filter("headers", lambda header: header["key"] == name)
+    return F.try_element_at(named, F.lit(-1))["value"].cast("string")
+
+
+def hub_messages(
+    records: DataFrame, format: str = "kafka", *, with_hub: bool = False
+) -> DataFrame:
+    """Records of a connector as hub messages; ``with_hub`` puts their topic first, as ``hub``.
+
+    A message that came with headers for its id or time keeps these. Otherwise the time is that of
+    its arrival, and ``message_id`` is made of the partition and the position in it, so a record
+    keeps its id when it is read again.
+    """
     partition, position, arrived, body = map(F.col, CONNECTOR_COLUMNS[format])
     partition, position = partition.cast("int"), position.cast("bigint")
+    message_id = F.shiftleft(partition.cast("bigint"), 48).bitwiseOR(position)
+    arrived = arrived.cast("timestamp")
+    if "headers" in records.columns:
+        message_id = F.coalesce(record_header(ID_HEADER).try_cast("bigint"), message_id)
+        sent = record_header(TIME_HEADER).try_cast("bigint")
+        arrived = F.coalesce(F.timestamp_micros(sent), arrived)
     return records.select(
-        F.shiftleft(partition.cast("bigint"), 48).bitwiseOR(position).alias("message_id"),
+        *([F.col("topic").alias("hub")] if with_hub else []),
+        message_id.alias("message_id"),
         partition.alias("partition"),
         position.alias("sequence_number"),
-        arrived.cast("timestamp").alias("enqueuedTime"),
+        arrived.alias("enqueuedTime"),
         body.cast("binary").alias("body"),
     )
 
 
+#: Options without which a connector leaves record headers out.
+_WITH_HEADERS = {"kafka": {"includeHeaders": "true"}}
+
+
 def read_message_stream(
     spark: SparkSession, format: str, options: Mapping[str, str]
 ) -> DataFrame:
     """Stream a hub through a connector (``kafka`` or ``eventhubs``) with its options, including
     its rate cap."""
+    options = {**_WITH_HEADERS.get(format, {}), **options}
     return hub_messages(spark.readStream.format(format).options(**options).load(), format)
 
 
 def read_messages(spark: SparkSession, format: str, options: Mapping[str, str]) -> DataFrame:
     """What a hub holds now, read once through a connector."""
+    options = {**_WITH_HEADERS.get(format, {}), **options}
     return hub_messages(spark.read.format(format).options(**options).load(), format)
 
 
+def read_stored_hub(spark: SparkSession, path: str) -> DataFrame:
+    """Messages of a hub that :func:`~evenkeel.sinks.messages.publish_records` wrote to a folder."""
+    return hub_messages(spark.read.schema(RECORDS).parquet(path))
+
+
 def landed_messages(messages: DataFrame) -> DataFrame:
     """Hub messages with the body as text (invalid UTF-8 replaced by U+FFFD)."""
     return messages.select(
