@@ -175,7 +175,7 @@ class Vocabulary:
         """Ids of many pieces at once, as the bytes of int32 arrays: in every round each piece
         joins its first pair of lowest rank, until no piece has a pair left."""
         out: list[bytes] = [b""] * len(pieces)
-        sizes = np.array([len(p) for p in pieces])
+        sizes = np.array([len(p) for p in pieces], np.int64)
         ids = self._singles[np.frombuffer(b"".join(pieces), np.uint8)]
         owner = np.repeat(np.arange(len(pieces)), sizes)
         union = np.full(len(ids), NEVER)
@@ -251,6 +251,23 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+def _encoded(texts: pa.Array, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, one after another, and where those of each text begin and end."""
+    encoded: list[np.ndarray] = []
+    group: list[str] = []
+    size = 0
+    for value in texts:
+        group.append(value.as_py() or "")
+        size += len(group[-1]) + 1
+        if size >= TOGETHER:
+            encoded += words.encode(group)
+            group, size = [], 0
+    if group:
+        encoded += words.encode(group)
+    ids = np.concatenate(encoded) if encoded else np.zeros(0, np.int32)
+    return ids, np.cumsum([0, *map(len, encoded)])
+
+
 def encode(text: Column, path: str) -> Column:
     """``ids`` of the whole text and ``ends``, the byte offset at which each token ends.
 
@@ -261,19 +278,7 @@ def encode(text: Column, path: str) -> Column:
     @F.arrow_udf("ids array<int>, ends array<bigint>")
     def run(texts: pa.Array) -> pa.Array:
         words = vocabulary(path)
-        encoded: list[np.ndarray] = []
-        group: list[str] = []
-        size = 0
-        for value in texts:
-            group.append(value.as_py() or "")
-            size += len(group[-1]) + 1
-            if size >= TOGETHER:
-                encoded += words.encode(group)
-                group, size = [], 0
-        if group:
-            encoded += words.encode(group)
-        ids = np.concatenate(encoded) if encoded else np.zeros(0, np.int32)
-        counts = np.cumsum([0, *map(len, encoded)])
+        ids, counts = _encoded(texts, words)
         ends = np.cumsum(words.lengths[ids])
         ends -= np.repeat(np.append(0, ends)[counts[:-1]], np.diff(counts))
         offsets = pa.array(counts, pa.int32())
@@ -284,6 +289,32 @@ def encode(text: Column, path: str) -> Column:
     return run(text)
 
 
+def encode_ids(text: Column, path: str) -> Column:
+    """The ``ids`` of :func:`encode` alone, as an array."""
+
+    @F.arrow_udf("array<int>")
+    def run(texts: pa.Array) -> pa.Array:
+        ids, counts = _encoded(texts, vocabulary(path))
+        return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), ids)
+
+    return run(text)
+
+
+def recode(text: Column, path: str) -> Column:
+    """The ``ids`` of the text and ``decoded``, the bytes they stand for. Encoding and decoding
+    share one Python step, and so one vocabulary per worker."""
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def run(texts: pa.Array) -> pa.Array:
+        words = vocabulary(path)
+        ids, counts = _encoded(texts, words)
+        decoded = [words.decode(ids[a:b].tolist()) for a, b in zip(counts, counts[1:])]
+        lists = pa.ListArray.from_arrays(pa.array(counts, pa.int32()), ids)
+        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.binary())], names=["ids", "decoded"])
+
+    return run(text)
+
+
 def decode(ids: Column, path: str) -> Column:
     """The bytes that token ids stand for; NULL for NULL. An unknown id fails the job."""
 

@@ -79,15 +79,14 @@ def encode_byte_bpe(spark: SparkSession, tables: str, tokenizers: str | None = N
     ``tokenizers`` is the folder of vocabulary files on every machine; the environment variable
     TOKENIZER_DIR when not given."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = _table(spark, tables, "documents").select(
-        "doc_id", byte_bpe.encode(F.col("text"), path)["ids"].alias("ids")
+    coded = _table(spark, tables, "documents").select(
+        "doc_id", byte_bpe.recode(F.col("text"), path).alias("coded")
     )
-    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return encoded.select(
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -78,6 +78,19 @@ def test_searches_equal_brute_force(spark):
     assert vp_trees.nearest_neighbours(df.limit(0), asks).count() == 0
 
 
+@pytest.mark.parametrize("size", [1.0, 2e6, 1e7])
+def test_products_of_large_components_are_exact(spark, size):
+    rng = np.random.default_rng(8)
+    vectors = (rng.normal(size=(300, 3)) * size).round(2)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = [[math.floor(64 * x) for x in v] for v in vectors.tolist()]
+    score = lambda i, j: sum(a * b for a, b in zip(whole[i], whole[j]))
+    got = inner_product.top_inner_products(df, F.col("vec_id") % 50 == 0, 4).orderBy("query_id", "rank").collect()
+    expected = [(q, n + 1, i, score(q, i)) for q in range(0, 300, 50) for n, i in enumerate(
+        sorted((i for i in range(300) if i != q), key=lambda i: (-score(q, i), i))[:4])]
+    assert [tuple(r) for r in got] == expected
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(1)
     parts = {"aa": "ba lo mi ka".split(), "bb": "tra gne sto ül".split(), "cc": "qui xe zho wy".split()}
@@ -101,10 +114,13 @@ def test_byte_bpe_round_trip_and_token_counts(docs, texts):
                               mergeable_ranks=byte_bpe.vocabulary(path).ranks)
     model = SentencePieceProcessor(model_file=pieces)
     encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), path).alias("t"),
+                          byte_bpe.encode_ids(F.col("text"), path).alias("ids"),
+                          byte_bpe.recode(F.col("text"), path).alias("both"),
                           token_counts.token_count(F.col("text"), pieces).alias("n"))
     for r in encoded.withColumn("back", byte_bpe.decode(F.col("t.ids"), path)).collect():
         text = texts[r["doc_id"]] or ""
-        assert r["t"]["ids"] == known.encode_ordinary(text)
+        assert r["t"]["ids"] == r["ids"] == r["both"]["ids"] == known.encode_ordinary(text)
+        assert bytes(r["both"]["decoded"]) == text.encode()
         assert bytes(r["back"]) == text.encode() and r["n"] == len(model.encode(text))
         assert (r["t"]["ends"] or [0])[-1] == len(text.encode())
 
