@@ -6,10 +6,12 @@ parts than that, some parts are equal; documents that share such a part are brou
 How many parts are needed depends on the size of the sets, so sizes form bands, and only
 neighbouring bands are compared.
 
-Documents that were brought together are then compared in tiles by size: a bitmap of hashed
-shingles per document bounds every overlap from above, and what passes is checked by intersecting
-the sorted sets. Pairs that are already connected are not compared again, for only the groups are
-asked for.
+Documents that share a part form a group around the smallest one. Every set has a bitmap of hashed
+shingles, and the bits of two bitmaps bound the overlap of their sets from above. Each document is
+first checked against the smallest one it may be similar to, which connects most copies. Groups that
+are not connected then are compared by bitmaps alone, in tiles by size. Only pairs that pass have
+their texts read, and their sorted sets intersected. Connected documents are not compared again, for
+only the groups are asked for.
 """
 
 from __future__ import annotations
@@ -39,9 +41,12 @@ SHARED_PARTS = 4
 TOGETHER = 1 << 21
 
 #: Keys that one task compares, about, and documents in a block of a tile.
-TASK_KEYS = 4_000_000
+TASK_KEYS = 1_000_000
 BLOCK = 1024
 
+#: Most bits of a set's bitmap; it has about two for every shingle.
+BITS = 1 << 15
+
 
 def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of every text; a text with fewer words than a shingle
@@ -127,8 +132,22 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
         yield ids, texts
 
 
+def bitmap(shingles: np.ndarray) -> bytes:
+    """One bit for every hashed shingle, in a power of two of bits."""
+    count = min(max(64, 1 << (2 * len(shingles)).bit_length()), BITS)
+    bits = np.zeros(count, bool)
+    bits[(shingles % np.uint64(count)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def folded(bits: bytes, size: int) -> bytes:
+    """The bitmap of the same set in fewer bytes."""
+    out = np.frombuffer(bits, np.uint8).reshape(-1, size)
+    return np.bitwise_or.reduce(out, axis=0).tobytes()
+
+
 def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Size and a fingerprint of every set."""
+    """Size, a fingerprint and the bitmap of every set."""
     for ids, texts in _groups(batches):
         sets = shingle_sets(texts, words)
         # Two sums over differently mixed shingles: 128 bits that do not depend on order.
@@ -140,33 +159,46 @@ def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
             "doc_id": pa.array(ids, pa.int64()),
             "n_shingles": pa.array(list(map(len, sets)), pa.int64()),
             "mark": pa.array(marks, pa.binary()),
+            "bits": pa.array(map(bitmap, sets), pa.binary()),
         })
 
 
-def _candidates(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFrame:
-    """Edges ``a``, ``b`` between documents that share a key, each to the smallest one."""
+def _members(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFrame:
+    """``key`` and ``id`` of the documents under every key that several have. Rows may repeat."""
     buckets = max(2 * texts.sparkSession.sparkContext.defaultParallelism, shingles // TASK_KEYS)
     schema = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keys by bucket, one row for many documents. Of documents that share a key only the
-        smallest goes on under it; the others are paired with it here, in the same rows."""
+        """Keys by bucket, one row for many documents. Of documents that share a key here, only the
+        smallest goes to the key's bucket, twice, so that it is never alone there; the others are
+        members already. So no bucket grows with the documents under one key."""
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> pa.RecordBatch:
             keys = np.concatenate([k for k, _ in held])
             ids = np.concatenate([i for _, i in held])
             held.clear()
-            keys, ids, a, b = _stars(keys, ids)
-            bucket = (keys % np.uint64(buckets)).astype(np.int64)
+            order = np.lexsort((ids, keys))
+            keys, ids = keys[order], ids[order]
+            del order
+            new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
+            keys, ids = keys[new], ids[new]
+            first = np.append(True, keys[1:] != keys[:-1])
+            shared = first & ~np.append(first[1:], True)
+            members = {"bucket": -1, "keys": keys[~first].tobytes(), "ids": ids[~first].tobytes()}
+            keys = np.concatenate([keys[first], keys[shared]])
+            ids = np.concatenate([ids[first], ids[shared]])
+            bucket = (keys % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
+            keys, ids = keys[order], ids[order]
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows = [
-                {"bucket": n, "keys": keys[part].tobytes(), "ids": ids[part].tobytes()}
-                for n, part in enumerate(order[x:y] for x, y in zip(cuts, cuts[1:])) if len(part)
+                {"bucket": n, "keys": keys[x:y].tobytes(), "ids": ids[x:y].tobytes()}
+                for n, (x, y) in enumerate(zip(cuts, cuts[1:])) if x < y
             ]
-            if len(a):
-                rows.append({"bucket": -1 - int(a[0] % buckets), "keys": a.tobytes(), "ids": b.tobytes()})
+            if members["keys"]:
+                members["bucket"] -= int(ids[0] % buckets)
+                rows.append(members)
             return pa.RecordBatch.from_pylist(rows, schema)
 
         count = 0
@@ -176,134 +208,158 @@ def _candidates(texts: DataFrame, shingles: int, words: int, percent: int) -> Da
                     keys = part_keys(shingles, percent)
                     held.append((keys, np.full(len(keys), doc_id, np.int64)))
                     count += len(keys)
-            if count >= TASK_KEYS // 2:
+            if count >= TASK_KEYS:
                 yield flush()
                 count = 0
         if held:
             yield flush()
 
     def meet(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
+        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
         ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
-        if table.column("bucket")[0].as_py() < 0:  # pairs already
-            a, b = keys.view(np.int64), ids
-        else:
-            _, _, a, b = _stars(keys, ids)
-        return pa.table({"a": a, "b": b})
+        if table.column("bucket")[0].as_py() >= 0:
+            order = np.argsort(keys)
+            same = np.diff(keys[order]) == 0
+            order = order[np.append(same, False) | np.append(False, same)]
+            keys, ids = keys[order], ids[order]
+        return pa.table({"key": keys, "id": ids})
 
     return (
         texts.where("doc_id is not null").mapInArrow(deal, "bucket int, keys binary, ids binary")
         .groupBy("bucket")
-        .applyInArrow(meet, "a bigint, b bigint")
+        .applyInArrow(meet, "key bigint, id bigint")
     )
 
 
-def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Every key once, with its smallest id; and the other ids of a key paired with that one."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-    lead = ids[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(keys) else ids
-    pairs = np.unique(np.stack([ids[~first], lead[~first]]), axis=1)
-    return keys[first], ids[first], pairs[0].copy(), pairs[1].copy()
+def may_link(left: tuple[int, bytes], right: tuple[int, bytes], percent: int = PERCENT) -> bool:
+    """Whether two sets, given by size and bitmap, can be similar enough."""
+    short = min(len(left[1]), len(right[1]))
+    a, b = (int.from_bytes(folded(bits, short)) for _, bits in (left, right))
+    # Bits that only one side has stand for shingles that only that side has.
+    most = min(left[0] - (a & ~b).bit_count(), right[0] - (b & ~a).bit_count())
+    return (100 + percent) * most >= percent * (left[0] + right[0])
 
 
-def link_sets(
-    ids: list[int], sets: list[np.ndarray], percent: int = PERCENT
+def possible_pairs(
+    sizes: np.ndarray, maps: list[bytes], classes: np.ndarray, percent: int = PERCENT
 ) -> list[tuple[int, int]]:
-    """Links that connect all similar sets: no link between sets that others already connect."""
-    order = sorted(range(len(ids)), key=lambda i: (len(sets[i]), ids[i]))
-    sizes = np.array([len(sets[i]) for i in order])
-    bits = 512
-    while bits < 8 * sizes[-1] and bits < 1 << 15:
-        bits *= 2
-    maps = np.zeros((len(order), bits), np.uint8)
-    for row, i in enumerate(order):
-        maps[row, (sets[i] % np.uint64(bits)).astype(np.int64)] = 1
-    maps = np.packbits(maps, axis=1).view(np.uint64)
-    group = np.arange(len(order))
-    links = []
+    """Positions of all pairs that :func:`may_link` lets through, but for those of one class."""
+    short = min(map(len, maps))
+    order = np.argsort(sizes, kind="stable")
+    sizes, classes = sizes[order], classes[order]
+    bits = np.frombuffer(b"".join(folded(maps[n], short) for n in order), np.uint64).reshape(len(maps), -1)
+    out = []
     for row in range(len(order) - 1):
         stop = int(np.searchsorted(sizes, sizes[row] * 100 // percent, side="right"))
-        others = row + 1 + np.flatnonzero(group[row + 1 : stop] != group[row])
+        others = row + 1 + np.flatnonzero(classes[row + 1 : stop] != classes[row])
         if not len(others):
             continue
-        # Bits that only one side has stand for shingles that only that side has.
-        missing = np.bitwise_count(maps[row] & ~maps[others]).sum(axis=1, dtype=np.int64)
-        beyond = np.bitwise_count(maps[others] & ~maps[row]).sum(axis=1, dtype=np.int64)
+        missing = np.bitwise_count(bits[row] & ~bits[others]).sum(axis=1, dtype=np.int64)
+        beyond = np.bitwise_count(bits[others] & ~bits[row]).sum(axis=1, dtype=np.int64)
         most = np.minimum(sizes[row] - missing, sizes[others] - beyond)
-        both = sizes[row] + sizes[others]
-        for other in others[(100 + percent) * most >= percent * both].tolist():
-            if group[other] == group[row]:
-                continue
-            left, right = sets[order[row]], sets[order[other]]
-            shared = len(np.intersect1d(left, right, assume_unique=True))
-            if 100 * shared >= percent * (len(left) + len(right) - shared):
-                links.append((ids[order[row]], ids[order[other]]))
-                group[group == group[other]] = group[row]
-    return links
+        near = others[(100 + percent) * most >= percent * (sizes[row] + sizes[others])]
+        out += [(int(order[row]), int(order[other])) for other in near]
+    return out
+
+
+def _similar(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) whose sets are similar, by their texts."""
+
+    @F.arrow_udf("boolean")
+    def check(left: pa.Array, right: pa.Array) -> pa.Array:
+        out, held, size = [], [], 0
+
+        def judge() -> None:
+            sets = shingle_sets([text for pair in held for text in pair], words)
+            for a, b in zip(sets[::2], sets[1::2]):
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                out.append(100 * shared >= percent * (len(a) + len(b) - shared))
+            held.clear()
+
+        for pair in zip(left, right):
+            held.append([(text.as_py() or "").encode("utf-8", "replace") for text in pair])
+            size += sum(map(len, held[-1]))
+            if size >= TOGETHER:
+                judge()
+                size = 0
+        if held:
+            judge()
+        return pa.array(out, pa.bool_())
+
+    named = pairs.select(F.explode(F.array("a", "b")))
+    read = texts.where(may_hold(named))
+    both = pairs.join(read.toDF("a", "text_a"), "a").join(read.toDF("b", "text_b"), "b")
+    return both.where(check("text_a", "text_b")).select("a", "b")
 
 
 def _links(
-    texts: DataFrame, firsts: DataFrame, candidates: DataFrame, words: int, percent: int
+    texts: DataFrame, measured: DataFrame, firsts: DataFrame, members: DataFrame, words: int, percent: int
 ) -> DataFrame:
-    """Compare the documents of every candidate group, in tiles of bounded size. Of documents
-    with equal sets only the first is compared."""
-    near = materialize(components(candidates).join(
-        firsts.withColumnRenamed("first", "node"), "node"
-    ))
-    members = materialize(
-        near.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
+    """Links ``a``, ``b`` that connect all similar sets. Of documents with equal sets only the first
+    is compared."""
+    members = materialize(members)
+    leads = members.groupBy("key").agg(F.min("id").alias("lead"))
+    around = materialize(
+        members.join(leads, "key").where("id <> lead").select(F.col("id").alias("node"), "lead").distinct()
+        .join(firsts, "node", "left_semi")
+    )
+    known = measured.select(F.col("doc_id").alias("node"), "n_shingles", "bits")
+
+    @F.arrow_udf("boolean")
+    def passes(size_a: pa.Array, bits_a: pa.Array, size_b: pa.Array, bits_b: pa.Array) -> pa.Array:
+        rows = zip(*(x.to_pylist() for x in (size_a, bits_a, size_b, bits_b)))
+        return pa.array([may_link((n, a), (m, b), percent) for n, a, m, b in rows], pa.bool_())
+
+    starred = around.join(known, "node").join(known.toDF("lead", "lead_size", "lead_bits"), "lead").where(
+        passes("n_shingles", "bits", "lead_size", "lead_bits"))
+    nearest = materialize(starred.groupBy(F.col("node").alias("a")).agg(F.min("lead").alias("b")))
+    links = materialize(_similar(texts, nearest, words, percent))
+
+    # Groups that these links do not connect, with all their documents.
+    grouped = around.unionByName(around.select(F.col("lead").alias("node"), "lead").distinct())
+    classed = materialize(grouped.join(components(links), "node", "left").select(
+        "node", F.col("lead").alias("group"), F.coalesce("component", "node").alias("class")))
+    open_groups = materialize(
+        classed.groupBy("group").agg(F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
+        .where("low <> high").select("group", "members")
     )
     # A large group falls apart into size bands, each with the documents of the band below.
     starts = F.array(*[F.lit(int(n)) for n in _bands(1 << 31, percent)])
     band = F.size(F.filter(starts, lambda n: n <= F.col("n_shingles")))
     bands = F.when(F.col("members") <= BLOCK, F.array(F.lit(0))).otherwise(F.array(band, band + 1))
-    banded = near.join(members, "component").select(
-        "node", F.explode(bands).alias("band"), "component"
-    ).select("node", F.xxhash64("component", "band").alias("group"))
-    placed = materialize(banded.join(
-        materialize(banded.groupBy("group").agg(
-            F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members")
-        ).where("members > 1")), "group",
-    ))
-    parallelism = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(4 * parallelism, near.count() // (2 * BLOCK))
+    banded = materialize(classed.join(open_groups, "group").join(known.drop("bits"), "node").select(
+        "node", "class", "group", F.explode(bands).alias("band")
+    ).select("node", "class", F.xxhash64("group", "band").alias("group")).distinct())
+    counts = materialize(banded.groupBy("group").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members")
+    ).where("members > 1"))
+    tasks = max(4 * texts.sparkSession.sparkContext.defaultParallelism, banded.count() // (2 * BLOCK))
     blocks = F.col("blocks")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     # A large group is cut into blocks and a tile holds two of them; small groups share tasks.
-    tiles = F.when(blocks == 1, F.array(F.struct(F.lit(0).alias("x"), F.lit(0).alias("y")))).otherwise(
-        F.transform(
-            F.sequence(F.lit(0), blocks - 1),
-            lambda n: F.struct(F.least(n, own).alias("x"), F.greatest(n, own).alias("y")),
-        )
-    )
-    task = F.when(
-        blocks == 1, F.pmod("group", F.lit(tasks))
-    ).otherwise(F.xxhash64("group", "tile"))
-    members = placed.select("node", "group", "blocks", F.explode(tiles).alias("tile"))
-    compared = texts.where(may_hold(placed.select("node")))
-    rows = members.select("node", "group", task.alias("task")).join(
-        compared.select(F.col("doc_id").alias("node"), "text"), "node"
+    tiles = F.transform(
+        F.sequence(F.lit(0), blocks - 1), lambda n: F.struct(F.least(n, own).alias("x"), F.greatest(n, own).alias("y"))
     )
+    task = F.when(blocks == 1, F.pmod("group", F.lit(tasks))).otherwise(F.xxhash64("group", "tile"))
+    rows = banded.join(counts, "group").select("node", "class", "group", "blocks", F.explode(tiles).alias("tile"))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("node").to_pylist()
-        sets: list[np.ndarray] = []
-        for start in range(0, len(ids), 256):
-            some = table.column("text")[start : start + 256].to_pylist()
-            sets += shingle_sets([(t or "").encode("utf-8", "replace") for t in some], words)
-        groups: dict[int, list[int]] = {}
-        for row, group in enumerate(table.column("group").to_pylist()):
-            groups.setdefault(group, []).append(row)
-        links = [
-            link for rows in groups.values()
-            for link in link_sets([ids[r] for r in rows], [sets[r] for r in rows], percent)
-        ]
-        a, b = zip(*links) if links else ((), ())
+        ids, classes, sizes, groups = (
+            table.column(c).to_numpy() for c in ("node", "class", "n_shingles", "group"))
+        maps = table.column("bits")
+        order = np.argsort(groups, kind="stable")
+        cuts = np.flatnonzero(np.diff(groups[order])) + 1
+        pairs = set()
+        for some in np.split(order, cuts):
+            found = possible_pairs(sizes[some], maps.take(pa.array(some)).to_pylist(), classes[some], percent)
+            pairs.update((int(ids[some[x]]), int(ids[some[y]])) for x, y in found)
+        a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return rows.groupBy("task").applyInArrow(compare, "a bigint, b bigint")
+    possible = rows.select("node", "class", "group", task.alias("task")).join(known, "node").groupBy(
+        "task").applyInArrow(compare, "a bigint, b bigint")
+    ordered = possible.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return links.unionByName(_similar(texts, materialize(ordered), words, percent))
 
 
 def similar_groups(
@@ -320,7 +376,7 @@ def similar_groups(
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     measured = materialize(
-        texts.mapInArrow(lambda rows: _measure(rows, words), "doc_id bigint, n_shingles bigint, mark binary")
+        texts.mapInArrow(lambda rows: _measure(rows, words), "doc_id bigint, n_shingles bigint, mark binary, bits binary")
     )
     equal = materialize(
         measured.where("n_shingles > 0 and doc_id is not null")
@@ -328,11 +384,12 @@ def similar_groups(
         .agg(F.min("doc_id").alias("first"))
     )
     shingles = measured.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    near = _candidates(texts, shingles, words, percent)
-    groups = components(_links(texts, equal.select("first", "n_shingles"), near, words, percent))
+    members = _members(texts, shingles, words, percent)
+    firsts = equal.select(F.col("first").alias("node"))
+    groups = components(_links(texts, measured, firsts, members, words, percent))
     named = equal.join(groups, equal["first"] == groups["node"], "left").select(
         "mark", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
-    return measured.join(materialize(named), ["mark", "n_shingles"], "left").select(
+    return measured.drop("bits").join(materialize(named), ["mark", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
