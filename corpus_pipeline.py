@@ -32,22 +32,29 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
     return without(docs, materialize(groups.where("doc_id <> component_id").select("doc_id")))
 
 
+#: How the stage below writes times that it carries along: whole, to the microsecond.
+_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document holds; every document stays.
-    Characters that a cut has split go as well."""
+    Characters that a cut has split go as well. ``n_chars`` is counted anew where there is one."""
     whole = F.col("kept").cast("string")
     mended = F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = repeats.remove_repeats(docs, carry=F.to_json(F.struct(*others)))
-    schema = docs.select(*others).schema
-    whole_rows = cut.select(
+    carry = F.to_json(F.struct(*others), _TIMES) if others else F.lit("{}")
+    cut = repeats.remove_repeats(docs, carry=carry)
+    texts = cut.select(
         "doc_id",
         F.when(F.col("n_removed") > 0, mended).otherwise(whole).alias("text"),
-        F.from_json("carried", schema).alias("others"),
-    ).select("doc_id", "text", "others.*")
-    return whole_rows.withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
-    ).select(docs.columns)
+        F.from_json("carried", docs.select(*others).schema, _TIMES).alias("others"),
+    ).select("doc_id", "text", *[F.col("others")[c].alias(c) for c in others])
+    if "n_chars" in others:
+        texts = texts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return texts.select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -58,7 +65,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The token ids of every document."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = docs.withColumn("ids", byte_bpe.encode(F.col("text"), path)["ids"])
+    encoded = docs.withColumn("ids", byte_bpe.encode_ids(F.col("text"), path))
     return encoded.select(
         "doc_id", "source", "lang", F.size("ids").cast("bigint").alias("n_tokens"), "ids"
     )
