@@ -38,10 +38,10 @@ PERCENT = 85
 SHARED_PARTS = 4
 
 #: Text read together, in bytes.
-TOGETHER = 1 << 21
+TOGETHER = 1 << 19
 
 #: Keys that one task compares, about, and documents in a block of a tile.
-TASK_KEYS = 1_000_000
+TASK_KEYS = 500_000
 BLOCK = 1024
 
 #: Most bits of a set's bitmap; it has about two for every shingle.
@@ -163,31 +163,38 @@ def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
         })
 
 
-def _members(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFrame:
-    """``key`` and ``id`` of the documents under every key that several have. Rows may repeat."""
+def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every key once, with its smallest id; and the different pairs of another id under a key and
+    that smallest one."""
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    keys, leads = keys[first], ids[first]
+    nodes, around = ids[~first], np.repeat(leads, np.diff(np.append(np.flatnonzero(first), len(ids))) - 1)
+    order = np.lexsort((around, nodes))
+    nodes, around = nodes[order], around[order]
+    new = np.append(True, (nodes[1:] != nodes[:-1]) | (around[1:] != around[:-1]))[: len(nodes)]
+    new &= nodes != around
+    return keys, leads, nodes[new], around[new]
+
+
+def _leads(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFrame:
+    """``node`` and ``lead``: a document, and the smallest one of those it shares a key with, for
+    every key. Rows may repeat, and some name a lead of the lead."""
     buckets = max(2 * texts.sparkSession.sparkContext.defaultParallelism, shingles // TASK_KEYS)
     schema = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keys by bucket, one row for many documents. Of documents that share a key here, only the
-        smallest goes to the key's bucket, twice, so that it is never alone there; the others are
-        members already. So no bucket grows with the documents under one key."""
+        smallest goes to the key's bucket; the others follow it as pairs, so no bucket grows with
+        the documents under one key."""
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> pa.RecordBatch:
             keys = np.concatenate([k for k, _ in held])
             ids = np.concatenate([i for _, i in held])
             held.clear()
-            order = np.lexsort((ids, keys))
-            keys, ids = keys[order], ids[order]
-            del order
-            new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))
-            keys, ids = keys[new], ids[new]
-            first = np.append(True, keys[1:] != keys[:-1])
-            shared = first & ~np.append(first[1:], True)
-            members = {"bucket": -1, "keys": keys[~first].tobytes(), "ids": ids[~first].tobytes()}
-            keys = np.concatenate([keys[first], keys[shared]])
-            ids = np.concatenate([ids[first], ids[shared]])
+            keys, ids, nodes, around = _stars(keys, ids)
             bucket = (keys % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             keys, ids = keys[order], ids[order]
@@ -196,9 +203,9 @@ def _members(texts: DataFrame, shingles: int, words: int, percent: int) -> DataF
                 {"bucket": n, "keys": keys[x:y].tobytes(), "ids": ids[x:y].tobytes()}
                 for n, (x, y) in enumerate(zip(cuts, cuts[1:])) if x < y
             ]
-            if members["keys"]:
-                members["bucket"] -= int(ids[0] % buckets)
-                rows.append(members)
+            if len(nodes):
+                bucket = -1 - int(nodes[0] % buckets)
+                rows.append({"bucket": bucket, "keys": nodes.tobytes(), "ids": around.tobytes()})
             return pa.RecordBatch.from_pylist(rows, schema)
 
         count = 0
@@ -217,18 +224,21 @@ def _members(texts: DataFrame, shingles: int, words: int, percent: int) -> DataF
     def meet(table: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
         ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
-        if table.column("bucket")[0].as_py() >= 0:
-            order = np.argsort(keys)
-            same = np.diff(keys[order]) == 0
-            order = order[np.append(same, False) | np.append(False, same)]
-            keys, ids = keys[order], ids[order]
-        return pa.table({"key": keys, "id": ids})
+        here = table.column("bucket")[0].as_py() < 0  # pairs already
+        if not here:
+            _, _, keys, ids = _stars(keys, ids)
+        return pa.table({"node": keys, "lead": ids, "here": np.full(len(keys), here)})
 
-    return (
+    pairs = materialize(
         texts.where("doc_id is not null").mapInArrow(deal, "bucket int, keys binary, ids binary")
         .groupBy("bucket")
-        .applyInArrow(meet, "key bigint, id bigint")
+        .applyInArrow(meet, "node bigint, lead bigint, here boolean")
+        .distinct()
     )
+    # A document that followed another one is also led by what leads that one.
+    beyond = pairs.where("not here").select(F.col("node").alias("lead"), F.col("lead").alias("far")).distinct()
+    led = pairs.where("here").join(beyond, "lead").select("node", F.col("far").alias("lead"))
+    return pairs.select("node", "lead").unionByName(led)
 
 
 def may_link(left: tuple[int, bytes], right: tuple[int, bytes], percent: int = PERCENT) -> bool:
@@ -293,16 +303,11 @@ def _similar(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 
 
 def _links(
-    texts: DataFrame, measured: DataFrame, firsts: DataFrame, members: DataFrame, words: int, percent: int
+    texts: DataFrame, measured: DataFrame, firsts: DataFrame, leads: DataFrame, words: int, percent: int
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets. Of documents with equal sets only the first
     is compared."""
-    members = materialize(members)
-    leads = members.groupBy("key").agg(F.min("id").alias("lead"))
-    around = materialize(
-        members.join(leads, "key").where("id <> lead").select(F.col("id").alias("node"), "lead").distinct()
-        .join(firsts, "node", "left_semi")
-    )
+    around = materialize(leads.where("node <> lead").join(firsts, "node", "left_semi").distinct())
     known = measured.select(F.col("doc_id").alias("node"), "n_shingles", "bits")
 
     @F.arrow_udf("boolean")
@@ -384,9 +389,9 @@ def similar_groups(
         .agg(F.min("doc_id").alias("first"))
     )
     shingles = measured.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    members = _members(texts, shingles, words, percent)
+    leads = _leads(texts, shingles, words, percent)
     firsts = equal.select(F.col("first").alias("node"))
-    groups = components(_links(texts, measured, firsts, members, words, percent))
+    groups = components(_links(texts, measured, firsts, leads, words, percent))
     named = equal.join(groups, equal["first"] == groups["node"], "left").select(
         "mark", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
