@@ -8,6 +8,7 @@ is written with :func:`materialize`, so that Spark knows its true size.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,19 +16,30 @@ from pyspark.sql import DataFrame
 from evenkeel.plans.workspace import run_folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, by: str | None = None) -> DataFrame:
     """Compute ``df`` once, write it as a table under the session's shared folder
     (``spark.checkpoint.dir``, else the warehouse) and read it back, cutting its lineage.
 
     One job computes and writes; the written table survives the loss of executors and Spark
-    knows its size in bytes. The table is removed when the application ends.
+    knows its size in bytes. The table is removed when the application ends. With ``by``, rows
+    are written in buckets of that column, so that grouping by it later moves none of them.
     """
     spark = df.sparkSession
     path = run_folder(spark, "table")
-    df.write.parquet(path)
+    if by is None:
+        df.write.parquet(path)
+        table = spark.read.schema(df.schema).parquet(path)
+    else:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        name = f"buckets_{uuid.uuid4().hex}"
+        df.repartition(buckets, by).write.bucketBy(buckets, by).saveAsTable(
+            name, format="parquet", path=path
+        )
+        table = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")  # the catalog's entry only: the files are external to it
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
-    return spark.read.schema(df.schema).parquet(path)
+    return table
 
 
 def ensure_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
