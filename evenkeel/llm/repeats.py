@@ -8,7 +8,7 @@ equal anchors, and neighbouring runs mostly share theirs, so one anchor stands f
 Most anchors occur in one document only and are dropped first. Around the others the text itself
 is brought together and put into suffix order, where equal runs are neighbours and the smallest
 document among them is the earliest match of all (the longest previous factor, cut off at
-``length``). Texts are packed into compressed chunks once, and spans to remove go back to them.
+``length``). Texts are packed into compressed chunks and bucketed once; anchors and spans go to them.
 
 An anchor at the edge of a common passage has other text around it in every document, more than one
 task can hold. The runs of such an anchor are dealt by their own hashes instead: a chunk sends each
@@ -59,9 +59,9 @@ _RUN = np.dtype([("key", np.uint64), ("other", np.uint32), ("id", np.int64)])
 NO_ID = (1 << 63) - 1
 
 _CHUNKS = (
-    "chunk string, ids array<bigint>, sizes array<bigint>, texts binary, carried array<string>"
+    "chunk bigint, ids array<bigint>, sizes array<bigint>, texts binary, carried array<string>"
 )
-_SPANS = "chunk string, docs binary, begins binary, ends binary, runs binary"
+_SPANS = "chunk bigint, docs binary, begins binary, ends binary, runs binary"
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +93,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def chunk() -> pa.RecordBatch:
         packed = zstandard.ZstdCompressor(level=3).compress(b"".join(texts))
         return pa.RecordBatch.from_pydict({
-            "chunk": pa.array([""]),
+            "chunk": pa.array([0]),
             "ids": pa.array([ids], pa.list_(pa.int64())),
             "sizes": pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
             "texts": pa.array([packed], pa.binary()),
@@ -198,7 +198,7 @@ def _shared_anchors(chunks: DataFrame, buckets: int, many: int) -> DataFrame:
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 filled = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_pydict({
-                    "chunk": pa.array([row["chunk"]] * len(filled), pa.string()),
+                    "chunk": pa.array([row["chunk"]] * len(filled), pa.int64()),
                     "bucket": pa.array(filled, pa.int32()),
                     "anchors": pa.array(
                         [_six(short[order[cuts[n] : cuts[n + 1]]]) for n in filled], pa.binary()
@@ -220,7 +220,7 @@ def _shared_anchors(chunks: DataFrame, buckets: int, many: int) -> DataFrame:
             "often": pa.array([_six(v[o]) for (v, _), o in zip(held, often)], pa.binary()),
         })
 
-    schema = "chunk string, bucket int, anchors binary"
+    schema = "chunk bigint, bucket int, anchors binary"
     return chunks.drop("carried").mapInArrow(deal, schema).groupBy("bucket").applyInArrow(
         meet, schema + ", often binary"
     )
@@ -401,7 +401,7 @@ def _contexts(held: pa.Table, shared: pa.Table, buckets: int) -> pa.Table:
                 "ids": pack.compress(steps.tobytes()),
             })
     return pa.Table.from_pylist(out, pa.schema([
-        ("bucket", pa.int32()), ("chunk", pa.string()),
+        ("bucket", pa.int32()), ("chunk", pa.int64()),
         *[(c, pa.binary()) for c in ("keys", "ids", "docs", "begins", "sizes", "texts")],
     ]))
 
@@ -498,7 +498,8 @@ def remove_repeats(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
         more.cast("string").alias("carried"),
     )
-    chunks = materialize(texts.mapInArrow(_pack, _CHUNKS).withColumn("chunk", F.expr("uuid()")))
+    packed = texts.mapInArrow(_pack, _CHUNKS)
+    chunks = materialize(packed.withColumn("chunk", F.monotonically_increasing_id()), by="chunk")
     size = chunks.agg(
         F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b)), F.lit(0))
     ).first()[0]
@@ -507,7 +508,7 @@ def remove_repeats(
     shared = _shared_anchors(chunks, buckets, many).withColumnRenamed("chunk", "of_chunk")
     around = chunks.drop("carried").groupBy("chunk").cogroup(shared.groupBy("of_chunk")).applyInArrow(
         lambda held, found: _contexts(held, found, buckets),
-        "bucket int, chunk string, keys binary, ids binary, docs binary, begins binary, "
+        "bucket int, chunk bigint, keys binary, ids binary, docs binary, begins binary, "
         "sizes binary, texts binary",
     )
     spans = around.groupBy("bucket").applyInArrow(
