@@ -48,13 +48,17 @@ def has_letter(text: str | None) -> bool:
 
 
 def codewords(languages: int) -> np.ndarray:
-    """One codeword of +1 and -1 per language: rows of a Hadamard matrix, which differ in half of
-    their bits, without the columns that are equal for all languages."""
-    order = 8
-    while order < languages:
-        order *= 2
+    """One codeword of +1 and -1 per language, with a column per classifier, all different.
+
+    Up to seven languages get every way to split them in two, so that any two codewords differ in
+    more than half of their bits. More languages get rows of a Hadamard matrix, which differ in
+    half of theirs.
+    """
+    if languages <= 7:
+        splits = np.arange(1, 1 << max(languages - 1, 0))  # the first language is always +1
+        return 1 - 2 * (splits >> np.arange(languages - 1, -1, -1)[:, None] & 1)
     matrix = np.ones((1, 1), int)
-    while len(matrix) < order:
+    while len(matrix) < languages:
         matrix = np.block([[matrix, matrix], [matrix, -matrix]])
     words = matrix[:languages]
     return words[:, np.abs(words.sum(axis=0)) < languages]
