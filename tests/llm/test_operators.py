@@ -103,6 +103,14 @@ def test_languages_are_told_apart(spark):
         assert r["g"]["lang"] == (r["lang"] or "und") and 0 <= r["g"]["score"] <= 1
 
 
+@pytest.mark.parametrize("languages", [2, 4, 7, 12])
+def test_every_classifier_splits_the_languages_its_own_way(languages):
+    words = language.codewords(languages)
+    assert len({tuple(w * w[0]) for w in words.T}) == words.shape[1]
+    apart = min((a != b).sum() for i, a in enumerate(words) for b in words[:i])
+    assert apart > words.shape[1] / 2 or languages > 7 and 2 * apart >= words.shape[1]
+
+
 def test_byte_bpe_round_trip_and_token_counts(docs, texts):
     import tiktoken
     from sentencepiece import SentencePieceProcessor
@@ -144,6 +152,18 @@ def test_mix_meets_its_targets(spark):
     assert all(copies[r["doc_id"]] * r["size"] == r["taken"] for r in got)
 
 
+@pytest.mark.parametrize("weights", [(1, 4), (4, 1), (5, 6)])
+def test_long_documents_do_not_miss_the_target(spark, weights):
+    rng = random.Random(5)
+    rows = [(i, "w " * (3000 if i % 40 == 0 else rng.randrange(1, 60)), "ab"[i % 2 ^ i % 80 // 40], "own")
+            for i in range(800)]
+    got = mixing.mixed_sizes(spark.createDataFrame(rows, DOCS), weights=weights).collect()
+    source = {r[0]: r[2] for r in rows}
+    for name in "ab":
+        own = [r for r in got if source[r["doc_id"]] == name]
+        assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], rel=0.011)
+
+
 def test_similar_groups_equal_all_pairs(docs, texts):
     def shingles(text):
         words = (text or "").lower().split()
