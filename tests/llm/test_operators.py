@@ -201,7 +201,7 @@ def test_a_common_passage_does_not_meet_in_one_task(spark):
     rows = [(n, made_up(rng, 12) + passage + made_up(rng, 12)) for n in range(300)]
     chunks = spark.createDataFrame(rows, "id long, text string").withColumn(
         "carried", F.lit("")).coalesce(1).mapInArrow(repeats._pack, repeats._CHUNKS).withColumn(
-        "chunk", F.expr("uuid()")).toArrow()
+        "chunk", F.monotonically_increasing_id()).toArrow()
     shared = repeats._shared_anchors(spark.createDataFrame(chunks), 2, 100).toArrow()
     around = repeats._contexts(chunks, shared, 2).to_pylist()
     compared = Counter(k for r in around if 0 <= r["bucket"] < 2 for k in np.frombuffer(r["keys"], np.uint64))
