@@ -1,7 +1,10 @@
 """Join documents whose sets of word shingles have a high Jaccard similarity, and group them.
 
-The result is exact. Documents with equal sets are one from the start. Two different sets that are
-similar enough differ in few shingles, so when the shingles of both are dealt into a few more
+The result is exact. Documents with equal sets are one from the start. A set that is similar to
+another one has few shingles that no other set has. Most documents have more of these, which a part of
+all shingles already tells, and take no further part.
+
+Two different sets that are similar enough differ in few shingles, so when the shingles of both are dealt into a few more
 parts than that, some parts are equal; documents that share such a part are brought together.
 How many parts are needed depends on the size of the sets, so sizes form bands, and only
 neighbouring bands are compared.
@@ -20,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +44,17 @@ SHARED_PARTS = 4
 #: Text read together, in bytes.
 TOGETHER = 1 << 19
 
+#: Shingles looked up to find documents that may link: so many times the share that similar sets
+#: may miss.
+LOOKED_UP = 2
+
 #: Keys that one task compares, about, and documents in a block of a tile.
 TASK_KEYS = 500_000
 BLOCK = 1024
 
+#: Shingles that one task looks up, about.
+LOOKUPS = 1 << 20
+
 #: Most bits of a set's bitmap; it has about two for every shingle.
 BITS = 1 << 15
 
@@ -147,7 +158,7 @@ def folded(bits: bytes, size: int) -> bytes:
 
 
 def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Size, a fingerprint and the bitmap of every set."""
+    """Size and a fingerprint of every set."""
     for ids, texts in _groups(batches):
         sets = shingle_sets(texts, words)
         # Two sums over differently mixed shingles: 128 bits that do not depend on order.
@@ -159,42 +170,126 @@ def _measure(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
             "doc_id": pa.array(ids, pa.int64()),
             "n_shingles": pa.array(list(map(len, sets)), pa.int64()),
             "mark": pa.array(marks, pa.binary()),
+        })
+
+
+def _bitmaps(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Size and bitmap of every set."""
+    for ids, texts in _groups(batches):
+        sets = shingle_sets(texts, words)
+        yield pa.RecordBatch.from_pydict({
+            "node": pa.array(ids, pa.int64()),
+            "n_shingles": pa.array(list(map(len, sets)), pa.int64()),
             "bits": pa.array(map(bitmap, sets), pa.binary()),
         })
 
 
-def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Every key once, with its smallest id; and the different pairs of another id under a key and
-    that smallest one."""
+def may_be_similar(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFrame:
+    """``doc_id`` of every document that may be similar to another one, and of few others.
+
+    Similar sets miss at most ``100 - percent`` of a hundred of their shingles in each other. Shingles
+    with small hashes are brought together, 32 bits of each, and every document counts those that
+    another one has too. It is left out when it misses more than that among these alone.
+    """
+    share = min(LOOKED_UP * (100 - percent), 100)
+    limit = np.uint64((share << 64) // 100 - 1)
+    buckets = max(2 * texts.sparkSession.sparkContext.defaultParallelism, shingles * share // 100 // LOOKUPS)
+    schema = pa.schema([
+        ("bucket", pa.int32()), ("batch", pa.int64()), ("places", pa.binary()), ("values", pa.binary())])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per batch of documents, one row with their ids and the shared shingles that each needs, and
+        one per bucket with shingles and the places of their documents in the batch."""
+        ids, needed, held, size = [], [], [], 0
+        batch = TaskContext.get().partitionId() << 32
+
+        def flush() -> pa.RecordBatch:
+            values = np.concatenate(held)
+            places = np.repeat(np.arange(len(held), dtype=np.uint32), list(map(len, held)))
+            bucket = (values % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            values, places = (values // np.uint64(buckets)).astype(np.uint32)[order], places[order]
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            rows = [
+                {"bucket": n, "batch": batch, "places": places[x:y].tobytes(), "values": values[x:y].tobytes()}
+                for n, (x, y) in enumerate(zip(cuts, cuts[1:])) if x < y
+            ]
+            rows.append({"bucket": -1 - batch % buckets, "batch": batch,
+                         "places": np.array(ids, np.int64).tobytes(), "values": np.array(needed, np.int64).tobytes()})
+            return pa.RecordBatch.from_pylist(rows, schema)
+
+        for some, read in _groups(batches):
+            for doc_id, shingles in zip(some, shingle_sets(read, words)):
+                if len(shingles):
+                    held.append(shingles[: np.searchsorted(shingles, limit, side="right")].copy())
+                    ids.append(doc_id)
+                    needed.append(len(held[-1]) - len(shingles) * (100 - percent) // 100)
+                    size += len(held[-1])
+            if size >= LOOKUPS:
+                yield flush()
+                ids, needed, held, size, batch = [], [], [], 0, batch + 1
+        if held:
+            yield flush()
+
+    def meet(table: pa.Table) -> pa.Table:
+        """The places of shingles that come more than once."""
+        if table.column("bucket")[0].as_py() < 0:
+            return table.drop_columns("bucket")
+        rows = table.column("values").to_pylist()
+        values = np.frombuffer(b"".join(rows), np.uint32)
+        order = np.argsort(values)
+        same = np.diff(values[order]) == 0
+        shared = np.zeros(len(values), bool)
+        shared[order] = np.append(False, same) | np.append(same, False)
+        cuts = np.cumsum([len(row) // 4 for row in rows])[:-1]
+        places = [
+            np.frombuffer(row.as_py(), np.uint32)[found].tobytes()
+            for row, found in zip(table.column("places"), np.split(shared, cuts))
+        ]
+        return pa.table({"batch": table.column("batch"), "places": pa.array(places, pa.binary()),
+                         "values": pa.nulls(len(places), pa.binary())})
+
+    def judge(table: pa.Table) -> pa.Table:
+        rows = list(zip(table.column("places").to_pylist(), table.column("values").to_pylist()))
+        ids, needed = next((np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)) for x, y in rows if y is not None)
+        places = np.frombuffer(b"".join(x for x, y in rows if y is None), np.uint32)
+        return pa.table({"doc_id": ids[np.bincount(places, minlength=len(ids)) >= needed]})
+
+    return (
+        texts.where("doc_id is not null")
+        .mapInArrow(deal, "bucket int, batch bigint, places binary, values binary")
+        .groupBy("bucket").applyInArrow(meet, "batch bigint, places binary, values binary")
+        .groupBy("batch").applyInArrow(judge, "doc_id bigint")
+    )
+
+
+def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of an id under a key and the smallest other one under that key."""
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
     first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-    keys, leads = keys[first], ids[first]
-    nodes, around = ids[~first], np.repeat(leads, np.diff(np.append(np.flatnonzero(first), len(ids))) - 1)
-    order = np.lexsort((around, nodes))
-    nodes, around = nodes[order], around[order]
-    new = np.append(True, (nodes[1:] != nodes[:-1]) | (around[1:] != around[:-1]))[: len(nodes)]
-    new &= nodes != around
-    return keys, leads, nodes[new], around[new]
+    leads = np.repeat(ids[first], np.diff(np.append(np.flatnonzero(first), len(ids))))
+    nodes, leads = ids[ids != leads], leads[ids != leads]
+    order = np.lexsort((leads, nodes))
+    nodes, leads = nodes[order], leads[order]
+    new = np.append(True, (nodes[1:] != nodes[:-1]) | (leads[1:] != leads[:-1]))[: len(nodes)]
+    return nodes[new], leads[new]
 
 
 def _leads(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFrame:
     """``node`` and ``lead``: a document, and the smallest one of those it shares a key with, for
-    every key. Rows may repeat, and some name a lead of the lead."""
+    every key. Rows may repeat."""
     buckets = max(2 * texts.sparkSession.sparkContext.defaultParallelism, shingles // TASK_KEYS)
     schema = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("ids", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keys by bucket, one row for many documents. Of documents that share a key here, only the
-        smallest goes to the key's bucket; the others follow it as pairs, so no bucket grows with
-        the documents under one key."""
+        """Keys by bucket, one row for many documents."""
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush() -> pa.RecordBatch:
             keys = np.concatenate([k for k, _ in held])
             ids = np.concatenate([i for _, i in held])
             held.clear()
-            keys, ids, nodes, around = _stars(keys, ids)
             bucket = (keys % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             keys, ids = keys[order], ids[order]
@@ -203,9 +298,6 @@ def _leads(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFra
                 {"bucket": n, "keys": keys[x:y].tobytes(), "ids": ids[x:y].tobytes()}
                 for n, (x, y) in enumerate(zip(cuts, cuts[1:])) if x < y
             ]
-            if len(nodes):
-                bucket = -1 - int(nodes[0] % buckets)
-                rows.append({"bucket": bucket, "keys": nodes.tobytes(), "ids": around.tobytes()})
             return pa.RecordBatch.from_pylist(rows, schema)
 
         count = 0
@@ -222,23 +314,16 @@ def _leads(texts: DataFrame, shingles: int, words: int, percent: int) -> DataFra
             yield flush()
 
     def meet(table: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.int64)
+        keys = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64)
         ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
-        here = table.column("bucket")[0].as_py() < 0  # pairs already
-        if not here:
-            _, _, keys, ids = _stars(keys, ids)
-        return pa.table({"node": keys, "lead": ids, "here": np.full(len(keys), here)})
+        nodes, leads = _stars(keys, ids)
+        return pa.table({"node": nodes, "lead": leads})
 
-    pairs = materialize(
-        texts.where("doc_id is not null").mapInArrow(deal, "bucket int, keys binary, ids binary")
+    return (
+        texts.mapInArrow(deal, "bucket int, keys binary, ids binary")
         .groupBy("bucket")
-        .applyInArrow(meet, "node bigint, lead bigint, here boolean")
-        .distinct()
+        .applyInArrow(meet, "node bigint, lead bigint")
     )
-    # A document that followed another one is also led by what leads that one.
-    beyond = pairs.where("not here").select(F.col("node").alias("lead"), F.col("lead").alias("far")).distinct()
-    led = pairs.where("here").join(beyond, "lead").select("node", F.col("far").alias("lead"))
-    return pairs.select("node", "lead").unionByName(led)
 
 
 def may_link(left: tuple[int, bytes], right: tuple[int, bytes], percent: int = PERCENT) -> bool:
@@ -303,12 +388,13 @@ def _similar(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
 
 
 def _links(
-    texts: DataFrame, measured: DataFrame, firsts: DataFrame, leads: DataFrame, words: int, percent: int
+    texts: DataFrame, firsts: DataFrame, leads: DataFrame, words: int, percent: int
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets. Of documents with equal sets only the first
     is compared."""
-    around = materialize(leads.where("node <> lead").join(firsts, "node", "left_semi").distinct())
-    known = measured.select(F.col("doc_id").alias("node"), "n_shingles", "bits")
+    around = materialize(leads.join(firsts, "node", "left_semi").distinct())
+    known = materialize(
+        texts.mapInArrow(lambda rows: _bitmaps(rows, words), "node bigint, n_shingles bigint, bits binary"))
 
     @F.arrow_udf("boolean")
     def passes(size_a: pa.Array, bits_a: pa.Array, size_b: pa.Array, bits_b: pa.Array) -> pa.Array:
@@ -381,7 +467,7 @@ def similar_groups(
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     measured = materialize(
-        texts.mapInArrow(lambda rows: _measure(rows, words), "doc_id bigint, n_shingles bigint, mark binary, bits binary")
+        texts.mapInArrow(lambda rows: _measure(rows, words), "doc_id bigint, n_shingles bigint, mark binary")
     )
     equal = materialize(
         measured.where("n_shingles > 0 and doc_id is not null")
@@ -389,12 +475,15 @@ def similar_groups(
         .agg(F.min("doc_id").alias("first"))
     )
     shingles = measured.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    leads = _leads(texts, shingles, words, percent)
     firsts = equal.select(F.col("first").alias("node"))
-    groups = components(_links(texts, measured, firsts, leads, words, percent))
+    open_ids = materialize(
+        may_be_similar(texts, shingles, words, percent).join(firsts.toDF("doc_id"), "doc_id", "left_semi"))
+    open_texts = materialize(texts.where("doc_id is not null").where(may_hold(open_ids)))
+    leads = _leads(open_texts, shingles, words, percent)
+    groups = components(_links(open_texts, firsts, leads, words, percent))
     named = equal.join(groups, equal["first"] == groups["node"], "left").select(
         "mark", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
-    return measured.drop("bits").join(materialize(named), ["mark", "n_shingles"], "left").select(
+    return measured.join(materialize(named), ["mark", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

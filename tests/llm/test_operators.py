@@ -179,6 +179,14 @@ def test_similar_groups_equal_all_pairs(docs, texts):
     assert got == {n: (len(sets[n]), group[n]) for n in range(len(texts))}
 
 
+def test_documents_that_only_share_a_passage_are_not_compared(spark):
+    passage = " ".join(f"common{n}" for n in range(60))
+    own = [" ".join(f"own{i}x{n}" for n in range(140)) for i in range(50)]
+    rows = [(i, f"{text} {passage}") for i, text in enumerate(own)] + [(50, f"{own[7]} {passage} more")]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert {r[0] for r in jaccard.may_be_similar(texts, 10_000, 4, 85).collect()} == {7, 50}
+
+
 @pytest.mark.parametrize("many", [repeats.MANY, 4, 0])
 def test_repeats_equal_a_plain_search(docs, texts, many):
     first, gone = {}, []
