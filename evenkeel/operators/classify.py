@@ -12,10 +12,11 @@ which runs a caller's model in Python workers through Arrow batches, loading it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +34,9 @@ from evenkeel.operators.joins import materialize
 #: Number of classes the model scores (class ids 0 to 1000).
 CLASSES = 1001
 TOP_K = 5
+
+#: Objects whose scores a worker holds before it passes them on.
+HELD_SCORES = 256
 THRESHOLD = 0.0
 
 #: A label map line: uid ``n<digits>``, white space, then the label (spaces allowed inside).
@@ -307,40 +311,44 @@ def byte_model() -> Callable[[bytes], np.ndarray]:
     return score
 
 
+def score_in_parts(
+    batches: Iterator[pa.RecordBatch], model: Callable[[bytes], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Location, size, scores and error of each object (location, content), in batches of at most
+    ``HELD_SCORES``."""
+    for part in (b.slice(at, HELD_SCORES) for b in batches for at in range(0, b.num_rows, HELD_SCORES)):
+        sizes, scores, errors = [], [], []
+        for value in part.column(1):
+            content = value.as_py()
+            sizes.append(len(content))
+            try:
+                scores.append(np.asarray(model(content), dtype=np.float32))
+                errors.append(None)
+            except Exception as exc:  # a bad object fails only its own row
+                scores.append(None)
+                errors.append(f"{type(exc).__name__}: {exc}")
+        yield pa.RecordBatch.from_pydict({
+            "location": part.column(0),
+            "size_bytes": pa.array(sizes, pa.int64()),
+            "scores": pa.array(scores, pa.list_(pa.float32()), from_pandas=True),
+            "error": pa.array(errors, pa.string()),
+        })
+
+
 def classify_objects(objects: DataFrame, load_model: LoadModel) -> DataFrame:
     """Score each object's bytes with a caller's model: ``location, size_bytes, scores, error``.
 
     ``load_model()`` returns a function from bytes to one score per class. It runs once per
     Python worker (worker processes are reused across tasks), never per row. A row whose
-    scoring raises gets NULL scores and the error text; other rows are unaffected. Filter the
+    scoring raises gets NULL scores and the error text; other rows are unaffected. A worker passes
+    scores on whenever it holds those of ``HELD_SCORES`` objects. Filter the
     objects before calling this: filters do not pass through the Python step.
     """
 
     held = PerWorker(load_model)
-
-    def run(batches):
-        model = held.get()
-        for pdf in batches:
-            scores, errors = [], []
-            for content in pdf["content"]:
-                try:
-                    s = np.asarray(model(bytes(content)), dtype=np.float32)
-                    scores.append(s)
-                    errors.append(None)
-                except Exception as exc:  # a bad object fails only its own row
-                    scores.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame(
-                {
-                    "location": pdf["location"],
-                    "size_bytes": pdf["content"].map(len).astype("int64"),
-                    "scores": scores,
-                    "error": errors,
-                }
-            )
-
-    return objects.select("location", "content").mapInPandas(
-        run, "location string, size_bytes bigint, scores array<float>, error string"
+    return objects.select("location", "content").mapInArrow(
+        lambda batches: score_in_parts(batches, held.get()),
+        "location string, size_bytes bigint, scores array<float>, error string",
     )
 
 

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,13 @@ def test_models_of_one_factory_keep_their_scores(spark):
         assert list(row["scores"]) == [score] * 3
 
 
+def test_scores_leave_a_worker_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"location": [str(n) for n in range(1000)], "content": [b"x"] * 1000})
+    parts = list(classify.score_in_parts(iter([batch]), lambda content: [1.0] * 3))
+    assert max(p.num_rows for p in parts) <= classify.HELD_SCORES
+    assert [x for p in parts for x in p.column("location").to_pylist()] == [str(n) for n in range(1000)]
+
+
 def test_each_key_and_url_is_asked_for_once(spark, tmp_path):
     calls = str(tmp_path / "calls")
 
