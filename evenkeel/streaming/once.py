@@ -2,7 +2,8 @@
 
 A hub delivers at least once. The stream remembers the hub position of every reading it has alarmed
 on until the hub has moved an hour past it, so its state follows the number of recent alarms, not of
-readings. Late readings are never dropped: the watermark only decides when positions are forgotten.
+readings. Neighbouring positions share one entry of the state, since each entry is a call to Python.
+Late readings are never dropped: the watermark only decides when positions are forgotten.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,31 +30,45 @@ ALARM = "message_id BIGINT, partition INT, sequence_number BIGINT, ID STRING, Ty
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+#: Neighbouring positions of a hub partition that are remembered together.
+BLOCK = 4096
+
+
 class FirstDelivery(StatefulProcessor):
-    """Passes on the first delivery of a hub position, and forgets it ``span_ms`` of the hub's time
-    later."""
+    """Passes on the first delivery of every hub position in a block, and forgets a position
+    ``span_ms`` of the hub's time later."""
 
     def __init__(self, span_ms: int) -> None:
         self._span_ms = span_ms
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._alarmed = handle.getValueState("alarmed", "at BIGINT")
+        # Pairs of 64-bit numbers: a position and the time when it is forgotten.
+        self._alarmed = handle.getValueState("alarmed", "positions BINARY")
+
+    def _remembered(self, timerValues) -> dict[int, int]:
+        if not self._alarmed.exists():
+            return {}
+        pairs = np.frombuffer(self._alarmed.get()[0], np.int64).reshape(-1, 2)
+        return dict(pairs[pairs[:, 1] > timerValues.getCurrentWatermarkInMs()].tolist())
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        first = next(rows).iloc[:1]
-        for _ in rows:  # further deliveries of the same reading
-            pass
-        if self._alarmed.exists():
-            return
-        at = int(first["at"].iloc[0])
-        if at + self._span_ms > timerValues.getCurrentWatermarkInMs():
-            self._alarmed.update((at,))
-            self._handle.registerTimer(at + self._span_ms)
-        yield first.drop(columns="at")
+        until = self._remembered(timerValues)
+        known = len(until)
+        for some in rows:
+            new = some[~some["position"].isin(list(until))].drop_duplicates("position")
+            until.update(zip(new["position"].tolist(), (new["at"].astype("int64") + self._span_ms).tolist()))
+            if len(new):
+                yield new.drop(columns=["block", "position", "at"])
+        now = timerValues.getCurrentWatermarkInMs()
+        kept = [pair for pair in until.items() if pair[1] > now]
+        if len(until) > known and kept:
+            self._alarmed.update((np.array(kept, np.int64).tobytes(),))
+            self._handle.registerTimer(max(end for _, end in kept))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self._alarmed.clear()
+        if not self._remembered(timerValues):  # else a later timer is set
+            self._alarmed.clear()
         return iter(())
 
     def close(self) -> None:
@@ -74,8 +90,9 @@ def alarms_once(
         F.lit(telemetry.LOW_PRESSURE_TYPE).alias("Type"), "tirePressure",
         # A plain number: with the event time itself among the columns, late rows would be dropped.
         F.unix_millis("enqueuedTime").alias("at"),
-    )
-    return low.groupBy("partition", "sequence_number").transformWithStateInPandas(
+        F.coalesce("sequence_number", F.lit(-1)).alias("position"),
+    ).withColumn("block", F.floor(F.col("position") / BLOCK))
+    return low.groupBy("partition", "block").transformWithStateInPandas(
         FirstDelivery(int(remembered.total_seconds() * 1000)), ALARM, "Append", "EventTime"
     )
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import random
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from evenkeel.operators.incidents import low_pressure_incidents
 from evenkeel.plans import fleet
 from evenkeel.schemas import CAR_DRIVERS, HUB_MESSAGE, WEATHER_CELLS
 from evenkeel.streaming.batches import run_to_end
-from evenkeel.streaming.once import run_alarms_once
+from evenkeel.streaming.once import FirstDelivery, run_alarms_once
 
 START = datetime(2026, 5, 4)
 READINGS = ("id string, enqueuedTime timestamp, partition int, sequence_number long, "
@@ -131,3 +133,27 @@ def test_alarms_are_raised_once_and_forgotten_in_time(spark, tmp_path):
         assert deliver((1, 0), (2, 50)) == [1, 1, 2, 3, 4]  # the first is over an hour old by now
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_positions_of_a_block_are_handled_in_one_call():
+    class Handle:
+        value = None
+
+        def getValueState(self, name, schema):
+            return SimpleNamespace(exists=lambda: self.value is not None, get=lambda: self.value,
+                                   update=lambda v: setattr(self, "value", v))
+
+        def registerTimer(self, at):
+            pass
+
+    first = FirstDelivery(1000)
+    first.init(Handle())
+
+    def deliver(positions, now):
+        rows = pd.DataFrame({"ID": positions, "position": positions, "block": 0, "at": 5000})
+        times = SimpleNamespace(getCurrentWatermarkInMs=lambda: now)
+        return [n for some in first.handleInputRows((0, 0), iter([rows, rows]), times) for n in some["ID"]]
+
+    assert deliver([3, 1, 3], 0) == [3, 1]
+    assert deliver([1, 2], 5000) == [2]
+    assert deliver([1], 6000) == [1]
