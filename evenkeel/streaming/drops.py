@@ -4,13 +4,18 @@ Spark drops rows of closed windows inside stateful operators and only counts the
 (``numRowsDroppedByWatermark``). To name them, a stream with the same window and watermark writes
 every reading it counted (:func:`run_counted_readings`). What the hub holds beyond these in a closed
 window is what Spark dropped (:func:`dropped_readings`).
+
+Spark moves the watermark between micro-batches only, so a backlog that is read in a few large ones
+loses hardly any reading. With the time of their arrival, messages are judged as they came instead:
+the watermark then moves with every step of arrival time, however many steps a micro-batch holds.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,9 +38,23 @@ def run_counted_readings(
     delay: str = WATERMARK_DELAY,
     window: str = fuel.WINDOW,
     trigger: Mapping[str, object] = TRIGGER,
+    step_seconds: int | None = None,
 ) -> StreamingQuery:
     """Append every reading that a windowed stream with a ``delay`` watermark counts to
-    ``output``, once its window closes. Its state holds the readings of open windows."""
+    ``output``, once its window closes. Its state holds the readings of open windows.
+
+    With ``step_seconds``, ``messages`` have the time they ``arrived``, and the watermark moves after
+    every so many seconds of it. Readings are then written with their micro-batch, and the state is
+    the latest time of every step, under ``output/_steps``.
+    """
+    if step_seconds is not None:
+        return start_batches(
+            messages,
+            lambda batch, batch_id: _count_in_steps(
+                batch, batch_id, output, delay, window, step_seconds
+            ),
+            checkpoint, trigger,
+        )
     readings = with_event_time(
         fuel.parse_enriched(messages).select("message_id", "enqueuedTime"), delay
     )
@@ -58,6 +77,37 @@ def run_counted_readings(
     )
 
 
+def _count_in_steps(
+    batch: DataFrame, batch_id: int, output: str, delay: str, window: str, step_seconds: int
+) -> None:
+    """Write the readings of a micro-batch that are not behind the watermark of their step: the
+    latest time of all earlier steps, less ``delay``."""
+    step = F.floor(F.unix_seconds("arrived") / step_seconds).alias("step")
+    # Parsing keeps the id as it is, so the step travels with it.
+    readings = fuel.parse_enriched(
+        batch.withColumn("message_id", F.struct("message_id", step))
+    ).select("message_id.*", "enqueuedTime", F.window("enqueuedTime", window)["end"].alias("window_end"))
+    steps = os.path.join(output, "_steps")
+    write_table(
+        readings.groupBy("step").agg(F.max("enqueuedTime").alias("latest")),
+        batch_folder(steps, batch_id),
+    )
+    earlier = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    watermarks = (
+        batch.sparkSession.read.schema("step BIGINT, latest TIMESTAMP, batch_id BIGINT").parquet(steps)
+        .where(F.col("batch_id") <= batch_id)
+        .groupBy("step").agg(F.max("latest").alias("latest"))
+        .select("step", (F.max("latest").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+    )
+    counted = (
+        readings.join(watermarks, "step")
+        .where(F.col("watermark").isNull() | (F.col("window_end") > F.col("watermark")))
+        .groupBy("message_id", "enqueuedTime", "window_end")
+        .agg(F.count(F.lit(1)).alias("counted"))
+    )
+    write_table(counted, batch_folder(output, batch_id))
+
+
 def dropped_readings(
     messages: DataFrame, counted: DataFrame, *, window: str = fuel.WINDOW
 ) -> DataFrame:

@@ -54,6 +54,22 @@ def test_late_rows_are_dropped_and_open_windows_held(spark, tmp_path):
     assert spark_dropped == len(dropped)  # the same rows Spark's own watermark dropped
 
 
+def test_a_backlog_is_judged_as_it_arrived(spark, tmp_path):
+    landing, counted, ckpt = (str(tmp_path / n) for n in ("in", "counted", "ckpt"))
+    # Made-up seconds of messages, with those of their arrival; each landing is one micro-batch.
+    backlog = [(1, 1), (200, 200), (3, 201), (20, 330), (140, 340), (400, 400)]
+    for first, batch in ((0, backlog), (6, [(310, 450), (330, 510)])):
+        rows = [(first + n, 0, first + n, T0 + datetime.timedelta(seconds=at), b"{}", T0 + datetime.timedelta(seconds=came))
+                for n, (at, came) in enumerate(batch)]
+        spark.createDataFrame(rows, "message_id long, partition int, sequence_number long, enqueuedTime timestamp, "
+                              "body binary, arrived timestamp").coalesce(1).write.mode("append").parquet(landing)
+        messages = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
+        run_to_end(drops.run_counted_readings(messages, counted, ckpt, trigger=ONCE, step_seconds=100))
+    dropped = drops.dropped_readings(spark.read.parquet(landing), spark.read.schema(drops.COUNTED).parquet(counted))
+    # Second 3 shares the step of 200, and 310 that of 400; the window of 140 was open.
+    assert sorted((r["enqueuedTime"] - T0).total_seconds() for r in dropped.collect()) == [20, 330]
+
+
 def test_fuel_stream_equals_batch_for_closed_windows(spark, tmp_path, small_tables):
     from evenkeel.sources.tables import read_table
 
