@@ -16,10 +16,22 @@ from evenkeel.llm import byte_bpe, jaccard, language, mixing, repeats
 from evenkeel.llm.idfilter import without
 from evenkeel.operators.joins import materialize
 
+#: Bytes of texts that go to a Python worker at a time.
+BATCH = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on, let the session send rows to Python workers by their size: as many texts as
+    usual can be more than an executor has room for. A limit that is set already stays."""
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is None:
+        spark.conf.set(limit, str(BATCH))
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep documents with a clear language, by a model of the labelled ones. Texts without a
     letter and ambiguous ones go."""
+    small_batches(spark)
     guess = language.predict(docs, language.train(docs), F.col("text"))
     clear = (F.col("guess.lang") != language.UNDETERMINED) & ~F.col("guess.ambiguous")
     guessed = docs.select(F.struct("*").alias("row"), guess.alias("guess"))
@@ -28,6 +40,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the first document of every group that shares 80% of its five-word shingles."""
+    small_batches(spark)
     groups = jaccard.similar_groups(docs, words=5, percent=80)
     return without(docs, materialize(groups.where("doc_id <> component_id").select("doc_id")))
 
@@ -42,6 +55,7 @@ _TIMES = {
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document holds; every document stays.
     Characters that a cut has split go as well. ``n_chars`` is counted anew where there is one."""
+    small_batches(spark)
     whole = F.col("kept").cast("string")
     mended = F.replace(F.make_valid_utf8(whole), F.lit("\ufffd"), F.lit(""))
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
@@ -64,6 +78,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def tokenized(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The token ids of every document."""
+    small_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoded = docs.withColumn("ids", byte_bpe.encode_ids(F.col("text"), path))
     return encoded.select(

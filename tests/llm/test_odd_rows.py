@@ -67,3 +67,15 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
         if name != "tokens":
             assert result.columns == odd.columns
         assert stage(spark, odd.limit(0), "").count() == 0, name
+
+
+def test_stages_send_long_texts_to_workers_in_small_batches(spark, odd):
+    corpus_pipeline.known_language(spark, odd, "")
+    long = spark.range(0, 64, numPartitions=1).select(F.repeat(F.lit("word "), 50_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield batch.from_pydict({"size": [batch.nbytes]})
+
+    found = [r["size"] for r in long.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 64 * 250_000 and max(found) < corpus_pipeline.BATCH + 300_000
