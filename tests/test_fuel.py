@@ -80,6 +80,20 @@ def test_all_windows_compares_with_every_window_of_the_weather(spark):
     assert every == [3.0, 10.0, 30.0, 30.0]
 
 
+def test_all_windows_of_one_weather_are_compared_in_several_tasks(spark):
+    readings = fuel.parse_enriched(hub(spark, [(600 * i, reading(i)) for i in range(40)]))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more means than fit a broadcast
+    try:
+        rows = fuel.fuel_above_mean_all_windows(readings).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted((r["fuelEfficiencyPercentage"], r["fuel_avg"]) for r in rows) == [
+        (i, j) for i in range(40) for j in range(i)]
+    assert all(r["window_start"] == T0 + datetime.timedelta(seconds=600 * r["fuel_avg"]) for r in rows)
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_quantiles_and_distinct_cars_against_exact_values(spark, small_tables):
     readings = fleet.parse_enriched(spark, small_tables)
     rows = readings.filter(F.col("weatherCondition").isNotNull() & F.col("fuelEfficiencyPercentage").isNotNull())
